@@ -51,14 +51,15 @@ def parse_utc_time(text: Column) -> Column:
     return F.when(shaped, parsed)
 
 
-def parse_event_payloads(log: DataFrame, topic: str | None = "events") -> DataFrame:
+def parse_event_payloads(log: DataFrame, topic: str | None = "events", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse the JSON payloads of one topic of a keyed log.
 
     Keeps the envelope (``partition``, ``offset``, ``timestamp``, ``key``) and
     adds ``is_object``, the payload fields ``id``, ``user_id``,
     ``event_type``, ``event_time_text``, ``value`` and the parsed
     ``event_time``. Rows are not filtered here apart from the topic, so
-    callers decide which validity rule applies.
+    callers decide which validity rule applies. ``keep`` names further input
+    columns to carry through.
     """
     if topic is not None:
         log = log.filter(F.col("topic") == topic)
@@ -70,6 +71,7 @@ def parse_event_payloads(log: DataFrame, topic: str | None = "events") -> DataFr
         "key",
         F.col("value").alias("raw_value"),
         text.alias("_text"),
+        *keep,
     )
     obj = is_json_object(F.col("_text"))
     fields = F.from_json(F.col("_text"), EVENT_SCHEMA)
@@ -86,6 +88,7 @@ def parse_event_payloads(log: DataFrame, topic: str | None = "events") -> DataFr
         F.when(obj, fields.getField("event_time")).alias("event_time_text"),
         F.when(obj, fields.getField("value")).alias("value"),
         F.when(obj, parse_utc_time(fields.getField("event_time"))).alias("event_time"),
+        *keep,
     )
 
 
