@@ -1,0 +1,38 @@
+"""File-system helpers through Hadoop's FileSystem API, so they work on any
+store Spark can read (local disk, HDFS, object stores)."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[tuple[str, int]]:
+    """(path, bytes) of the data files under ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    it = fs.listFiles(p, recursive)
+    out = []
+    while it.hasNext():
+        s = it.next()
+        out.append((s.getPath().toString(), int(s.getLen())))
+    return out

@@ -104,7 +104,7 @@ def materialize(cells: DataFrame, key: str, columns: Sequence[str], types: Mappi
             value = value.cast(types[c])
         out.append(value.alias(c))
         out.append(F.when(~cell.deleted, cell.ts).alias(f"{c}_ts"))
-    from_change = last.op != "S"
+    from_change = last.seq != F.lit(SNAPSHOT_SEQ)
     return cells.filter(last.op != "D").select(
         F.col(key),
         *out,

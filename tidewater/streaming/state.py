@@ -1,0 +1,45 @@
+"""Custom per-key state over a stream (``applyInPandasWithState``).
+
+A running count and total per key, emitted with every row. State is one
+small tuple per key, kept in the state store and restored from the
+checkpoint after a restart. Within a micro-batch a key's rows are processed
+together in log order, so one key's rows of one batch must fit in a Python
+worker; the state itself never grows with the key's history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+RUNNING_STATE_SCHEMA = "count long, total double"
+
+
+def _running(order: list[str], value: str, out_cols: list[str]):
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        count, total = state.get if state.exists else (0, 0.0)
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        vals = pdf[value].fillna(0.0).astype("float64").to_numpy()
+        pdf["running_count"] = count + np.arange(1, len(pdf) + 1, dtype="int64")
+        pdf["running_total"] = total + np.cumsum(vals)
+        state.update((int(pdf["running_count"].iloc[-1]), float(pdf["running_total"].iloc[-1])))
+        yield pdf[out_cols]
+
+    return step
+
+
+def running_totals(stream: DataFrame, key: str, order: list[str], value: str, out_schema: str) -> DataFrame:
+    """Per ``key``: ``running_count`` and ``running_total`` (sum of non-NULL
+    ``value``) up to and including each row, in ``order``."""
+    out_cols = [f.split()[0] for f in out_schema.split(",")]
+    return stream.groupBy(key).applyInPandasWithState(
+        _running(order, value, [c.strip() for c in out_cols]),
+        out_schema,
+        RUNNING_STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
