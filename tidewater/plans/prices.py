@@ -62,12 +62,15 @@ def ticker_daily_return(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top.drop("_rank")
 
 
-@F.pandas_udf("string")
-def shortest_repr(values: pd.Series) -> pd.Series:
+def _shortest_repr(values: pd.Series) -> pd.Series:
     """Shortest text that reads back as the same double."""
     return values.map(lambda v: None if v is None or pd.isna(v) else repr(float(v)))
 
 
+def shortest_repr(col: str):
+    return F.pandas_udf(_shortest_repr, "string")(F.col(col))
+
+
 def table_stats(df: DataFrame, by: str, columns: list[str]) -> DataFrame:
     """Rows, NULLs, distinct values, min and max per value of ``by`` and per
     column, in one aggregate; min and max are rendered as text. The Python
