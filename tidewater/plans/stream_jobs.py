@@ -400,3 +400,73 @@ def stream_profile_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     cells = read_latest(spark, table, cells_schema)
     types = {"username": "string", "email": "string", "age": "int", "city": "string"}
     return materialize(cells, "user_id", PROFILE_COLUMNS, types).select("user_id", *PROFILE_COLUMNS, "last_seq")
+
+
+SUMMARY_SCHEMA = (
+    "user_id string, events long, purchases long, value_sum double, first_event timestamp, last_event timestamp, dt date"
+)
+
+
+def merge_daily_summaries(base: DataFrame, batch: DataFrame) -> DataFrame:
+    """Fold a batch of partial per-(user, day) summaries into the table:
+    counts and sums add, first and last take the extremes."""
+    parts = base.select(*batch.columns).unionByName(batch)
+    return parts.groupBy("user_id", "dt").agg(
+        F.sum("events").cast("long").alias("events"),
+        F.sum("purchases").cast("long").alias("purchases"),
+        F.sum("value_sum").alias("value_sum"),
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+    ).select("user_id", "events", "purchases", "value_sum", "first_event", "last_event", "dt")
+
+
+def clickstream_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Capstone: validate the event stream against the declared schema,
+    quarantine invalid records with payload and reason, drop redelivered ids,
+    and keep a per-user, per-day summary table written by date, enriched
+    with the user's country.
+
+    Two checkpointed queries share the source. Dead letters go to a file
+    sink. Valid events pass a watermarked de-duplication, then each
+    micro-batch's partial summaries are merged into a versioned summary table
+    (idempotent per batch id, so a restart neither loses nor repeats rows).
+    """
+    run = new_run_dir(spark, "clickstream_daily_summary")
+    routed = classify_events(parse_event_payloads(_log_stream(spark, sf_dir)))
+
+    dead = routed.filter(F.col("route") == "dead_letters").select("partition", "offset", "reason", "payload")
+    dead_q = start_file_sink(dead, os.path.join(run, "dead_letters"), os.path.join(run, "checkpoint_dead"))
+
+    valid = routed.filter(F.col("route") == "events").select("id", "user_id", "event_type", "event_time", "value")
+    once = valid.withWatermark("event_time", "3 days").dropDuplicatesWithinWatermark(["id"])
+    table = os.path.join(run, "summary")
+
+    def summarise(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.groupBy("user_id", F.to_date("event_time").alias("dt")).agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+            F.coalesce(F.sum("value"), F.lit(0.0)).alias("value_sum"),
+            F.min("event_time").alias("first_event"),
+            F.max("event_time").alias("last_event"),
+        )
+        versioned_merge(spark, table, SUMMARY_SCHEMA, merge_daily_summaries, partition_by=("dt",))(partial, batch_id)
+
+    summary_q = start_foreach_batch(once, summarise, os.path.join(run, "checkpoint_summary"))
+    drain(dead_q)
+    drain(summary_q)
+    summary = read_latest(spark, table, SUMMARY_SCHEMA)
+    countries = checked_broadcast(_profiles(spark, sf_dir, "user_id", "country"))
+    return summary.join(countries, "user_id", "left").select(
+        "user_id", "dt", "events", "purchases", "value_sum", "first_event", "last_event", "country"
+    )
+
+
+CLICKSTREAM_DAILY_SUMMARY_SQL = "WITH " + PARSED_EVENT_LOG_SQL + """,
+v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS rn
+      FROM ev WHERE is_object AND id IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL
+        AND event_time IS NOT NULL) WHERE rn = 1)
+SELECT v.user_id, CAST(v.event_time AS DATE) AS dt, count(*) AS events,
+  count(*) FILTER (WHERE v.event_type = 'purchase') AS purchases, coalesce(sum(v.value), 0.0) AS value_sum,
+  min(v.event_time) AS first_event, max(v.event_time) AS last_event, any_value(p.country) AS country
+FROM v LEFT JOIN user_profiles p ON v.user_id = p.user_id GROUP BY 1, 2
+"""

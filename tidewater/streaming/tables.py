@@ -45,9 +45,11 @@ def versioned_merge(
     schema,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     initial: DataFrame | None = None,
+    partition_by: Sequence[str] = (),
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function: version ``n`` = ``merge(version before n,
-    batch n)``, the first version starting from ``initial``."""
+    batch n)``, the first version starting from ``initial``; each version is
+    written partitioned by ``partition_by``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         prev = latest_version(spark, table, before=batch_id)
@@ -58,7 +60,7 @@ def versioned_merge(
         else:
             base = spark.createDataFrame([], schema)
         merged = merge(base, batch)
-        merged.write.mode("overwrite").parquet(version_path(table, batch_id))
+        merged.write.mode("overwrite").partitionBy(*partition_by).parquet(version_path(table, batch_id))
 
     return run
 
