@@ -42,8 +42,20 @@ def small_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     from tests.compare import duck_connect
 
     return duck_connect(sf_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    from tests.compare import duck_connect
+
+    return duck_connect(odd_dir)
