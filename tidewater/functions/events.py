@@ -60,34 +60,38 @@ def parse_event_payloads(log: DataFrame, topic: str | None = "events", keep: tup
     ``event_time``. Rows are not filtered here apart from the topic, so
     callers decide which validity rule applies. ``keep`` names further input
     columns to carry through.
+
+    Each payload is parsed exactly once, into a string map (NULL unless the
+    bytes are a valid UTF-8 JSON object; a repeated key keeps its last
+    value). The parse sits under a one-element ``explode`` so that filters
+    on the parsed fields cannot be pushed beneath it and re-parse the text.
     """
     if topic is not None:
         log = log.filter(F.col("topic") == topic)
-    text = utf8_text(F.col("value"))
-    parsed = log.select(
+    parsed_map = F.from_json(utf8_text(F.col("value")), "map<string,string>")
+    staged = log.select(
         "partition",
         "offset",
         "timestamp",
         "key",
         F.col("value").alias("raw_value"),
-        text.alias("_text"),
         *keep,
+        F.explode(F.array(parsed_map)).alias("_m"),
     )
-    obj = is_json_object(F.col("_text"))
-    fields = F.from_json(F.col("_text"), EVENT_SCHEMA)
-    return parsed.select(
+    m = F.col("_m")
+    return staged.select(
         "partition",
         "offset",
         "timestamp",
         "key",
         "raw_value",
-        obj.alias("is_object"),
-        F.when(obj, fields.getField("id")).alias("id"),
-        F.when(obj, fields.getField("user_id")).alias("user_id"),
-        F.when(obj, fields.getField("event_type")).alias("event_type"),
-        F.when(obj, fields.getField("event_time")).alias("event_time_text"),
-        F.when(obj, fields.getField("value")).alias("value"),
-        F.when(obj, parse_utc_time(fields.getField("event_time"))).alias("event_time"),
+        m.isNotNull().alias("is_object"),
+        m["id"].alias("id"),
+        m["user_id"].alias("user_id"),
+        m["event_type"].alias("event_type"),
+        m["event_time"].alias("event_time_text"),
+        m["value"].try_cast("double").alias("value"),
+        parse_utc_time(m["event_time"]).alias("event_time"),
         *keep,
     )
 

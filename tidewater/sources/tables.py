@@ -14,10 +14,22 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; naming columns prunes the scan."""
+    """Read ``<folder>/<name>.parquet``; naming columns prunes the scan.
+
+    A table that arrives in fewer input splits than the session's default
+    parallelism (a small file written as one row group) is spread
+    round-robin over that many partitions, so per-row parsing does not run
+    in a single task. Large tables already have many splits and are left as
+    they are.
+    """
     configure(spark)
     df = spark.read.parquet(table_path(folder, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    return df
 
 
 def stream_table(
