@@ -1,0 +1,88 @@
+"""Scalar column helpers: string clean-up, typed casts, epoch conversions,
+JSON round trips, collections, nested records and time-ordered ids. All are
+native expressions evaluated inside whole-stage code generation."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def clean_text(c: Column) -> Column:
+    """Trim all surrounding white space (``trim`` alone removes only spaces)."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
+def string_ops(c: Column, sep: str = ",") -> dict[str, Column]:
+    """The usual string steps: stripped, split, lower-cased, re-joined."""
+    stripped = clean_text(c)
+    parts = F.split(stripped, sep)
+    return {
+        "stripped": stripped,
+        "parts": parts,
+        "lower": F.lower(stripped),
+        "joined": F.concat_ws(" ", parts),
+    }
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
+    """Cast columns to the given types; bytes become UTF-8 text. Lenient
+    (``try_cast``: NULL on failure) unless ``strict``, which raises."""
+    out = df
+    for col, t in types.items():
+        c = F.col(col)
+        out = out.withColumn(col, c.cast(t) if strict else c.try_cast(t))
+    return out
+
+
+def from_epoch(seconds: Column) -> Column:
+    """Epoch seconds to a timestamp."""
+    return F.timestamp_seconds(seconds)
+
+
+def to_epoch(ts: Column) -> Column:
+    """Timestamp to epoch seconds."""
+    return F.unix_timestamp(ts)
+
+
+def json_roundtrip(df: DataFrame, col: str, schema: str) -> DataFrame:
+    """Parse JSON text in ``col`` into typed columns and serialise them back
+    into ``<col>_json``."""
+    parsed = df.withColumn("_p", F.from_json(col, schema))
+    return parsed.select("*", "_p.*").withColumn(f"{col}_json", F.to_json("_p")).drop("_p")
+
+
+def build_collections(values: Column, keys: Column | None = None) -> dict[str, Column]:
+    """A list, a set (sorted, distinct) and, with ``keys``, a map built from
+    array columns; duplicate map keys keep the last value."""
+    out = {"list": values, "set": F.sort_array(F.array_distinct(values))}
+    if keys is not None:
+        # Walk the pairs from the end and keep a key's first sighting, i.e.
+        # its last write; map construction would reject repeated keys.
+        rev_keys = F.reverse(keys)
+        entries = F.arrays_zip(rev_keys.alias("k"), F.reverse(values).alias("v"))
+        kept = F.filter(
+            entries,
+            lambda e, i: e["k"].isNotNull() & ~F.array_contains(F.slice(rev_keys, F.lit(1), i), e["k"]),
+        )
+        out["map"] = F.map_from_entries(kept)
+    return out
+
+
+def build_struct(**fields: Column) -> Column:
+    """A nested record from named columns; read fields with ``getField`` and
+    replace one with ``withField``."""
+    return F.struct(*[c.alias(n) for n, c in fields.items()])
+
+
+def time_id(ts: Column, tiebreak: Sequence[Column]) -> Column:
+    """A time-ordered id: orders by time first, then by the tie-break
+    columns, so range bounds on it are plain timestamp comparisons."""
+    return F.struct(ts.alias("ts"), *tiebreak)
+
+
+def row_id() -> Column:
+    """A random unique id per row (not reproducible across runs)."""
+    return F.expr("uuid()")

@@ -1,0 +1,138 @@
+"""General relational operators: projection, filtering, flattening,
+de-duplication, SQL over views, collection predicates, key slices, masking,
+sorting, limits and delimited-text joins.
+
+These are the DataFrame forms of everyday warehouse statements. Each is a
+single Catalyst plan fragment, so filters and projections still reach the
+scan when they are composed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewater.functions.delimited import field, split_fields, strip_one_cr
+
+
+def project(df: DataFrame, *cols: str | Column, flatten: str | None = None) -> DataFrame:
+    """Select and rename columns; ``flatten`` expands a struct column's fields."""
+    out = list(cols) or ["*"]
+    if flatten:
+        out = [c for c in out if c != flatten] + [f"{flatten}.*"]
+    return df.select(*out)
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Rows satisfying ``predicate`` (a Column or SQL text); NULL drops the row."""
+    return df.filter(predicate)
+
+
+def flat_map(df: DataFrame, array_col: str, out: str = "item", with_position: bool = False) -> DataFrame:
+    """One row per element of ``array_col`` (rows with NULL or empty arrays vanish)."""
+    if with_position:
+        return df.select("*", F.posexplode(array_col).alias("pos", out))
+    return df.select("*", F.explode(array_col).alias(out))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    return df.distinct()
+
+
+def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
+    """One row per key: the first by ``order`` (a partial ``min_by`` per task,
+    no sort of the input), or any row when no order is given."""
+    if not order:
+        return df.dropDuplicates(list(keys))
+    others = [c for c in df.columns if c not in keys]
+    ranked = F.struct(*order)
+    agg = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in others]), ranked).alias("_r"))
+    return agg.select(*keys, *[F.col("_r").getField(c).alias(c) for c in others])
+
+
+def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL (views, CTEs) over the given frames registered as temp views."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def collection_contains(df: DataFrame, col: str, value, on_keys: bool = False, field_name: str | None = None) -> DataFrame:
+    """Rows whose list/set contains ``value``, whose map has it as a value (or
+    as a key with ``on_keys``), or whose array of structs has an element with
+    ``field_name`` equal to it."""
+    dtype = dict(df.dtypes)[col]
+    c = F.col(col)
+    if dtype.startswith("map"):
+        cond = F.map_contains_key(c, value) if on_keys else F.array_contains(F.map_values(c), value)
+    elif field_name:
+        cond = F.exists(c, lambda e: e.getField(field_name) == F.lit(value))
+    else:
+        cond = F.array_contains(c, value)
+    return df.filter(F.coalesce(cond, F.lit(False)))
+
+
+def key_slice(df: DataFrame, key: str, value, order_col: str, lower=None, upper=None, upper_inclusive: bool = False) -> DataFrame:
+    """Rows of one partition key within a clustering range; both predicates
+    are simple comparisons, so they are pushed into the Parquet scan."""
+    cond = F.col(key) == F.lit(value)
+    if lower is not None:
+        cond = cond & (F.col(order_col) >= F.lit(lower))
+    if upper is not None:
+        cond = cond & ((F.col(order_col) <= F.lit(upper)) if upper_inclusive else (F.col(order_col) < F.lit(upper)))
+    return df.filter(cond)
+
+
+def mask_columns(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Mask or pseudonymise columns: ``hash`` (SHA-256 of the text),
+    ``mask`` (letters and digits replaced), ``redact`` (NULL) or
+    ``domain`` (keep only the part after the last '@')."""
+    out = df
+    for col, rule in rules.items():
+        c = F.col(col)
+        if rule == "hash":
+            expr = F.sha2(c.cast("string"), 256)
+        elif rule == "mask":
+            expr = F.mask(c.cast("string"))
+        elif rule == "redact":
+            expr = F.lit(None).cast(dict(df.dtypes)[col])
+        elif rule == "domain":
+            expr = F.when(c.contains("@"), F.substring_index(c, "@", -1))
+        else:
+            raise ValueError(f"unknown masking rule {rule!r}")
+        out = out.withColumn(col, expr)
+    return out
+
+
+def sort_rows(df: DataFrame, *order: Column) -> DataFrame:
+    """Multi-key sort; give explicit null placement (``asc_nulls_last``) when
+    results are compared across engines."""
+    return df.orderBy(*order)
+
+
+def limit_rows(df: DataFrame, n: int, order: Sequence[Column] = ()) -> DataFrame:
+    """First ``n`` rows, by ``order`` when given (a per-task top-n, then a merge)."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def parse_delimited(lines: DataFrame, names: Sequence[str], sep: str = ",", min_width: int | None = None,
+                    max_width: int | None = None, line_col: str = "value") -> DataFrame:
+    """Fields of delimited lines bound by position; lines narrower than
+    ``min_width`` or wider than ``max_width`` are dropped."""
+    parsed = lines.withColumn("_f", split_fields(strip_one_cr(F.col(line_col)), sep))
+    if min_width is not None:
+        parsed = parsed.filter(F.size("_f") >= min_width)
+    if max_width is not None:
+        parsed = parsed.filter(F.size("_f") <= max_width)
+    return parsed.select(*[field(F.col("_f"), i).alias(n) for i, n in enumerate(names)])
+
+
+def join_delimited(left: DataFrame, right: DataFrame, left_names: Sequence[str], right_names: Sequence[str],
+                   key: str, sep: str = ",") -> DataFrame:
+    """Join two delimited text datasets (``value`` lines) on a shared key
+    field, e.g. ``ID,Name`` with ``ID,Grade`` into ``ID,Name,Grade``."""
+    lt = parse_delimited(left, left_names, sep, min_width=len(left_names))
+    rt = parse_delimited(right, right_names, sep, min_width=len(right_names))
+    return lt.join(rt, key, "inner")

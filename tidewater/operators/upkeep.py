@@ -148,3 +148,10 @@ def jdbc_upsert(spark: SparkSession, df: DataFrame, url: str, table: str, keys:
         conn.createStatement().executeUpdate(merge)
     finally:
         conn.close()
+
+
+def check_quality(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Violations per named rule (a boolean Column true for a bad row),
+    counted in one aggregate pass; returns ``rule, violations``."""
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
+    return counts.unpivot([], list(rules), "rule", "violations")
