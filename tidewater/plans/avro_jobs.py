@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.avro_codec import Field
 from tidewater.functions.events import parse_event_payloads
 from tidewater.operators.avro import can_read, decode_messages, encode_messages, frame_header, registry
+from tidewater.operators.joins import broadcast_join
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table
 
@@ -79,7 +80,7 @@ def static_user_email(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy("user_id")
         .agg(F.max_by("email", F.struct("timestamp", "partition", "offset")).alias("static_email"))
     )
-    return ok.join(latest, "user_id", "left").select("partition", "offset", "user_id", "id", "static_email")
+    return broadcast_join(ok, latest, "user_id", "left").select("partition", "offset", "user_id", "id", "static_email")
 
 
 def schema_compatibility_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.events import first_in_log_order, parse_event_payloads, parsed_events
 from tidewater.operators.aggregate import global_aggregates, group_having, skew_profile, top_groups
 from tidewater.operators.joins import DEFAULT_BROADCAST_ROWS, salted_join
-from tidewater.operators.rank import lag_lead, latest_per_key, rank_rows
+from tidewater.operators.rank import latest_per_key
+from tidewater.operators.skew import sliced_lag_lead, sliced_rank
 from tidewater.plans.event_sql import FIRST_USER_EVENTS_SQL, PARSED_EVENT_LOG_SQL, USER_EVENTS_SQL
 from tidewater.sources.tables import read_table
 
@@ -105,7 +106,7 @@ SELECT user_id, event_type, count(*) AS counter FROM ev WHERE is_object AND user
 def event_gap_per_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Previous and next event time per user, and seconds since the previous."""
     ev = _first_user_events(spark, sf_dir)
-    with_neighbours = lag_lead(ev, ["user_id"], [F.col("event_time"), F.col("id")], "event_time")
+    with_neighbours = sliced_lag_lead(ev, "user_id", ["event_time", "id"], "event_time")
     return with_neighbours.select(
         "user_id",
         "id",
@@ -127,7 +128,7 @@ FROM fe WINDOW w AS (PARTITION BY user_id ORDER BY event_time, id)
 def user_event_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's events ranked by value: row number, rank and dense rank."""
     ev = _first_user_events(spark, sf_dir).filter(F.col("value").isNotNull())
-    ranked = rank_rows(ev, ["user_id"], [F.col("value").desc()], [F.col("id").asc()])
+    ranked = sliced_rank(ev, "user_id", "value", ["id"])
     return ranked.select("user_id", "id", "value", "row_number", "rank", "dense_rank")
 
 

@@ -200,14 +200,26 @@ def view_purchase_stream_join(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("is_object") & F.col("id").isNotNull() & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
     )
     once = ev.withWatermark("event_time", "2 hours").dropDuplicates(["id", "event_time"])
+    # A purchase at most an hour after a view falls in the view's hour or the
+    # next one. Joining on (user, hour) with each view in both of its hours
+    # finds every pair exactly once and spreads a busy user's state over
+    # hours instead of one task.
+    hour = F.floor(F.unix_seconds(F.col("event_time")) / 3600)
     views = once.filter(F.col("event_type") == "view").select(
-        F.col("user_id").alias("v_user"), F.col("id").alias("view_id"), F.col("event_time").alias("view_time")
+        F.col("user_id").alias("v_user"),
+        F.col("id").alias("view_id"),
+        F.col("event_time").alias("view_time"),
+        F.explode(F.array(hour, hour + 1)).alias("v_hour"),
     )
     buys = once.filter(F.col("event_type") == "purchase").select(
-        F.col("user_id").alias("p_user"), F.col("id").alias("purchase_id"), F.col("event_time").alias("purchase_time")
+        F.col("user_id").alias("p_user"),
+        F.col("id").alias("purchase_id"),
+        F.col("event_time").alias("purchase_time"),
+        hour.alias("p_hour"),
     )
     cond = (
         (F.col("v_user") == F.col("p_user"))
+        & (F.col("v_hour") == F.col("p_hour"))
         & (F.col("purchase_time") >= F.col("view_time"))
         & (F.col("purchase_time") <= F.col("view_time") + F.expr("INTERVAL 1 HOUR"))
     )

@@ -15,7 +15,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -88,3 +88,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return it read
+    back: later actions reuse the written rows instead of recomputing the
+    lineage, and a lost executor costs a re-read rather than a re-run."""
+    path = os.path.join(new_run_dir(df.sparkSession, job), "data")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
