@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 # Rows we are willing to ship to every executor for a lookup side.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -48,17 +50,15 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows of ``df``.
 
     There can be at most ``1 / min_share`` of them, which bounds the size of
-    the result whatever the data, so it is safe to broadcast.
+    the result whatever the data, so it is safe to broadcast. The input is
+    aggregated once per key (including NULL keys, which count towards the
+    total); the per-key counts are written to the shared folder and both the
+    total and the hot set are read from that small table.
     """
-    total = df.count()
+    counts = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), "hot_keys")
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
     threshold = max(1, int(total * min_share))
-    return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= threshold)
-        .select(key)
-    )
+    return counts.filter(F.col(key).isNotNull() & (F.col("_rows") >= threshold)).select(key)
 
 
 def salted_join(

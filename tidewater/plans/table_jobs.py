@@ -20,7 +20,7 @@ from tidewater.operators.upkeep import copy_and_verify as verified_copy
 from tidewater.operators.upkeep import file_inventory as inventory
 from tidewater.operators.upkeep import same_rows
 from tidewater.plans.event_sql import PARSED_EVENT_LOG_SQL
-from tidewater.session import new_run_dir
+from tidewater.session import materialize, new_run_dir
 from tidewater.sources.files import external_table, save_table, write_partitioned
 from tidewater.sources.tables import read_table, table_path
 
@@ -154,16 +154,20 @@ def event_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw events to a fact table with user, event-type and date dimensions.
 
     Surrogate keys are 64-bit hashes of the natural keys, so dimensions and
-    facts are built independently without a global numbering pass. The fact
-    table is written partitioned by year, month and day; the result is the
-    fact joined back to its dimensions."""
+    facts are built independently without a global numbering pass. The
+    parsed, de-duplicated events are staged once and every table is derived
+    from the staged rows. The fact table is written partitioned by year,
+    month and day; the result is the fact joined back to its dimensions."""
     log = _log(spark, sf_dir)
     ev = parse_event_payloads(log).filter(
         F.col("is_object") & F.col("id").isNotNull() & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
     )
-    events = first_in_log_order(
-        ev, "id", ["id", "user_id", "event_type", "event_time", "value", "timestamp", "partition", "offset"]
-    ).withColumn("dt", F.to_date("event_time"))
+    events = materialize(
+        first_in_log_order(ev, "id", ["id", "user_id", "event_type", "event_time", "value"]).withColumn(
+            "dt", F.to_date("event_time")
+        ),
+        "event_star_schema_staging",
+    )
     profiles = read_table(spark, sf_dir, "user_profiles", "user_id", "country")
     run = new_run_dir(spark, "event_star_schema")
 

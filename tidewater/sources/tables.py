@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.fs import list_files
 from tidewater.session import configure
 
 
@@ -39,7 +40,13 @@ def stream_table(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` (and any later files of that name) as a
-    file stream, oldest first, with the table's declared schema."""
+    file stream, oldest first, with the table's declared schema.
+
+    When the folder holds fewer matching files than the session's default
+    parallelism, each micro-batch is spread round-robin before any per-row
+    work, as a log source's minimum-partitions setting would; a landing
+    folder with many files is read split by split as it is.
+    """
     configure(spark)
     schema = spark.read.parquet(table_path(folder, name)).schema
     reader = (
@@ -49,4 +56,9 @@ def stream_table(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    parallelism = spark.sparkContext.defaultParallelism
+    present = [p for p, _ in list_files(spark, folder, recursive=False) if p.rsplit("/", 1)[-1] == f"{name}.parquet"]
+    if len(present) < parallelism:
+        stream = stream.repartition(parallelism)
+    return stream
