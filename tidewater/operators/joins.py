@@ -119,11 +119,14 @@ def bucketed_join(
     folder: str,
     names: tuple[str, str],
 ) -> DataFrame:
-    """Bucket both sides by ``on`` into ``folder`` and join the saved tables."""
+    """Bucket both sides by ``on`` into ``folder`` and join the saved tables
+    with a sort-merge join that reads the buckets in place: neither side is
+    shuffled, however large (the size-based broadcast would otherwise bypass
+    the bucket layout on small inputs)."""
     spark.conf.set("spark.sql.sources.bucketing.enabled", "true")
     lt = save_bucketed(spark, left, names[0], on, buckets, os.path.join(folder, names[0]))
     rt = save_bucketed(spark, right, names[1], on, buckets, os.path.join(folder, names[1]))
-    return lt.join(rt, on=on, how="inner")
+    return lt.hint("merge").join(rt, on=on, how="inner")
 
 
 def union_rows(*frames: DataFrame, distinct: bool = False) -> DataFrame:
