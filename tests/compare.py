@@ -59,9 +59,17 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(spark_df, con, sql: str) -> None:
     got = spark_rows(spark_df)
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    diffs = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"

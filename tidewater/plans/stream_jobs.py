@@ -268,7 +268,13 @@ def running_order_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     text = F.col("value").cast("string")
     orders = log.select(text.alias("t")).filter(F.json_object_keys("t").isNotNull())
     parsed = orders.select(F.from_json("t", ORDER_SCHEMA).alias("o")).select("o.*")
-    stats = parsed.groupBy("item").agg(F.count(F.lit(1)).alias("order_count"), F.avg("price").alias("avg_price"))
+    # Prices are summed as decimals so the mean does not depend on the order
+    # in which partial sums meet.
+    price = F.col("price").cast("decimal(38,10)")
+    stats = parsed.groupBy("item").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        (F.sum(price) / F.count(price)).cast("double").alias("avg_price"),
+    )
     run = new_run_dir(spark, "running_order_stats")
     out = os.path.join(run, "state")
     drain(start_foreach_batch(stats, complete_snapshot(out), os.path.join(run, "checkpoint"), output_mode="complete"))
