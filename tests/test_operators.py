@@ -250,3 +250,27 @@ def test_permutations_of_window_helpers(spark):
     assert ranked["a"] == (1, 1, 1) and ranked["b"] == (2, 1, 1) and ranked["c"] == (3, 3, 2)
     top = latest_per_key(df, ["k"], [F.col("x").desc(), F.col("id").desc()], 1).collect()
     assert sorted(r["id"] for r in top) == ["b", "d"]
+
+
+def test_sliced_windows_match_plain_windows_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from tidewater.operators.skew import sliced_lag_lead, sliced_rank
+
+    rnd = random.Random(11)
+    rows = [("hot" if i % 3 else f"k{i % 7}", f"id{i:04d}", rnd.choice([None, 1.0, 2.0, 2.0, 3.5, rnd.random()])) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, id string, x double")
+    got = sorted(map(tuple, sliced_rank(df, "k", "x", ["id"], slices=5, min_share=0.05).collect()))
+    w = Window.partitionBy("k").orderBy(F.col("x").desc())
+    want_df = df.select(
+        "*",
+        F.row_number().over(Window.partitionBy("k").orderBy(F.col("x").desc(), "id")).alias("row_number"),
+        F.rank().over(w).alias("rank"),
+        F.dense_rank().over(w).alias("dense_rank"),
+    )
+    assert got == sorted(map(tuple, want_df.collect()))
+    t = df.withColumn("t", F.substring("id", 3, 4).cast("int"))
+    got = sorted(map(tuple, sliced_lag_lead(t, "k", ["t", "id"], "x", slices=5, min_share=0.05).collect()))
+    w2 = Window.partitionBy("k").orderBy("t", "id")
+    want = t.select("*", F.lag("x").over(w2).alias("prev_x"), F.lead("x").over(w2).alias("next_x"))
+    assert got == sorted(map(tuple, want.collect()))
