@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.events import lenient_utf8_text, log_order, parse_event_payloads
+from tidewater.functions.events import lenient_utf8_text, parse_event_payloads
 from tidewater.operators.aggregate import top_k
 from tidewater.operators.changes import cell_state_events, change_events, fold_cells, materialize, snapshot_events
 from tidewater.operators.joins import checked_broadcast
