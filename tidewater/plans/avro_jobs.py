@@ -11,7 +11,7 @@ from tidewater.functions.avro_codec import Field
 from tidewater.functions.events import parse_event_payloads
 from tidewater.operators.avro import can_read, decode_messages, encode_messages, frame_header, registry
 from tidewater.operators.joins import broadcast_join
-from tidewater.session import new_run_dir
+from tidewater.session import materialize, new_run_dir
 from tidewater.sources.tables import read_table
 
 SUBJECT = "user-events-value"
@@ -73,8 +73,10 @@ def avro_event_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def static_user_email(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every decoded event of a user with the user's latest known email."""
-    ok = decoded_events(spark, sf_dir).filter(F.col("status") == "ok")
+    """Every decoded event of a user with the user's latest known email. The
+    decoded rows are written once and read by both the per-user lookup and
+    the final join, so messages are decoded a single time."""
+    ok = materialize(decoded_events(spark, sf_dir).filter(F.col("status") == "ok"), "static_user_email")
     latest = (
         ok.filter(F.col("email").isNotNull())
         .groupBy("user_id")

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewater.session import materialize
+
 
 def _local_prefix_max(order: Sequence[str], time_col: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -64,7 +66,9 @@ def flag_late(
     schema = StructType(
         ranged.schema.fields + [StructField("_prev_high", LongType()), StructField("_slice_high", LongType())]
     )
-    local = ranged.mapInPandas(_local_prefix_max(okeys, "_t"), schema)
+    # Written once: the slice maxima and the rows must come from the same
+    # range partitioning, and the sort per slice should run a single time.
+    local = materialize(ranged.mapInPandas(_local_prefix_max(okeys, "_t"), schema), "flag_late")
     highs = local.groupBy("_slice").agg(F.max("_slice_high").alias("_high"))
     carried = highs.withColumn(
         "_carried", F.max("_high").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
