@@ -79,7 +79,10 @@ def parse_event_payloads(log: DataFrame, topic: str | None = "events", keep: tup
         F.explode(F.array(parsed_map)).alias("_m"),
     )
     m = F.col("_m")
-    return staged.select(
+    # The event time is parsed behind a second one-element generator for the
+    # same reason: filters on it must not repeat the pattern matching.
+    timed = staged.select("*", F.explode(F.array(parse_utc_time(m["event_time"]))).alias("_t"))
+    return timed.select(
         "partition",
         "offset",
         "timestamp",
@@ -91,7 +94,7 @@ def parse_event_payloads(log: DataFrame, topic: str | None = "events", keep: tup
         m["event_type"].alias("event_type"),
         m["event_time"].alias("event_time_text"),
         m["value"].try_cast("double").alias("value"),
-        parse_utc_time(m["event_time"]).alias("event_time"),
+        F.col("_t").alias("event_time"),
         *keep,
     )
 
