@@ -79,3 +79,12 @@ def skew_profile(df: DataFrame, key: str, k: int, total_rows: int) -> DataFrame:
     counted = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     top = top_k(counted, [F.col("rows").desc(), F.col(key).asc()], k)
     return top.withColumn("share", F.col("rows") / F.lit(float(total_rows)) if total_rows else F.lit(None).cast("double"))
+
+
+def record_counters(df: DataFrame, **predicates: Column) -> DataFrame:
+    """Named counters over one pass: the total row count plus, per keyword,
+    the rows where the predicate holds (one partial count per task)."""
+    return df.agg(
+        F.count(F.lit(1)).alias("total"),
+        *[F.count_if(F.coalesce(p, F.lit(False))).alias(name) for name, p in predicates.items()],
+    )

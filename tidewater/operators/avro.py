@@ -113,12 +113,27 @@ def decode_messages(
     return staged.mapInPandas(decode, out_schema)
 
 
-def field_table(fields: list[Field]) -> list[tuple[str, str, bool]]:
-    return [(f.name, type_key(f.type), f.has_default) for f in fields]
-
-
 def can_read(reader: list[Field], writer: list[Field]) -> bool:
     """A reader can read a writer's data when every reader field without a
     default exists in the writer with the same type."""
     w = {f.name: type_key(f.type) for f in writer}
     return all(f.has_default or w.get(f.name) == type_key(f.type) for f in reader)
+
+
+def evolve_records(frames: Sequence[DataFrame], reader: list[Field]) -> DataFrame:
+    """Read record sets written under different schema versions as one
+    table: each reader field a frame lacks takes its default (NULL when it
+    has none), fields the reader lacks are dropped."""
+    out = None
+    for df in frames:
+        cols = []
+        for f in reader:
+            branch = [b for b in (f.type if isinstance(f.type, list) else [f.type]) if b != "null"][0]
+            spark_type = AVRO_TO_SPARK[branch]
+            if f.name in df.columns:
+                cols.append(F.col(f.name).cast(spark_type).alias(f.name))
+            else:
+                cols.append(F.lit(f.default if f.has_default else None).cast(spark_type).alias(f.name))
+        shaped = df.select(*cols)
+        out = shaped if out is None else out.unionByName(shaped)
+    return out

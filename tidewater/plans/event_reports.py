@@ -238,15 +238,16 @@ QUALITY_RULES = (
 
 
 def event_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Violations per data-quality rule over the events topic.
+    """Violations per data-quality rule over the events topic, in one pass.
 
-    Identical rows are first collapsed into one group with its multiplicity
-    (that shuffle also yields the duplicate count); every rule is then a
-    conditional sum in a single global aggregate.
+    Every rule is evaluated map-side on the parsed row. Duplicates are found
+    by grouping on the log coordinates plus a 64-bit hash of the whole row,
+    so the shuffle carries a few numbers and flags per row instead of the
+    payloads; the per-rule counts are then summed in one global aggregate.
     """
     log = read_table(spark, sf_dir, "event_log").filter(F.col("topic") == "events")
-    groups = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_n"))
-    ev = parse_event_payloads(groups, topic=None, keep=("_n",))
+    row_hash = F.xxhash64(*[F.col(c) for c in log.columns]).alias("_h")
+    ev = parse_event_payloads(log.select("*", row_hash), topic=None, keep=("_h",))
     obj = F.col("is_object")
     time_text = F.col("event_time_text")
     flags = {
@@ -258,10 +259,13 @@ def event_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
         "bad_event_time": obj & time_text.isNotNull() & (time_text != "") & F.col("event_time").isNull(),
         "null_value": obj & F.col("value").isNull(),
     }
-    n = F.col("_n")
-    sums = [F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint").alias(name) for name, cond in flags.items()]
-    sums.append(F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("duplicate_row"))
-    return ev.agg(*sums).unpivot([], list(QUALITY_RULES), "rule", "violations")
+    per_row = ev.select("partition", "offset", "_h", *[c.cast("int").alias(n) for n, c in flags.items()])
+    groups = per_row.groupBy("partition", "offset", "_h").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(n).alias(n) for n in flags]
+    )
+    sums = [F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in flags]
+    sums.append(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_row"))
+    return groups.agg(*sums).unpivot([], list(QUALITY_RULES), "rule", "violations")
 
 
 EVENT_QUALITY_CHECKS_SQL = "WITH " + PARSED_EVENT_LOG_SQL + """,

@@ -121,3 +121,19 @@ def delimited_table(spark: SparkSession, name: str, schema_ddl: str, path: str,
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING csv OPTIONS (sep '{sep}') LOCATION '{path}'")
     return spark.table(name)
+
+
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    fmt: str,
+    schema: StructType | str,
+    max_files_per_trigger: int | None = None,
+    **options,
+) -> DataFrame:
+    """New files of a folder as a stream (text, JSON, CSV, Parquet, ORC) with
+    a declared schema; whole files only, oldest first."""
+    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false").options(**options)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path)
