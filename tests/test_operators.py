@@ -274,3 +274,20 @@ def test_sliced_windows_match_plain_windows_with_a_hot_key(spark):
     w2 = Window.partitionBy("k").orderBy("t", "id")
     want = t.select("*", F.lag("x").over(w2).alias("prev_x"), F.lead("x").over(w2).alias("next_x"))
     assert got == sorted(map(tuple, want.collect()))
+
+
+def test_sliced_running_totals_match_cumulative_window(spark):
+    from pyspark.sql import Window
+
+    from tidewater.operators.skew import sliced_running_totals
+
+    rnd = random.Random(5)
+    rows = [("hot" if i % 4 else f"k{i % 5}", i // 3, i, rnd.choice([None, 0.25, 1.0, rnd.random()])) for i in range(500)]
+    rows += rows[:7]
+    df = spark.createDataFrame(rows, "k string, t long, o long, v double")
+    got = sorted(map(tuple, sliced_running_totals(df, "k", ["t", "o"], "v", slices=6, min_share=0.05).collect()))
+    w = Window.partitionBy("k").orderBy("t", "o").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("*", F.count(F.lit(1)).over(w).alias("c"), F.sum(F.coalesce("v", F.lit(0.0))).over(w).alias("s"))
+    want_rows = sorted(map(tuple, want.collect()))
+    assert [r[:5] for r in got] == [r[:5] for r in want_rows]
+    assert all(abs(a[5] - b[5]) < 1e-9 for a, b in zip(got, want_rows))

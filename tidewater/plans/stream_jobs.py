@@ -24,8 +24,15 @@ from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming.routing import flag_late
 from tidewater.streaming.sinks import drain, start_file_sink, start_foreach_batch
-from tidewater.streaming.state import running_totals
-from tidewater.streaming.tables import append_batch, complete_snapshot, read_latest, versioned_merge
+from tidewater.operators.skew import sliced_running_totals
+from tidewater.streaming.tables import (
+    append_batch,
+    complete_snapshot,
+    latest_version,
+    read_latest,
+    version_path,
+    versioned_merge,
+)
 
 LOG = "event_log"
 RECONCILE_CUTOFF = "2026-03-16 00:00:00"
@@ -238,17 +245,54 @@ WHERE v.event_type = 'view' AND p.event_type = 'purchase'
 """
 
 
+RUNNING_STATE_SCHEMA = "user_id string, count long, total double"
+
+
 def per_user_running_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running count and total of event values per user, emitted with every
-    event, kept as custom per-user state across micro-batches."""
+    event, with the per-user state kept across micro-batches.
+
+    The state is a small keyed table (count and total per user) written as a
+    new version per batch id. Each micro-batch computes its own running
+    values per user (hot users cut into slices, so no task holds a whole
+    user), adds the user's state from the previous version, emits the rows to
+    a folder named by the batch id, and writes the next state version. A
+    replayed batch rewrites the same folders, and a restart reads the last
+    version, so nothing is lost or counted twice.
+    """
     ev = parse_event_payloads(_log_stream(spark, sf_dir)).filter(F.col("is_object") & F.col("user_id").isNotNull())
     rows = ev.select("user_id", "id", "partition", "offset", "timestamp", "value")
-    out_schema = (
+    run = new_run_dir(spark, "per_user_running_total")
+    state, out = os.path.join(run, "state"), os.path.join(run, "out")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        prev_path = latest_version(spark, state, before=batch_id)
+        prior = (
+            spark.read.schema(RUNNING_STATE_SCHEMA).parquet(prev_path)
+            if prev_path
+            else spark.createDataFrame([], RUNNING_STATE_SCHEMA)
+        )
+        running = sliced_running_totals(batch, "user_id", ["timestamp", "partition", "offset"], "value")
+        emitted = running.join(prior, "user_id", "left").select(
+            "user_id", "id", "partition", "offset", "timestamp", "value",
+            (F.col("running_count") + F.coalesce(F.col("count"), F.lit(0))).alias("running_count"),
+            (F.col("running_total") + F.coalesce(F.col("total"), F.lit(0.0))).alias("running_total"),
+        )
+        emitted.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
+        added = batch.groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("count"), F.sum(F.coalesce(F.col("value"), F.lit(0.0))).alias("total")
+        )
+        merged = prior.unionByName(added).groupBy("user_id").agg(
+            F.sum("count").cast("long").alias("count"), F.sum("total").alias("total")
+        )
+        merged.write.mode("overwrite").parquet(version_path(state, batch_id))
+
+    drain(start_foreach_batch(rows, step, os.path.join(run, "checkpoint")))
+    schema = (
         "user_id string, id string, partition int, offset long, timestamp timestamp, value double, "
         "running_count long, running_total double"
     )
-    totals = running_totals(rows, "user_id", ["timestamp", "partition", "offset"], "value", out_schema)
-    return _sink_and_read(spark, totals, "per_user_running_total")
+    return spark.read.schema(schema).parquet(out).select(*[c.split()[0] for c in schema.split(", ")])
 
 
 PER_USER_RUNNING_TOTAL_SQL = "WITH " + PARSED_EVENT_LOG_SQL + """
