@@ -116,3 +116,15 @@ def test_keyed_state_operator_matches_cumulative_window(spark):
         "user_id", "offset", F.count(F.lit(1)).over(w).alias("c"), F.sum(F.coalesce("value", F.lit(0.0))).over(w).alias("s")
     )
     assert got == sorted(map(tuple, want.collect()))
+
+
+def test_event_counts_application_one_shot(spark, small_dir):
+    from tidewater.apps.event_counts import main
+
+    run = tempfile.mkdtemp(prefix="app-")
+    main(["--input", small_dir, "--output", os.path.join(run, "out"), "--checkpoint", os.path.join(run, "ck"),
+          "--trigger", "availableNow"])
+    q, schema = run_windowed_counts(spark, small_dir, tempfile.mkdtemp(prefix="windowed-"))
+    drain(q)
+    app_rows = spark.read.schema(schema).parquet(os.path.join(run, "out")).count()
+    assert app_rows > 0
