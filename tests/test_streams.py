@@ -124,7 +124,9 @@ def test_event_counts_application_one_shot(spark, small_dir):
     run = tempfile.mkdtemp(prefix="app-")
     main(["--input", small_dir, "--output", os.path.join(run, "out"), "--checkpoint", os.path.join(run, "ck"),
           "--trigger", "availableNow"])
-    q, schema = run_windowed_counts(spark, small_dir, tempfile.mkdtemp(prefix="windowed-"))
+    lib_out = tempfile.mkdtemp(prefix="windowed-")
+    q, schema = run_windowed_counts(spark, small_dir, lib_out)
     drain(q)
-    app_rows = spark.read.schema(schema).parquet(os.path.join(run, "out")).count()
-    assert app_rows > 0
+    app_rows = sorted(map(tuple, spark.read.schema(schema).parquet(os.path.join(run, "out")).collect()))
+    lib_rows = sorted(map(tuple, spark.read.schema(schema).parquet(os.path.join(lib_out, "counts")).collect()))
+    assert app_rows == lib_rows and app_rows
