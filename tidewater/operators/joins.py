@@ -100,8 +100,7 @@ def save_bucketed(
     sides in place, with no shuffle."""
     (
         df.repartition(buckets, key)
-        .write.mode("overwrite")
-        .format("parquet")
+        .write.format("parquet")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)

@@ -31,9 +31,9 @@ def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "event_log", *LOG_COLUMNS)
 
 
-def write_log_by_topic_and_date(spark: SparkSession, log: DataFrame, path: str) -> None:
+def write_log_by_topic_and_date(spark: SparkSession, log: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """The log as Parquet partitioned by topic and UTC append date."""
-    write_partitioned(log.withColumn("dt", F.to_date("timestamp")), path, ["topic", "dt"])
+    write_partitioned(log.withColumn("dt", F.to_date("timestamp")), path, ["topic", "dt"], mode=mode)
 
 
 def event_log_partitioned_write(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def event_log_partitioned_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_log_by_topic_and_date(spark, log, path)
     first_day = log.agg(F.min(F.to_date("timestamp"))).first()[0]
     if first_day is not None:
-        write_log_by_topic_and_date(spark, log.filter(F.to_date("timestamp") == F.lit(first_day)), path)
+        write_log_by_topic_and_date(spark, log.filter(F.to_date("timestamp") == F.lit(first_day)), path, "overwrite")
     schema = StructType(log.schema.fields + [StructField("dt", DateType())])
     return spark.read.schema(schema).parquet(path).select(*LOG_COLUMNS, "dt")
 

@@ -95,5 +95,5 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     back: later actions reuse the written rows instead of recomputing the
     lineage, and a lost executor costs a re-read rather than a re-run."""
     path = os.path.join(new_run_dir(df.sparkSession, job), "data")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,8 +1,9 @@
 """File and catalog readers and writers.
 
-Writers never remove or overwrite anything but their own target: rewrites
-go to a new path, and partitioned overwrites use dynamic partition overwrite
-so only the partitions present in the data are replaced.
+Writers refuse to write over an existing path unless the caller asks for
+another mode; callers pass ``overwrite`` only for folders they created
+themselves. Partitioned overwrites use dynamic partition overwrite, so only
+the partitions present in the data are replaced.
 """
 
 from __future__ import annotations
@@ -63,17 +64,18 @@ def query_files(spark: SparkSession, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
-def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", **options) -> None:
+def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", **options) -> None:
     """Write ``df`` as Parquet, ORC, JSON or CSV."""
     df.write.mode(mode).format(fmt).options(**options).save(path)
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", fmt: str = "parquet", max_records_per_file: int | None = None
+    df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists", fmt: str = "parquet", max_records_per_file: int | None = None
 ) -> None:
     """One directory per value of ``by``. Rows are clustered by the partition
-    columns first, so each task writes few files; an overwrite replaces only
-    the partitions present in ``df`` (dynamic partition overwrite)."""
+    columns first, so each task writes few files. With ``mode="overwrite"``
+    only the partitions present in ``df`` are replaced (dynamic partition
+    overwrite); other partitions stay as they are."""
     writer = (
         df.repartition(*[F.col(c) for c in by])
         .write.mode(mode)
@@ -86,17 +88,20 @@ def write_partitioned(
     writer.save(path)
 
 
-def write_text(df: DataFrame, path: str, key: str, value: str, sep: str = "\t", single_file: bool = False) -> None:
+def write_text(
+    df: DataFrame, path: str, key: str, value: str, sep: str = "\t", single_file: bool = False, mode: str = "errorifexists"
+) -> None:
     """``key<sep>value`` text lines. ``single_file`` merges the parts into
     one file through a single task, so use it for small results only."""
     lines = df.select(F.concat_ws(sep, F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
     if single_file:
         lines = lines.coalesce(1)
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode(mode).text(path)
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite", path: str | None = None, fmt: str = "parquet") -> None:
-    """Create or replace (``overwrite``) or append to a catalog table."""
+def save_table(df: DataFrame, name: str, mode: str = "errorifexists", path: str | None = None, fmt: str = "parquet") -> None:
+    """Create a catalog table; ``overwrite`` creates or replaces it and
+    ``append`` adds rows to it."""
     writer = df.write.mode(mode).format(fmt)
     if path:
         writer = writer.option("path", path)
