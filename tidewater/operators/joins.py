@@ -16,16 +16,30 @@ from pyspark.sql import functions as F
 
 from tidewater.session import materialize
 
-# Rows we are willing to ship to every executor for a lookup side.
+# Rows and estimated bytes we are willing to ship to every executor for a
+# lookup side.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and projections;
+    no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The count is an action; on a plain Parquet table it is answered from
-    file footers.
+
+def checked_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """``broadcast(df)`` when ``df`` is within both limits, else ``df``
+    (left to a shuffle join, which adaptive execution may still broadcast if
+    the side turns out small at run time).
+
+    The byte estimate is checked first and costs nothing; the row count is
+    an action, answered from file footers for a plain Parquet table.
     """
+    if estimated_bytes(df) > max_bytes:
+        return df
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
