@@ -10,6 +10,7 @@ returns its committed output read back as a batch DataFrame.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.events import lenient_utf8_text, parse_event_payloads
 from tidewater.operators.aggregate import top_k
 from tidewater.operators.changes import cell_state_events, change_events, fold_cells, materialize, snapshot_events
-from tidewater.operators.joins import checked_broadcast
+from tidewater.operators.joins import checked_broadcast, estimated_bytes
 from tidewater.plans.event_sql import PARSED_EVENT_LOG_SQL
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table, stream_table
@@ -136,7 +137,8 @@ def late_event_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     log = read_table(spark, sf_dir, LOG, "topic", "partition", "offset", "timestamp", "key", "value")
     ev = parse_event_payloads(log).filter(F.col("is_object") & F.col("event_time").isNotNull())
     rows = ev.select("id", "user_id", "event_type", "event_time", "value", "partition", "offset", "timestamp")
-    slices = max(8, spark.sparkContext.defaultParallelism)
+    # One slice is sorted inside one Python worker: about 64 MB of input each.
+    slices = max(spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(rows) / (64 * 1024 * 1024)))
     flagged = flag_late(rows, ["timestamp", "partition", "offset"], "event_time", 600, slices)
     out = os.path.join(new_run_dir(spark, "late_event_split"), "routed")
     flagged.write.mode("overwrite").partitionBy("is_late").parquet(out)
