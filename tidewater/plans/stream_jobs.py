@@ -30,7 +30,9 @@ from tidewater.streaming.tables import (
     append_batch,
     complete_snapshot,
     latest_version,
+    partitioned_versioned_merge,
     read_latest,
+    read_partitioned_latest,
     version_path,
     versioned_merge,
 )
@@ -492,8 +494,10 @@ def clickstream_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Two checkpointed queries share the source. Dead letters go to a file
     sink. Valid events pass a watermarked de-duplication, then each
-    micro-batch's partial summaries are merged into a versioned summary table
-    (idempotent per batch id, so a restart neither loses nor repeats rows).
+    micro-batch's partial summaries are merged into the summary table, which
+    is partitioned by day and versioned per batch id: a batch rewrites only
+    the days it touches, and replaying it rewrites the same version, so a
+    restart neither loses nor repeats rows.
     """
     run = new_run_dir(spark, "clickstream_daily_summary")
     routed = classify_events(parse_event_payloads(_log_stream(spark, sf_dir)))
@@ -513,12 +517,12 @@ def clickstream_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.min("event_time").alias("first_event"),
             F.max("event_time").alias("last_event"),
         )
-        versioned_merge(spark, table, SUMMARY_SCHEMA, merge_daily_summaries, partition_by=("dt",))(partial, batch_id)
+        partitioned_versioned_merge(spark, table, SUMMARY_SCHEMA, merge_daily_summaries, "dt")(partial, batch_id)
 
     summary_q = start_foreach_batch(once, summarise, os.path.join(run, "checkpoint_summary"))
     drain(dead_q)
     drain(summary_q)
-    summary = read_latest(spark, table, SUMMARY_SCHEMA)
+    summary = read_partitioned_latest(spark, table, SUMMARY_SCHEMA, "dt")
     countries = checked_broadcast(_profiles(spark, sf_dir, "user_id", "country"))
     return summary.join(countries, "user_id", "left").select(
         "user_id", "dt", "events", "purchases", "value_sum", "first_event", "last_event", "country"
