@@ -1,5 +1,5 @@
 """Jobs over the landed keyed log: compaction, retention, consumer lag,
-partitioner buckets and console-line splitting."""
+partitioner buckets, console-line splitting and per-key price histories."""
 
 from __future__ import annotations
 
@@ -84,3 +84,45 @@ SELECT "partition", "offset",
   CASE WHEN strpos(t, ':') > 0 THEN substr(t, strpos(t, ':') + 1) ELSE t END AS value
 FROM (SELECT "partition", "offset", decode(value) AS t FROM event_log WHERE topic = 'console-input')
 """
+
+
+def order_price_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per order key of the orders topic: messages sent, tombstones, distinct
+    non-null prices seen, and the first and latest price by offset (keys
+    whose price changed on resend have more than one distinct price)."""
+    log = read_table(spark, sf_dir, "event_log", "topic", "partition", "key", "offset", "value").filter(
+        (F.col("topic") == "orders") & F.col("key").isNotNull()
+    )
+    # One parse per message: a JSON object becomes a string map (NULL for
+    # anything else), and the price is read from it.
+    payload = F.from_json(F.col("value").cast("string"), "map<string,string>")
+    rows = log.select(
+        "partition",
+        F.col("key").cast("string").alias("key"),
+        "offset",
+        F.col("value").isNull().alias("tombstone"),
+        payload["price"].try_cast("double").alias("price"),
+    )
+    priced = F.when(F.col("price").isNotNull(), F.struct("offset", "price"))
+    return rows.groupBy("partition", "key").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("tombstone").alias("tombstones"),
+        F.countDistinct("price").alias("distinct_prices"),
+        F.min(priced).getField("price").alias("first_price"),
+        F.max(priced).getField("price").alias("latest_price"),
+    )
+
+
+ORDER_PRICE_CHANGES_SQL = """
+WITH o AS (
+  SELECT "partition", decode(key) AS key, "offset", value IS NULL AS tombstone,
+    CASE WHEN coalesce(TRY(json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'), false)
+          AND json_type(decode(value), '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(decode(value), '$.price') AS DOUBLE) END AS price
+  FROM event_log WHERE topic = 'orders' AND key IS NOT NULL)
+SELECT "partition", key, count(*) AS messages, count(*) FILTER (WHERE tombstone) AS tombstones,
+  count(DISTINCT price) AS distinct_prices,
+  arg_min(price, "offset") FILTER (WHERE price IS NOT NULL) AS first_price,
+  arg_max(price, "offset") FILTER (WHERE price IS NOT NULL) AS latest_price
+FROM o GROUP BY 1, 2
+"""
