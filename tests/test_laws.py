@@ -299,3 +299,44 @@ def test_global_and_skew_on_small(spark, small_dir):
 @pytest.mark.parametrize("fn", [stream_jobs.stream_preview_count])
 def test_preview_on_small(spark, small_dir, fn):
     assert fn(spark, small_dir).count() <= 20
+
+
+ODD_SMOKE = [
+    (log_jobs.message_key_buckets, None),
+    (posts.post_word_count_lower, None),
+    (posts.post_keyword_search, None),
+    (posts.post_text_classifier, None),
+    (filings.filing_variant_load, None),
+    (prices.ticker_daily_return, 20),
+    (prices.price_table_stats, None),
+    (vectors.embedding_kmeans, None),
+    (vectors.embedding_neighbors, None),
+    (avro_jobs.avro_event_decode, None),
+    (avro_jobs.static_user_email, None),
+    (avro_jobs.schema_compatibility_audit, 3),
+    (table_jobs.publish_profiles_json, None),
+    (table_jobs.copy_and_verify, 1),
+    (table_jobs.format_roundtrip, 3),
+    (profiles.profile_changes_since, None),
+    (access.error_prone_ip_model, None),
+    (sales_models.sales_mapper_reducer, None),
+]
+
+
+@pytest.mark.parametrize("fn,rows", ODD_SMOKE, ids=[f.__name__ for f, _ in ODD_SMOKE])
+def test_queries_without_sql_run_on_odd_rows(spark, odd_dir, fn, rows):
+    n = fn(spark, odd_dir).count()
+    assert n > 0 if rows is None else n == rows
+
+
+def test_compaction_is_idempotent(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from tidewater.operators.logs import compact_log
+    from tidewater.sources.tables import read_table
+
+    log = read_table(spark, sf_dir, "event_log").filter(F.col("topic") == "orders")
+    once = compact_log(log, keys=("partition", "key"))
+    twice = compact_log(once.withColumn("topic", F.lit("orders")), keys=("partition", "key"))
+    cols = ["partition", "key", "offset", "timestamp", "value"]
+    assert sorted(map(tuple, once.select(cols).collect())) == sorted(map(tuple, twice.select(cols).collect()))
