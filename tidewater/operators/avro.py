@@ -30,6 +30,12 @@ AVRO_TO_SPARK = {
 }
 
 
+def spark_type(field: Field) -> str:
+    """Spark type of a field: its non-null branch (unions are nullable)."""
+    branches = field.type if isinstance(field.type, list) else [field.type]
+    return AVRO_TO_SPARK[[b for b in branches if b != "null"][0]]
+
+
 def registry(schemas: DataFrame, subject: str) -> dict[int, list[Field]]:
     """Parsed schemas of one subject by id (a registry holds a handful)."""
     rows = schemas.filter(F.col("subject") == subject).select("schema_id", "schema_text").collect()
@@ -75,7 +81,7 @@ def decode_messages(
     message's own writer schema (NULL unless ok)."""
     magic_ok, schema_id = frame_header()
     staged = log.select(*keep, "value", magic_ok.alias("_magic"), schema_id.alias("schema_id"))
-    out_fields = ", ".join(f"{f.name} {AVRO_TO_SPARK[[b for b in (f.type if isinstance(f.type, list) else [f.type]) if b != 'null'][0]]}" for f in reader)
+    out_fields = ", ".join(f"{f.name} {spark_type(f)}" for f in reader)
     keep_schema = StructType([staged.schema[c] for c in keep])
     out_schema = StructType(
         keep_schema.fields
@@ -128,12 +134,11 @@ def evolve_records(frames: Sequence[DataFrame], reader: list[Field]) -> DataFram
     for df in frames:
         cols = []
         for f in reader:
-            branch = [b for b in (f.type if isinstance(f.type, list) else [f.type]) if b != "null"][0]
-            spark_type = AVRO_TO_SPARK[branch]
+            t = spark_type(f)
             if f.name in df.columns:
-                cols.append(F.col(f.name).cast(spark_type).alias(f.name))
+                cols.append(F.col(f.name).cast(t).alias(f.name))
             else:
-                cols.append(F.lit(f.default if f.has_default else None).cast(spark_type).alias(f.name))
+                cols.append(F.lit(f.default if f.has_default else None).cast(t).alias(f.name))
         shaped = df.select(*cols)
         out = shaped if out is None else out.unionByName(shaped)
     return out
