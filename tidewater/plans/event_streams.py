@@ -18,7 +18,7 @@ from tidewater.functions.events import parse_event_payloads
 from tidewater.plans.event_sql import PARSED_EVENT_LOG_SQL
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import stream_table
-from tidewater.streaming.sinks import drain, start_file_sink
+from tidewater.streaming.sinks import drain, sized_to_table, start_file_sink
 from tidewater.streaming.windows import sliding_counts, windowed_counts
 
 
@@ -50,6 +50,7 @@ def run_windowed_counts(
     ), counts.schema
 
 
+@sized_to_table("event_log")
 def windowed_event_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flagship: 5-minute tumbling counts per event type, 10-minute watermark,
     closed windows appended to Parquet."""
@@ -59,6 +60,7 @@ def windowed_event_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(out, "counts"))
 
 
+@sized_to_table("event_log")
 def sliding_event_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """10-minute windows sliding every 5 minutes, 10-minute watermark."""
     out = new_run_dir(spark, "sliding_event_counts")

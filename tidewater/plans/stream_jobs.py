@@ -24,7 +24,7 @@ from tidewater.plans.event_sql import PARSED_EVENT_LOG_SQL
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming.routing import flag_late
-from tidewater.streaming.sinks import drain, start_file_sink, start_foreach_batch
+from tidewater.streaming.sinks import drain, sized_to_table, start_file_sink, start_foreach_batch
 from tidewater.operators.skew import sliced_running_totals
 from tidewater.streaming.tables import (
     append_batch,
@@ -56,6 +56,7 @@ def _sink_and_read(spark: SparkSession, stream: DataFrame, job: str, partition_b
     return spark.read.schema(stream.schema).parquet(out).select(*stream.columns)
 
 
+@sized_to_table("event_log")
 def raw_log_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw log record landed unchanged as Parquet by topic and append date."""
     raw = _log_stream(spark, sf_dir).select(
@@ -69,6 +70,7 @@ SELECT topic, "partition", "offset", "timestamp", key, value, CAST("timestamp" A
 """
 
 
+@sized_to_table("event_log")
 def parsed_event_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Parsed events archived as Parquet partitioned by event date."""
     ev = parse_event_payloads(_log_stream(spark, sf_dir)).filter(F.col("is_object") & F.col("event_time").isNotNull())
@@ -112,6 +114,7 @@ def classify_events(parsed: DataFrame) -> DataFrame:
     )
 
 
+@sized_to_table("event_log")
 def event_dead_letter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The events topic split into parsed events and dead letters; one
     streaming write routes each record to exactly one of two folders."""
@@ -157,6 +160,7 @@ FROM h
 """
 
 
+@sized_to_table("event_log")
 def stream_event_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Redelivered and re-landed events removed by id. The de-duplication
     state is bounded by a watermark on the log's append time, within which
@@ -176,6 +180,7 @@ SELECT id, user_id, event_type, event_time, value FROM (
 """
 
 
+@sized_to_table("event_log")
 def stream_preview_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A live preview of the parsed event stream that stops after 20 rows."""
     ev = parse_event_payloads(_log_stream(spark, sf_dir)).filter(F.col("is_object"))
@@ -187,6 +192,7 @@ def _profiles(spark: SparkSession, sf_dir: str, *cols: str) -> DataFrame:
     return read_table(spark, sf_dir, "user_profiles", *cols)
 
 
+@sized_to_table("event_log")
 def stream_profile_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each parsed event enriched with the user's profile (left join to the
     static snapshot, broadcast after a size check)."""
@@ -203,6 +209,7 @@ FROM ev e LEFT JOIN user_profiles p ON e.user_id = p.user_id WHERE e.is_object
 """
 
 
+@sized_to_table("event_log")
 def view_purchase_stream_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Views joined to purchases by the same user within the hour after the
     view: a stream-stream join whose state is bounded by event-time
@@ -252,6 +259,7 @@ WHERE v.event_type = 'view' AND p.event_type = 'purchase'
 RUNNING_STATE_SCHEMA = "user_id string, count long, total double"
 
 
+@sized_to_table("event_log")
 def per_user_running_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running count and total of event values per user, emitted with every
     event, with the per-user state kept across micro-batches.
@@ -309,6 +317,7 @@ WINDOW w AS (PARTITION BY user_id ORDER BY "timestamp", "partition", "offset" RO
 ORDER_SCHEMA = "order_id int, item string, price double"
 
 
+@sized_to_table("event_log")
 def running_order_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-item order count and average price, updated continuously; each
     micro-batch stores the complete aggregate under its batch id."""
@@ -347,6 +356,7 @@ def _views(log: DataFrame) -> DataFrame:
     return objs.select(F.from_json("t", VIEW_SCHEMA).alias("v")).select("v.*").filter(F.col("event") == "view")
 
 
+@sized_to_table("event_log")
 def product_view_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Views per (user, product): each micro-batch appends its own partial
     counts to a results table (stateless, idempotent per batch id); the
@@ -407,6 +417,7 @@ def _hourly(events: DataFrame) -> DataFrame:
     )
 
 
+@sized_to_table("event_log")
 def batch_speed_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly counts per event type served from the batch layer before the
     cutoff and from the streaming speed layer after it, as one view."""
@@ -436,6 +447,7 @@ FROM ev WHERE is_object AND event_time IS NOT NULL GROUP BY 1, 2
 PROFILE_COLUMNS = ("username", "email", "age", "city")
 
 
+@sized_to_table("profile_changes")
 def stream_profile_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Captured profile changes merged micro-batch by micro-batch into a
     keyed cell table. Each version folds the previous version's cells with
@@ -486,6 +498,7 @@ def merge_daily_summaries(base: DataFrame, batch: DataFrame) -> DataFrame:
     ).select("user_id", "events", "purchases", "value_sum", "first_event", "last_event", "dt")
 
 
+@sized_to_table("event_log")
 def clickstream_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Capstone: validate the event stream against the declared schema,
     quarantine invalid records with payload and reason, drop redelivered ids,

@@ -7,9 +7,12 @@ its metadata log, which makes Parquet appends exactly-once.
 
 from __future__ import annotations
 
+import functools
+import math
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -90,3 +93,51 @@ def run_until_signal(query: StreamingQuery, signals=(signal.SIGINT, signal.SIGTE
             query.stop()
         for s, h in previous.items():
             signal.signal(s, h)
+
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark, input_bytes: int, bytes_per_partition: int = 64 * 1024 * 1024) -> int:
+    """Shuffle (and state-store) partitions for a stream over ``input_bytes``:
+    about one per ``bytes_per_partition``, at least the default parallelism,
+    and never more than the session's own setting. Streaming queries keep
+    this number for life (it is stored in the checkpoint) and get no
+    adaptive coalescing, so a small stream should not inherit a large
+    setting."""
+    current = int(spark.conf.get(SHUFFLE_PARTITIONS, "200"))
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / bytes_per_partition))
+    return max(1, min(current, wanted))
+
+
+@contextmanager
+def shuffle_partitions(spark, n: int):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``."""
+    previous = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(SHUFFLE_PARTITIONS, previous)
+
+
+def sized_to_table(table: str):
+    """Decorate a stream job ``job(spark, folder)`` so that the queries it
+    starts get state partitions sized to ``<folder>/<table>.parquet``."""
+
+    def wrap(job):
+        @functools.wraps(job)
+        def run(spark, folder: str):
+            from tidewater.fs import list_files
+            from tidewater.sources.tables import table_path
+
+            size = sum(n for _, n in list_files(spark, table_path(folder, table)))
+            with shuffle_partitions(spark, state_partitions(spark, size)):
+                return job(spark, folder)
+
+        return run
+
+    return wrap
