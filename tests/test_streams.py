@@ -155,3 +155,16 @@ def test_partitioned_versioned_merge_touches_only_batch_days(spark):
     assert got == [("u1", d1, 5, 1), ("u2", d2, 5, 2), ("u3", d3, 1, 1)]
     listed = sorted(n for n in os.listdir(os.path.join(table, "v=000000000002")) if not n.startswith("."))
     assert listed == ["_SUCCESS", "_manifest", "dt=2026-03-06"]
+
+
+def test_state_partitions_follow_input_within_bounds(spark):
+    from tidewater.streaming.sinks import shuffle_partitions, state_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    parallelism = spark.sparkContext.defaultParallelism
+    with shuffle_partitions(spark, 200):
+        assert state_partitions(spark, 0) == parallelism
+        assert state_partitions(spark, 100 * 64 * 1024 * 1024) == 100
+        assert state_partitions(spark, 10**15) == 200
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
