@@ -5,8 +5,10 @@ A count-min sketch decides which windows need an exact look. It counts each
 window by its anchor, the smallest hash of the short shingles inside: windows
 that are equal have equal anchors, so the sketch never counts too low, and there
 are far fewer anchors than windows. Sketches are built per partition and merged
-by block. The second pass groups the windows whose anchor may be repeated by a
-128-bit hash of their words, first within a batch and then across the corpus.
+by block. The second pass groups the windows whose anchor may be repeated by their
+anchor and a hash of all their words, 128 bits together, first within a batch and
+then across the corpus. Neighbouring windows share their anchor and are shuffled
+by it, so they stay side by side and compress well.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, L
 
 from tidewater.llm.texts import rewrite_texts, split_words, utf8
 from tidewater.operators.joins import estimated_bytes
-from tidewater.session import materialize
 from tidewater.sources.tables import read_table
 
 WINDOW_WORDS = 35
@@ -128,7 +129,9 @@ def _group(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np
     ordered = hashes[order]
     new = np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))
     sizes = np.diff(np.append(np.flatnonzero(new), len(order)))
-    return order[new], sizes > 1, np.sort(order[np.repeat(sizes > 1, sizes)])
+    one = order[new]
+    in_text_order = np.argsort(one)
+    return one[in_text_order], sizes[in_text_order] > 1, np.sort(order[np.repeat(sizes > 1, sizes)])
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
@@ -148,15 +151,14 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             cells = _cells(hashes, bits)
             repeated = ((sketch.value[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).all(axis=0)
             found = np.flatnonzero(repeated[at])
-            spans = zip(starts[found].tolist(), ends[found + window - 1].tolist(), strict=True)
-            digests = b"".join([xxhash.xxh3_128_digest(joined[a:b]) for a, b in spans])
-            yield i, found, np.frombuffer(digests, np.int64).reshape(-1, 2)
+            whole = _hashes(joined, starts[found], ends[found + window - 1])
+            yield i, found, np.stack([hashes[at[found]], whole], axis=1).view(np.int64)
 
     id_field = rows.schema["id"]
     schema = StructType(
         [
-            StructField("high", LongType()),
-            StructField("low", LongType()),
+            StructField("anchor", LongType()),
+            StructField("whole", LongType()),
             id_field,
             StructField("start", IntegerType()),
             StructField("again", BooleanType()),
@@ -181,7 +183,10 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             runs = pa.array([_runs(part) for part in np.split(starts[repeated], first[1:])], types[5])
             owners = ids.take(pa.array(docs[repeated][first]))
             n = len(runs)
-            yield pa.RecordBatch.from_arrays([*(pa.nulls(n, t) for t in types[:2]), owners, pa.nulls(n, types[3]), pa.nulls(n, types[4]), runs], names=schema.names)
+            # These need no grouping; the keys only spread them over the tasks.
+            spread = pa.array(np.arange(n) * 0x1E3779B97F4A7C15, types[0])
+            columns = [spread, pa.nulls(n, types[1]), owners, pa.nulls(n, types[3]), pa.nulls(n, types[4]), runs]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,14 +200,10 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             if parts:
                 yield from grouped(batch.column(0), parts)
 
-    found = materialize(rows.mapInArrow(hashed, schema), "passages")
-    same = Window.partitionBy("high", "low")
-    across = found.filter("high is not null").select("high", "low", "id", "start", "again")
-    across = across.withColumn("places", F.count(F.lit(1)).over(same)).filter("places > 1 and not again")
-    nothing = F.lit(None)
-    everything = found.filter("runs is not null").select("id", "runs", nothing.cast("int").alias("start"))
-    everything = everything.unionByName(across.select("id", nothing.cast("array<int>").alias("runs"), "start"))
-    return everything.groupBy("id").agg(F.flatten(F.collect_list("runs")).alias("runs"), F.collect_list("start").alias("starts"))
+    found = rows.mapInArrow(hashed, schema).repartition("anchor")
+    places = F.count("start").over(Window.partitionBy("anchor", "whole"))
+    found = found.withColumn("places", places).filter("runs is not null or places > 1 and not again")
+    return found.groupBy("id").agg(F.flatten(F.collect_list("runs")).alias("runs"), F.collect_list("start").alias("starts"))
 
 
 def drop_repeated_passages(
