@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.access_log import access_requests
 from tidewater.functions.avro_codec import decode_record, encode_record, parse_schema, resolve
 from tidewater.functions.delimited import split_fields
+from tidewater.operators.avro import frame_header
+from tidewater.plans.filings import decimal_number
 from tidewater.functions.events import parse_event_payloads, parse_utc_time
 from tidewater.functions.text import fold_case, tokens
 from tidewater.operators.changes import apply_changes, snapshot_diff
@@ -61,13 +63,18 @@ def test_payload_validity(spark):
         (b"",),
         (None,),
         (b'{"user_id":"u","value":null,"source":"x"}',),
+        (b'{"id":"a"} trailing',),
+        (b"{'id':'a'}",),
+        (b'{"id":"a"},{"id":"b"}',),
+        (b'{"id":"a","id":"b","value":"abc"}',),
     ]
     log = spark.createDataFrame(
         [(r[0], "events", 0, i, dt.datetime(2026, 3, 5, tzinfo=UTC), None) for i, r in enumerate(rows)],
         "value binary, topic string, partition int, offset long, timestamp timestamp, key binary",
     )
-    got = parse_event_payloads(log).orderBy("offset").select("is_object", "id", "value").collect()
-    assert [r["is_object"] for r in got] == [True, False, False, False, False, False, False, True]
+    got = parse_event_payloads(log).orderBy("offset").select("is_object", "id", "value", "has_value").collect()
+    assert [r["is_object"] for r in got] == [True, *[False] * 6, True, False, False, False, True]
+    assert got[11]["id"] == "a" and got[11]["value"] is None and got[11]["has_value"] and not got[7]["has_value"]
     assert got[0]["id"] == "a" and got[0]["value"] == 0.5
     assert got[7]["id"] is None and got[7]["value"] is None
 
@@ -82,16 +89,18 @@ def test_split_fields_quotes_and_widths(spark):
 
 def test_access_log_lines(spark):
     lines = [
-        '127.0.0.1 - - [10/Oct/2000:13:55:36 -0700] "GET /apache_pb.gif HTTP/1.0" 200 2326',
+        '192.0.2.44 - - [03/Mar/2026:21:07:09 -0300] "GET /tides/today?port=7 HTTP/1.0" 200 918',
         '10.0.0.1 - bob [10/Oct/2000:13:55:36 +0000] "POST /x HTTP/1.1" 404 - "-" "agent/1"\r',
         '10.0.0.2 - - [10/Oct/2000:13:55:36 +0000] "GET /x HTTP/1.1" "404" 12',
         "garbage",
         "",
+        '192.0.2.45 - - [03/Mar/2026:21:07:10 +0000] "GET /x HTTP/1.0" 200 99999999999999999999',
     ]
     df = spark.createDataFrame([("f", i + 1, l) for i, l in enumerate(lines)], "file_name string, line_no long, line string")
     got = access_requests(df).orderBy("line_no").collect()
-    assert [r["line_no"] for r in got] == [1, 2]
-    assert got[0]["time"] == dt.datetime(2000, 10, 10, 20, 55, 36)
+    assert [r["line_no"] for r in got] == [1, 2, 6]
+    assert got[2]["bytes"] is None and got[0]["bytes"] == 918
+    assert got[0]["time"] == dt.datetime(2026, 3, 4, 0, 7, 9)
     assert got[0]["referrer"] is None and got[1]["agent"] == "agent/1" and got[1]["referrer"] is None
     assert got[1]["user"] == "bob" and got[1]["bytes"] is None and got[1]["status"] == 404
 
@@ -291,3 +300,14 @@ def test_sliced_running_totals_match_cumulative_window(spark):
     want_rows = sorted(map(tuple, want.collect()))
     assert [r[:5] for r in got] == [r[:5] for r in want_rows]
     assert all(abs(a[5] - b[5]) < 1e-9 for a, b in zip(got, want_rows))
+
+
+def test_frame_ids_are_signed(spark):
+    frames = spark.createDataFrame([(b"\x00\x00\x00\x00\x07x",), (b"\x00\xff\xff\xff\xfex",), (b"\x00\x01",)], "value binary")
+    assert [r[0] for r in frames.select(frame_header()[1]).collect()] == [7, -2, None]
+
+
+def test_decimal_numbers(spark):
+    texts = ["12", " -1.5e3 ", ".5", "NaN", "12f", "true", "", "1.2.3", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(decimal_number(F.col("t"))).collect()
+    assert [r[0] for r in got] == [12.0, -1500.0, 0.5, *[None] * 6]

@@ -8,12 +8,15 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions.events import parse_event_payloads
+from tidewater.plans import stream_jobs
 from tidewater.plans.event_streams import run_windowed_counts
 from tidewater.plans.profiles import PROFILE_COLUMNS
-from tidewater.sources.tables import read_table
+from tidewater.sources.files import write_partitioned
+from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming.sinks import drain
 from tidewater.streaming.tables import read_latest, versioned_merge
 from tidewater.streaming.windows import windowed_counts
@@ -165,6 +168,45 @@ def test_state_partitions_follow_input_within_bounds(spark):
     with shuffle_partitions(spark, 200):
         assert state_partitions(spark, 0) == parallelism
         assert state_partitions(spark, 100 * 64 * 1024 * 1024) == 100
-        assert state_partitions(spark, 10**15) == 200
+        assert state_partitions(spark, 1000 * 64 * 1024 * 1024) == 1000
         assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+@pytest.mark.parametrize(
+    "job", [stream_jobs.raw_log_landing, stream_jobs.event_dead_letter, stream_jobs.product_view_counts, stream_jobs.stream_event_dedupe]
+)
+def test_table_of_several_files_gives_the_same_rows(job, spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for name in os.listdir(small_dir):
+        table = spark.read.parquet(os.path.join(small_dir, name))
+        if name in ("event_log.parquet", "user_profiles.parquet"):
+            table.repartition(4).write.parquet(os.path.join(folder, name))
+    one, several = (sorted(map(repr, job(spark, d).collect())) for d in (small_dir, folder))
+    assert one == several and one
+
+
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_files_that_arrive_later_are_read_once(layout, spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    within = os.path.join(folder, "event_log.parquet") if layout == "folder" else folder
+    out, checkpoint = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="checkpoint-")
+    counts = []
+    for name in ("event_log.parquet", "event_log-2.parquet"):
+        _copy_log(small_dir, within, name if layout == "file" else f"part-{len(counts)}.parquet")
+        stream = stream_table(spark, folder, "event_log").writeStream.trigger(availableNow=True)
+        stream.option("checkpointLocation", checkpoint).option("path", out).format("parquet").start().awaitTermination()
+        counts.append(spark.read.parquet(out).count())
+    assert counts[0] > 0 and counts[1] == 2 * counts[0]
+
+
+def test_large_partition_is_written_by_several_tasks(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="partitioned-"), "t")
+    rows = spark.range(200_000).selectExpr("id", "uuid() AS u", "1 AS p")
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        write_partitioned(rows, out, ["p"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    assert len(spark.read.parquet(out).inputFiles()) > 1

@@ -34,7 +34,16 @@ def lenient_utf8_text(value: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is a complete, valid JSON object; false otherwise."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return json_object(text).isNotNull()
+
+
+def json_object(text: Column) -> Column:
+    """The fields of a JSON object as text, NULL unless ``text`` is exactly one
+    valid object. Read as the only element of an array, so that text after the
+    object is an error and not ignored."""
+    options = {"allowSingleQuotes": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", options)
+    return F.when(F.size(items) == 1, F.get(items, 0))
 
 
 def parse_utc_time(text: Column) -> Column:
@@ -56,19 +65,19 @@ def parse_event_payloads(log: DataFrame, topic: str | None = "events", keep: tup
 
     Keeps the envelope (``partition``, ``offset``, ``timestamp``, ``key``) and
     adds ``is_object``, the payload fields ``id``, ``user_id``,
-    ``event_type``, ``event_time_text``, ``value`` and the parsed
-    ``event_time``. Rows are not filtered here apart from the topic, so
+    ``event_type``, ``event_time_text``, ``value`` (NULL when it is no number),
+    ``has_value`` and the parsed ``event_time``. Rows are not filtered here apart from the topic, so
     callers decide which validity rule applies. ``keep`` names further input
     columns to carry through.
 
     Each payload is parsed exactly once, into a string map (NULL unless the
-    bytes are a valid UTF-8 JSON object; a repeated key keeps its last
+    bytes are a valid UTF-8 JSON object; a repeated key counts with its first
     value). The parse sits under a one-element ``explode`` so that filters
     on the parsed fields cannot be pushed beneath it and re-parse the text.
     """
     if topic is not None:
         log = log.filter(F.col("topic") == topic)
-    parsed_map = F.from_json(utf8_text(F.col("value")), "map<string,string>")
+    parsed_map = json_object(utf8_text(F.col("value")))
     staged = log.select(
         "partition",
         "offset",
@@ -94,6 +103,7 @@ def parse_event_payloads(log: DataFrame, topic: str | None = "events", keep: tup
         m["event_type"].alias("event_type"),
         m["event_time"].alias("event_time_text"),
         m["value"].try_cast("double").alias("value"),
+        m["value"].isNotNull().alias("has_value"),
         F.col("_t").alias("event_time"),
         *keep,
     )

@@ -48,7 +48,9 @@ def frame_header(value: str = "value") -> tuple:
     v = F.col(value)
     long_enough = F.coalesce(F.length(v) >= 5, F.lit(False))
     magic_ok = long_enough & (F.substring(v, 1, 1) == F.unhex(F.lit("00")))
-    schema_id = F.when(long_enough, F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("int"))
+    unsigned = F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("bigint")
+    # The id is a signed 32-bit number.
+    schema_id = F.when(long_enough, (unsigned - F.when(unsigned >= 2**31, 2**32).otherwise(0)).cast("int"))
     return magic_ok, schema_id
 
 

@@ -257,7 +257,7 @@ def event_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
         "missing_event_type": obj & F.col("event_type").isNull(),
         "missing_event_time": obj & (time_text.isNull() | (time_text == "")),
         "bad_event_time": obj & time_text.isNotNull() & (time_text != "") & F.col("event_time").isNull(),
-        "null_value": obj & F.col("value").isNull(),
+        "null_value": obj & ~F.col("has_value"),
     }
     per_row = ev.select("partition", "offset", "_h", *[c.cast("int").alias(n) for n, c in flags.items()])
     groups = per_row.groupBy("partition", "offset", "_h").agg(

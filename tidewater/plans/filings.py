@@ -61,6 +61,12 @@ def utc_timestamp(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit(fmt + "XXX"))
 
 
+def decimal_number(text: Column) -> Column:
+    """Text that is a decimal number, sign and exponent allowed, else NULL. A cast
+    alone would also take ``NaN`` and ``12f``."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+
+
 def filing_index_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed view of index records: CIK, company, accession number, form, time."""
     r = F.col("record")
@@ -85,7 +91,7 @@ def filing_attribute_view(spark: SparkSession, sf_dir: str) -> DataFrame:
         _vget(r, "$.CIK", "string").alias("CIK"),
         _vget(r, "$.TAG", "string").alias("TAG"),
         _vget(r, "$.UNIT", "string").alias("UNIT"),
-        _vget(r, "$.VALUE", "double").alias("VALUE"),
+        decimal_number(_vget(r, "$.VALUE", "string")).alias("VALUE"),
         F.try_to_timestamp(_vget(r, "$.PERIOD_END_DATE", "string"), F.lit("yyyy-MM-dd")).cast("date").alias("PERIOD_END_DATE"),
     )
 

@@ -73,11 +73,12 @@ def write_partitioned(
     df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists", fmt: str = "parquet", max_records_per_file: int | None = None
 ) -> None:
     """One directory per value of ``by``. Rows are clustered by the partition
-    columns first, so each task writes few files. With ``mode="overwrite"``
+    columns first, so each task writes few files; adaptive execution splits
+    directories that are too large for one task. With ``mode="overwrite"``
     only the partitions present in ``df`` are replaced (dynamic partition
     overwrite); other partitions stay as they are."""
     writer = (
-        df.repartition(*[F.col(c) for c in by])
+        df.hint("rebalance", *by)
         .write.mode(mode)
         .format(fmt)
         .option("partitionOverwriteMode", "dynamic")

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.fs import list_files
 from tidewater.session import configure
 
 
@@ -39,26 +38,30 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` (and any later files of that name) as a
-    file stream, oldest first, with the table's declared schema.
+    """Read the table ``<folder>/<name>.parquet`` as a file stream, oldest file
+    first, with the schema it has now.
 
-    When the folder holds fewer matching files than the session's default
-    parallelism, each micro-batch is spread round-robin before any per-row
-    work, as a log source's minimum-partitions setting would; a landing
-    folder with many files is read split by split as it is.
+    A table that is a folder is followed for new files. One that is a single
+    file is followed for further files beside it, named ``<name>`` and then
+    ``-`` or ``.`` and anything else, such as ``<name>-2.parquet``.
+
+    When there are fewer files than the session's default parallelism, each
+    micro-batch is spread round-robin before any per-row work, as a log
+    source's minimum-partitions setting would; a landing folder with many
+    files is read split by split as it is.
     """
     configure(spark)
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("latestFirst", "false")
-    )
+    path = table_path(folder, name)
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    reader = spark.readStream.schema(table.schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        stream = reader.option("pathGlobFilter", f"{name}[-.]*").parquet(folder)
+    else:
+        stream = reader.parquet(path)
     parallelism = spark.sparkContext.defaultParallelism
-    present = [p for p, _ in list_files(spark, folder, recursive=False) if p.rsplit("/", 1)[-1] == f"{name}.parquet"]
-    if len(present) < parallelism:
+    if len(files) < parallelism:
         stream = stream.repartition(parallelism)
     return stream

@@ -100,14 +100,10 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 def state_partitions(spark, input_bytes: int, bytes_per_partition: int = 64 * 1024 * 1024) -> int:
     """Shuffle (and state-store) partitions for a stream over ``input_bytes``:
-    about one per ``bytes_per_partition``, at least the default parallelism,
-    and never more than the session's own setting. Streaming queries keep
-    this number for life (it is stored in the checkpoint) and get no
-    adaptive coalescing, so a small stream should not inherit a large
-    setting."""
-    current = int(spark.conf.get(SHUFFLE_PARTITIONS, "200"))
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / bytes_per_partition))
-    return max(1, min(current, wanted))
+    about one per ``bytes_per_partition`` and at least the default parallelism,
+    whatever the session's own setting. Streaming queries keep this number for
+    life (it is stored in the checkpoint) and get no adaptive coalescing."""
+    return max(1, spark.sparkContext.defaultParallelism, math.ceil(input_bytes / bytes_per_partition))
 
 
 @contextmanager
