@@ -17,7 +17,7 @@ from tidewater.session import materialize
 from tidewater.sources.tables import read_table
 
 #: Documents per key range, on average.
-RANGE_ROWS = 50_000
+RANGE_ROWS = 10_000
 #: No document is taken more often than this.
 MAX_EPOCHS = 3
 #: Weights given to the sources in turn, in the order of their names.
