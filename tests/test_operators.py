@@ -187,7 +187,7 @@ def test_salted_join_equals_plain_join(spark):
     )
     other = spark.createDataFrame([(f"u{i}", i) for i in range(15)] + [("hot", 99)], "user_id string, n int")
     plain = sorted(tuple(r) for r in big.join(other, "user_id").select("id", "user_id", "n").collect())
-    salted = sorted(tuple(r) for r in salted_join(big, other, "user_id", salts=8, min_share=0.05).select("id", "user_id", "n").collect())
+    salted = sorted(tuple(r) for r in salted_join(big, other, "user_id", rows_per_task=10).select("id", "user_id", "n").collect())
     assert salted == plain
 
 
@@ -269,7 +269,7 @@ def test_sliced_windows_match_plain_windows_with_a_hot_key(spark):
     rnd = random.Random(11)
     rows = [("hot" if i % 3 else f"k{i % 7}", f"id{i:04d}", rnd.choice([None, 1.0, 2.0, 2.0, 3.5, rnd.random()])) for i in range(600)]
     df = spark.createDataFrame(rows, "k string, id string, x double")
-    got = sorted(map(tuple, sliced_rank(df, "k", "x", ["id"], slices=5, min_share=0.05, small_input_bytes=0).collect()))
+    got = sorted(map(tuple, sliced_rank(df, "k", "x", ["id"], slices=5).collect()))
     w = Window.partitionBy("k").orderBy(F.col("x").desc())
     want_df = df.select(
         "*",
@@ -279,7 +279,7 @@ def test_sliced_windows_match_plain_windows_with_a_hot_key(spark):
     )
     assert got == sorted(map(tuple, want_df.collect()))
     t = df.withColumn("t", F.substring("id", 3, 4).cast("int"))
-    got = sorted(map(tuple, sliced_lag_lead(t, "k", ["t", "id"], "x", slices=5, min_share=0.05, small_input_bytes=0).collect()))
+    got = sorted(map(tuple, sliced_lag_lead(t, "k", ["t", "id"], "x", slices=5).collect()))
     w2 = Window.partitionBy("k").orderBy("t", "id")
     want = t.select("*", F.lag("x").over(w2).alias("prev_x"), F.lead("x").over(w2).alias("next_x"))
     assert got == sorted(map(tuple, want.collect()))
@@ -294,7 +294,7 @@ def test_sliced_running_totals_match_cumulative_window(spark):
     rows = [("hot" if i % 4 else f"k{i % 5}", i // 3, i, rnd.choice([None, 0.25, 1.0, rnd.random()])) for i in range(500)]
     rows += rows[:7]
     df = spark.createDataFrame(rows, "k string, t long, o long, v double")
-    got = sorted(map(tuple, sliced_running_totals(df, "k", ["t", "o"], "v", slices=6, min_share=0.05, small_input_bytes=0).collect()))
+    got = sorted(map(tuple, sliced_running_totals(df, "k", ["t", "o"], "v", slices=6).collect()))
     w = Window.partitionBy("k").orderBy("t", "o").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("*", F.count(F.lit(1)).over(w).alias("c"), F.sum(F.coalesce("v", F.lit(0.0))).over(w).alias("s"))
     want_rows = sorted(map(tuple, want.collect()))

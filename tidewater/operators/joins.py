@@ -8,6 +8,7 @@ into skew partitions at run time.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Sequence
 
@@ -20,6 +21,8 @@ from tidewater.session import materialize
 # lookup side.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -60,50 +63,28 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how
     return left.hint("merge").join(right, on=on, how=how)
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows of ``df``.
-
-    There can be at most ``1 / min_share`` of them, which bounds the size of
-    the result whatever the data, so it is safe to broadcast. The input is
-    aggregated once per key (including NULL keys, which count towards the
-    total); the per-key counts are written to the shared folder and both the
-    total and the hot set are read from that small table.
-    """
-    counts = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), "hot_keys")
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    threshold = max(1, int(total * min_share))
-    return counts.filter(F.col(key).isNotNull() & (F.col("_rows") >= threshold)).select(key)
+def key_salts(df: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Keys of ``df`` with more than ``rows_per_task`` rows, and over how many tasks
+    (``_salts``) to spread each. They are counted once; NULL joins nothing and is
+    left out."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    heavy = counts.filter(F.col("_rows") > rows_per_task)
+    return materialize(heavy.select(key, F.ceil(F.col("_rows") / rows_per_task).cast("int").alias("_salts")), "key_salts")
 
 
-def salted_join(
-    big: DataFrame,
-    other: DataFrame,
-    on: str,
-    salts: int = 32,
-    min_share: float = 0.01,
-    hot: DataFrame | None = None,
-) -> DataFrame:
-    """Inner join that spreads each hot key of ``big`` over ``salts`` tasks.
+def salted_join(big: DataFrame, other: DataFrame, on: str, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Inner join that spreads a key of ``big`` over one task per ``rows_per_task``
+    of its rows, so that a task's share doesn't grow with the table.
 
-    Rows of a hot key get a salt from a hash of their own content (stable
-    across task retries); the matching rows of ``other`` are replicated once
-    per salt. Cold keys keep salt 0 and are not replicated. The result has
-    exactly the rows of ``big.join(other, on)``.
+    A row's salt comes from a hash of its content (stable across task retries); the
+    matching rows of ``other`` are repeated once per salt of their key. The result
+    has exactly the rows of ``big.join(other, on)``.
     """
-    if hot is None:
-        hot = hot_keys(big, on, min_share)
-    flagged = F.broadcast(hot.select(on).withColumn("_hot", F.lit(True)))
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_s = big.join(flagged, on=on, how="left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    )
-    other_s = other.join(flagged, on=on, how="left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    )
-    return big_s.drop("_hot").join(other_s.drop("_hot"), on=[on, "_salt"], how="inner").drop("_salt")
+    salts = checked_broadcast(key_salts(big, on, rows_per_task))
+    n = F.coalesce(F.col("_salts"), F.lit(1))
+    big_s = big.join(salts, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*big.columns), n).cast("int"))
+    other_s = other.join(salts, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1)))
+    return big_s.drop("_salts").join(other_s.drop("_salts"), [on, "_salt"]).drop("_salt")
 
 
 def save_bucketed(
@@ -128,15 +109,20 @@ def bucketed_join(
     left: DataFrame,
     right: DataFrame,
     on: str,
-    buckets: int,
     folder: str,
     names: tuple[str, str],
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Bucket both sides by ``on`` into ``folder`` and join the saved tables
-    with a sort-merge join that reads the buckets in place: neither side is
+    """Bucket both sides by ``on`` into ``folder``, by default with about
+    ``BUCKET_BYTES`` of the larger side in a bucket, and join the saved tables with a sort-merge join that reads the buckets in place: neither side is
     shuffled, however large (the size-based broadcast would otherwise bypass
     the bucket layout on small inputs)."""
     spark.conf.set("spark.sql.sources.bucketing.enabled", "true")
+    if buckets is None:
+        larger = max(estimated_bytes(left), estimated_bytes(right))
+        buckets = max(spark.sparkContext.defaultParallelism, math.ceil(larger / BUCKET_BYTES))
+        # Spark refuses tables with more buckets than this setting.
+        spark.conf.set(MAX_BUCKETS, str(max(buckets, int(spark.conf.get(MAX_BUCKETS)))))
     lt = save_bucketed(spark, left, names[0], on, buckets, os.path.join(folder, names[0]))
     rt = save_bucketed(spark, right, names[1], on, buckets, os.path.join(folder, names[1]))
     return lt.hint("merge").join(rt, on=on, how="inner")

@@ -215,7 +215,7 @@ def salted_profile_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Events joined to profiles by user, with hot users spread over tasks."""
     ev = _all_object_events(spark, sf_dir).select("id", "user_id", "event_type", "event_time")
     profiles = read_table(spark, sf_dir, "user_profiles", "user_id", "username", "country")
-    joined = salted_join(ev, profiles, "user_id", salts=32, min_share=0.01)
+    joined = salted_join(ev, profiles, "user_id")
     return joined.select("id", "user_id", "event_type", "event_time", "username", "country")
 
 

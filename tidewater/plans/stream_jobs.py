@@ -24,7 +24,7 @@ from tidewater.plans.event_sql import PARSED_EVENT_LOG_SQL
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming.routing import flag_late
-from tidewater.streaming.sinks import drain, sized_to_table, start_file_sink, start_foreach_batch
+from tidewater.streaming.sinks import SHUFFLE_PARTITIONS, drain, sized_to_table, start_file_sink, start_foreach_batch
 from tidewater.operators.skew import sliced_running_totals
 from tidewater.streaming.tables import (
     append_batch,
@@ -276,6 +276,7 @@ def per_user_running_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = ev.select("user_id", "id", "partition", "offset", "timestamp", "value")
     run = new_run_dir(spark, "per_user_running_total")
     state, out = os.path.join(run, "state"), os.path.join(run, "out")
+    slices = int(spark.conf.get(SHUFFLE_PARTITIONS))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         prev_path = latest_version(spark, state, before=batch_id)
@@ -284,7 +285,7 @@ def per_user_running_total(spark: SparkSession, sf_dir: str) -> DataFrame:
             if prev_path
             else spark.createDataFrame([], RUNNING_STATE_SCHEMA)
         )
-        running = sliced_running_totals(batch, "user_id", ["timestamp", "partition", "offset"], "value")
+        running = sliced_running_totals(batch, "user_id", ["timestamp", "partition", "offset"], "value", slices)
         emitted = running.join(prior, "user_id", "left").select(
             "user_id", "id", "partition", "offset", "timestamp", "value",
             (F.col("running_count") + F.coalesce(F.col("count"), F.lit(0))).alias("running_count"),
