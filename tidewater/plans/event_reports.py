@@ -21,7 +21,7 @@ def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "event_log", *LOG_COLUMNS)
 
 
-def _first_user_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+def first_user_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Parsed user events with an id, each id once (its first log row)."""
     ev = parsed_events(_log(spark, sf_dir)).filter(F.col("id").isNotNull())
     return first_in_log_order(
@@ -80,7 +80,7 @@ FROM (SELECT user_id, count(*) AS events FROM pe GROUP BY 1) ORDER BY events DES
 
 def latest_events_per_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's five newest distinct events."""
-    ev = _first_user_events(spark, sf_dir)
+    ev = first_user_events(spark, sf_dir)
     top = latest_per_key(ev, ["user_id"], [F.col("event_time").desc(), F.col("id").desc()], 5)
     return top.select("user_id", "rank", "id", "event_type", "event_time", "value")
 
@@ -105,7 +105,7 @@ SELECT user_id, event_type, count(*) AS counter FROM ev WHERE is_object AND user
 
 def event_gap_per_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Previous and next event time per user, and seconds since the previous."""
-    ev = _first_user_events(spark, sf_dir)
+    ev = first_user_events(spark, sf_dir)
     with_neighbours = sliced_lag_lead(ev, "user_id", ["event_time", "id"], "event_time")
     return with_neighbours.select(
         "user_id",
@@ -127,7 +127,7 @@ FROM fe WINDOW w AS (PARTITION BY user_id ORDER BY event_time, id)
 
 def user_event_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's events ranked by value: row number, rank and dense rank."""
-    ev = _first_user_events(spark, sf_dir).filter(F.col("value").isNotNull())
+    ev = first_user_events(spark, sf_dir).filter(F.col("value").isNotNull())
     ranked = sliced_rank(ev, "user_id", "value", ["id"])
     return ranked.select("user_id", "id", "value", "row_number", "rank", "dense_rank")
 

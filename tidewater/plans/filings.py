@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import new_run_dir
+from tidewater.session import materialize, new_run_dir
 from tidewater.sources.files import write_files
 from tidewater.sources.tables import read_table
 
@@ -138,3 +138,54 @@ a AS (SELECT json_extract_string(rec, '$.CIK') AS CIK, TRY_CAST(json_extract_str
 SELECT c.CIK, c.COMPANY_NAME, avg(a.VALUE) AS AVG_REVENUE FROM a JOIN c ON a.CIK = c.CIK
 WHERE a.VALUE IS NOT NULL GROUP BY 1, 2
 """
+
+
+# Statement lines and the tags that report them.
+STATEMENT_TAGS = {"revenues": "Revenues", "net_income": "NetIncomeLoss", "assets": "Assets", "liabilities": "Liabilities"}
+
+
+def company_financials(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Revenues, net income, assets and liabilities per company and period, each as
+    last reported. The typed index and attribute views stay usable in the session,
+    as ``filing_index`` and ``filing_attributes``."""
+    index = materialize(filing_index_view(spark, sf_dir), "filing_index")
+    attributes = materialize(filing_attribute_view(spark, sf_dir), "filing_attributes")
+    index.createOrReplaceTempView("filing_index")
+    attributes.createOrReplaceTempView("filing_attributes")
+
+    accepted = index.groupBy("ADSH").agg(F.max("TIMESTAMP_ACCEPTED").alias("accepted"))
+    key = ["CIK", "PERIOD_END_DATE", "TAG", "ADSH"]
+    facts = (
+        attributes.filter(F.col("TAG").isin(*STATEMENT_TAGS.values()))
+        .dropna(subset=[*key, "VALUE"])
+        .groupBy(*key)
+        .agg(F.max("VALUE").alias("VALUE"))
+        .join(accepted, "ADSH", "left")
+    )
+    newest = F.struct("accepted", "ADSH", "VALUE")
+    lines = [
+        F.max(F.when(F.col("TAG") == tag, newest)).getField("VALUE").alias(name) for name, tag in STATEMENT_TAGS.items()
+    ]
+    margin = F.when(F.col("revenues") != 0, F.col("net_income") / F.col("revenues"))
+    return facts.groupBy("CIK", "PERIOD_END_DATE").agg(*lines).withColumn("net_margin", margin)
+
+
+COMPANY_FINANCIALS_SQL = _ELEMENTS_SQL + """,
+i AS (SELECT json_extract_string(rec, '$.ADSH') AS ADSH,
+        max(try_strptime(json_extract_string(rec, '$.TIMESTAMP_ACCEPTED'), '%Y-%m-%d %H:%M:%S')) AS accepted
+      FROM e WHERE dataset = 'index' GROUP BY 1),
+a AS (SELECT json_extract_string(rec, '$.ADSH') AS ADSH, json_extract_string(rec, '$.CIK') AS CIK, json_extract_string(rec, '$.TAG') AS TAG,
+        TRY_CAST(json_extract_string(rec, '$.VALUE') AS DOUBLE) AS VALUE,
+        CAST(try_strptime(json_extract_string(rec, '$.PERIOD_END_DATE'), '%Y-%m-%d') AS DATE) AS PERIOD_END_DATE
+      FROM e WHERE dataset = 'attributes'),
+r AS (SELECT a.*, row_number() OVER (PARTITION BY a.CIK, PERIOD_END_DATE, TAG
+        ORDER BY accepted DESC NULLS LAST, a.ADSH DESC, VALUE DESC) AS rn
+      FROM a LEFT JOIN i ON a.ADSH = i.ADSH
+      WHERE a.ADSH IS NOT NULL AND CIK IS NOT NULL AND PERIOD_END_DATE IS NOT NULL AND VALUE IS NOT NULL
+        AND TAG IN ('Revenues', 'NetIncomeLoss', 'Assets', 'Liabilities')),
+p AS (SELECT CIK, PERIOD_END_DATE, max(VALUE) FILTER (WHERE TAG = 'Revenues') AS revenues,
+        max(VALUE) FILTER (WHERE TAG = 'NetIncomeLoss') AS net_income, max(VALUE) FILTER (WHERE TAG = 'Assets') AS assets,
+        max(VALUE) FILTER (WHERE TAG = 'Liabilities') AS liabilities
+      FROM r WHERE rn = 1 GROUP BY 1, 2)
+SELECT *, CASE WHEN revenues <> 0 THEN net_income / revenues END AS net_margin FROM p
+"""
