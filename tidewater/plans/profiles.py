@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.changes import (
+    SNAPSHOT_SEQ,
     alter_columns,
     apply_changes,
     delete_keys,
@@ -19,12 +20,13 @@ from tidewater.operators.changes import (
     ttl_view,
     update_where,
 )
+from tidewater.operators.skew import sliced_lag_lead, sliced_last_values, sliced_running_totals
 from tidewater.session import new_run_dir
 from tidewater.sources.files import write_files
 from tidewater.sources.tables import read_table
 
 PROFILE_COLUMNS = ("username", "email", "age", "city")
-CHANGE_COLUMNS = ("user_id", "op", "seq", "commit_ts", "username", "email", "age", "city", "written")
+CHANGE_COLUMNS = ("change_id", "user_id", "op", "seq", "commit_ts", "username", "email", "age", "city", "written")
 AS_OF = "2026-03-16 00:00:00"
 TTL_AS_OF = "2026-03-30 00:00:00"
 TTL_SECONDS = 7 * 24 * 3600
@@ -272,3 +274,53 @@ PROFILE_ALTER_COLUMNS_SQL = """
 SELECT user_id, username, email, CAST(age AS BIGINT) AS age, country, signup_ts, hobbies, address, CAST(NULL AS VARCHAR) AS tier
 FROM user_profiles
 """
+
+
+def profile_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of each user's profile and the time for which it held."""
+    start = profile_snapshot(spark, sf_dir).withColumns(
+        {"seq": F.lit(SNAPSHOT_SEQ), "op": F.lit("S"), "written": F.array(*[F.lit(c) for c in PROFILE_COLUMNS])}
+    )
+    changes = profile_changes(spark, sf_dir).dropDuplicates(["change_id"])
+    events = changes.unionByName(start, allowMissingColumns=True)
+    # A cell is set by a change that lists it, and emptied by a removal.
+    removed = F.col("op") == "D"
+    cells = {
+        c: F.when(removed | F.array_contains("written", c), F.struct(F.when(~removed, F.col(c)).alias("value")))
+        for c in PROFILE_COLUMNS
+    }
+    order = ["seq", "change_id"]
+    filled = sliced_last_values(events.withColumns(cells).drop("written"), "user_id", order, PROFILE_COLUMNS)
+    profile = F.struct(*[F.col(c).getField("value").alias(c) for c in PROFILE_COLUMNS])
+    states = filled.select("user_id", *order, "commit_ts", F.when(~removed, profile).alias("profile"))
+    # Only changes that start, replace or end a version stay.
+    stepped = sliced_lag_lead(states, "user_id", order, "profile").filter(
+        ~F.col("profile").eqNullSafe(F.col("prev_profile"))
+    )
+    bounds = sliced_lag_lead(stepped.select(*states.columns), "user_id", order, "commit_ts").withColumn(
+        "starts", F.col("profile").isNotNull().cast("int")
+    )
+    numbered = sliced_running_totals(bounds, "user_id", order, "starts").filter("starts = 1")
+    return numbered.select(
+        "user_id",
+        F.col("running_total").cast("int").alias("version"),
+        "profile.*",
+        F.col("commit_ts").alias("valid_from"),
+        F.col("next_commit_ts").alias("valid_to"),
+    )
+
+
+def login_directory_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Logins created (``+``), removed (``-``), renamed (``R``) or modified (``M``)
+    since the snapshot. The user id tells a renamed login from a new one."""
+    has_login = F.col("username").isNotNull()
+    old = profile_snapshot(spark, sf_dir).filter(has_login)
+    new = current_profiles(spark, sf_dir).filter(has_login)
+    diff = snapshot_diff(old, new, "user_id", PROFILE_COLUMNS)
+    renamed = F.array_contains("changed", "username")
+    return diff.select(
+        "user_id",
+        F.when(renamed, F.lit("R")).otherwise(F.col("mark")).alias("mark"),
+        F.coalesce("_o_username", "_n_username").alias("username"),
+        F.when(renamed, F.col("_n_username")).alias("renamed_to"),
+    )

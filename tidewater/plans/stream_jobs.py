@@ -21,6 +21,7 @@ from tidewater.operators.aggregate import top_k
 from tidewater.operators.changes import cell_state_events, change_events, fold_cells, materialize, snapshot_events
 from tidewater.operators.joins import checked_broadcast, estimated_bytes
 from tidewater.plans.event_sql import PARSED_EVENT_LOG_SQL
+from tidewater.session import materialize as materialize_once
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming.routing import flag_late
@@ -552,3 +553,47 @@ SELECT v.user_id, CAST(v.event_time AS DATE) AS dt, count(*) AS events,
   min(v.event_time) AS first_event, max(v.event_time) AS last_event, any_value(p.country) AS country
 FROM v LEFT JOIN user_profiles p ON v.user_id = p.user_id GROUP BY 1, 2
 """
+
+
+RECORD = ["topic", "partition", "offset"]
+
+
+def deliver_unread(spark: SparkSession, log: DataFrame, commits: DataFrame, folder: str) -> DataFrame:
+    """Run the log stream into ``folder`` for every consumer group of ``commits``,
+    each from its committed offsets on, and return all that the groups have got.
+
+    Another run on the same ``folder`` goes on where the last one stopped. A record
+    landed twice may be written twice, in different batches; it is returned once.
+    """
+    latest = F.max_by("committed_offset", F.struct("commit_ts", "committed_offset"))
+    starts = materialize_once(commits.groupBy("group_id", "topic", "partition").agg(latest.alias("start")), "starts")
+    subscribed = starts.groupBy("topic", "group_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("partition", "start"))).alias("starts")
+    )
+    unread = log.join(checked_broadcast(subscribed), "topic").filter(
+        F.col("offset") >= F.coalesce(F.try_element_at("starts", F.col("partition")), F.col("offset"))
+    )
+    columns = ["group_id", *RECORD, "key", "value", "timestamp"]
+    out = os.path.join(folder, "delivered")
+    delivered = unread.select(*columns)
+    drain(start_file_sink(delivered, out, os.path.join(folder, "checkpoint")))
+    return spark.read.schema(delivered.schema).parquet(out).dropDuplicates(["group_id", *RECORD]).select(*columns)
+
+
+@sized_to_table("event_log")
+def consumer_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log records that each consumer group has not read yet."""
+    commits = read_table(spark, sf_dir, "offset_commits", "group_id", "topic", "partition", "committed_offset", "commit_ts")
+    return deliver_unread(spark, _log_stream(spark, sf_dir), commits, new_run_dir(spark, "consumer_catch_up"))
+
+
+CONSUMER_CATCH_UP_SQL = """
+WITH s AS (SELECT group_id, topic, "partition", arg_max(committed_offset, (commit_ts, committed_offset)) AS start
+           FROM offset_commits GROUP BY ALL),
+g AS (SELECT DISTINCT group_id, topic FROM s),
+l AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM event_log)
+SELECT g.group_id, l.topic, l."partition", l."offset", l.key, l.value, l."timestamp"
+FROM l JOIN g ON g.topic = l.topic
+LEFT JOIN s ON s.group_id = g.group_id AND s.topic = l.topic AND s."partition" = l."partition"
+WHERE s.start IS NULL OR l."offset" >= s.start
+"""
