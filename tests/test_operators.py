@@ -311,3 +311,16 @@ def test_decimal_numbers(spark):
     texts = ["12", " -1.5e3 ", ".5", "NaN", "12f", "true", "", "1.2.3", None]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(decimal_number(F.col("t"))).collect()
     assert [r[0] for r in got] == [12.0, -1500.0, 0.5, *[None] * 6]
+
+
+def test_equal_vectors_are_equally_near_in_every_block(spark):
+    from tidewater.operators.vectors import all_pairs_top_k
+
+    rnd = random.Random(2)
+    kinds = [[rnd.uniform(-1, 1) for _ in range(33)] for _ in range(9)]
+    rows = [(i, kinds[rnd.randrange(9)]) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, v array<float>")
+    got = all_pairs_top_k(df, "id", "v", 4, block_rows=40).orderBy("vec_id", "rank").collect()
+    for i, v in rows:
+        same = [j for j, other in rows if other is v and j != i][:4]
+        assert [r.neighbor_id for r in got[4 * i : 4 * i + 4]] == same

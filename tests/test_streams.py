@@ -135,29 +135,27 @@ def test_event_counts_application_one_shot(spark, small_dir):
     assert app_rows == lib_rows and app_rows
 
 
-def test_partitioned_versioned_merge_touches_only_batch_days(spark):
-    import datetime as dt
-
-    from tidewater.plans.stream_jobs import SUMMARY_SCHEMA, merge_daily_summaries
-    from tidewater.streaming.tables import partitioned_versioned_merge, read_partitioned_latest
-
-    table = tempfile.mkdtemp(prefix="summary-")
-    ts = dt.datetime(2026, 3, 5, 10, tzinfo=dt.timezone.utc)
-    d1, d2, d3 = dt.date(2026, 3, 5), dt.date(2026, 3, 6), dt.date(2026, 3, 7)
-    # Made-up partial summaries: (user, events, purchases, value_sum, first, last, day).
-    batches = [
-        [("u1", 2, 1, 1.0, ts, ts, d1), ("u2", 1, 0, 0.5, ts, ts, d2)],
-        [("u1", 3, 0, 2.0, ts, ts, d1), ("u3", 1, 1, 0.0, ts, ts, d3)],
-        [("u2", 4, 2, 1.5, ts, ts, d2)],
-    ]
-    run = partitioned_versioned_merge(spark, table, SUMMARY_SCHEMA, merge_daily_summaries, "dt")
-    for i, rows in enumerate(batches):
-        run(spark.createDataFrame(rows, SUMMARY_SCHEMA), i)
-    run(spark.createDataFrame(batches[2], SUMMARY_SCHEMA), 2)
-    got = sorted((r["user_id"], r["dt"], r["events"], r["purchases"]) for r in read_partitioned_latest(spark, table, SUMMARY_SCHEMA, "dt").collect())
-    assert got == [("u1", d1, 5, 1), ("u2", d2, 5, 2), ("u3", d3, 1, 1)]
-    listed = sorted(n for n in os.listdir(os.path.join(table, "v=000000000002")) if not n.startswith("."))
-    assert listed == ["_SUCCESS", "_manifest", "dt=2026-03-06"]
+def test_daily_summary_is_the_same_in_one_batch_and_in_several(spark, small_dir, tmp_path):
+    from tidewater.plans.stream_jobs import summarise_clicks
+    from tidewater.sources.tables import read_table
+
+    log = read_table(spark, small_dir, "event_log")
+    profiles = read_table(spark, small_dir, "user_profiles")
+
+    def run(name, *parts):
+        source = str(tmp_path / name / "log")
+        for part in parts:
+            part.coalesce(1).write.mode("append").parquet(source)
+            stream = spark.readStream.schema(log.schema).parquet(source)
+            summary = summarise_clicks(spark, stream, profiles, str(tmp_path / name / "run"))
+        return sorted((*r[:4], round(r[4], 9), *r[5:]) for r in summary.orderBy("user_id", "dt").select(
+            "user_id", "dt", "events", "purchases", "value_sum", "first_event", "last_event").collect())
+
+    # The newest third of the log comes first, the oldest last.
+    bounds = log.select(F.percentile_approx(F.unix_micros("timestamp"), [0.33, 0.67])).first()[0]
+    at = F.unix_micros("timestamp")
+    thirds = [log.filter(at > bounds[1]), log.filter((at > bounds[0]) & (at <= bounds[1])), log.filter(at <= bounds[0])]
+    assert run("several", *thirds) == run("one", log)
 
 
 def test_state_partitions_follow_input_within_bounds(spark):

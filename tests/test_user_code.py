@@ -7,10 +7,11 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions.scalar import build_struct, time_id
-from tidewater.operators.udf import map_column, map_partitions, reduce_groups
+from tidewater.operators.udf import map_column, map_partitions, reduce_groups, streaming_map_reduce
 from tidewater.operators.upkeep import cluster_by, zorder_key
 from tidewater.sources.files import delimited_table, stream_files, write_text
 from tidewater.streaming.sinks import drain, start_file_sink
@@ -69,3 +70,18 @@ def test_delimited_table_and_file_stream(spark):
     out = os.path.join(folder, "out")
     drain(start_file_sink(stream, out, os.path.join(folder, "ck")))
     assert spark.read.parquet(out).count() == 2
+
+
+def test_scripts_run_from_the_copies_spark_ships(spark, tmp_path):
+    (tmp_path / "place.py").write_text("import os, sys\nfor n, _ in enumerate(sys.stdin): print(n % 3, os.path.dirname(__file__), sep='\\t')\n")
+    (tmp_path / "keep.py").write_text("import sys\nfor line in sys.stdin: sys.stdout.write(line)\n")
+    lines = spark.range(30_000).select(F.col("id").cast("string").alias("value"))
+    out = streaming_map_reduce(lines, str(tmp_path / "place.py"), str(tmp_path / "keep.py")).collect()
+    assert len(out) == 30_000 and str(tmp_path) not in {r.value for r in out}
+
+
+def test_a_failing_script_fails_the_job(spark, tmp_path):
+    (tmp_path / "broken.py").write_text("raise SystemExit(3)\n")
+    lines = spark.createDataFrame([("x",)], "value string")
+    with pytest.raises(Exception, match="broken.py ended with exit code 3"):
+        streaming_map_reduce(lines, str(tmp_path / "broken.py"), str(tmp_path / "broken.py")).collect()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.ml import linear_regression, tune_pipeline
-from tidewater.operators.udf import python_command, streaming_map_reduce
+from tidewater.operators.udf import streaming_map_reduce
 from tidewater.sources.staged import sales_lines
 from tidewater.sources.tables import read_table
 
@@ -51,8 +51,8 @@ def sales_mapper_reducer(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).select(F.col("line").alias("value"))
     out = streaming_map_reduce(
         lines,
-        mapper=python_command(os.path.join(SCRIPTS, "sales_mapper.py")),
-        reducer=python_command(os.path.join(SCRIPTS, "sum_reducer.py")),
-        combiner=python_command(os.path.join(SCRIPTS, "sum_reducer.py")),
+        mapper=os.path.join(SCRIPTS, "sales_mapper.py"),
+        reducer=os.path.join(SCRIPTS, "sum_reducer.py"),
+        combiner=os.path.join(SCRIPTS, "sum_reducer.py"),
     )
     return out.select(F.col("key").alias("ProductID"), F.col("value").alias("total_sales"))

@@ -16,13 +16,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.events import lenient_utf8_text, parse_event_payloads
+from tidewater.functions.events import first_in_log_order, lenient_utf8_text, parse_event_payloads
 from tidewater.operators.aggregate import top_k
 from tidewater.operators.changes import cell_state_events, change_events, fold_cells, materialize, snapshot_events
 from tidewater.operators.joins import checked_broadcast, estimated_bytes
 from tidewater.plans.event_sql import PARSED_EVENT_LOG_SQL
 from tidewater.session import materialize as materialize_once
 from tidewater.session import new_run_dir
+from tidewater.sources.files import write_partitioned
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming.routing import flag_late
 from tidewater.streaming.sinks import SHUFFLE_PARTITIONS, drain, sized_to_table, start_file_sink, start_foreach_batch
@@ -31,14 +32,14 @@ from tidewater.streaming.tables import (
     append_batch,
     complete_snapshot,
     latest_version,
-    partitioned_versioned_merge,
     read_latest,
-    read_partitioned_latest,
     version_path,
     versioned_merge,
 )
 
 LOG = "event_log"
+# How long a joined stream waits for late events before it forgets their partners.
+LATENESS = "7 days"
 RECONCILE_CUTOFF = "2026-03-16 00:00:00"
 
 
@@ -96,16 +97,20 @@ FROM ev WHERE is_object AND event_time IS NOT NULL
 """
 
 
-def classify_events(parsed: DataFrame) -> DataFrame:
+def classify_events(parsed: DataFrame, numeric_value: bool = False) -> DataFrame:
     """Good records keep their parsed fields; dead letters keep the raw
-    payload and the first failing reason."""
+    payload and the first failing reason. With ``numeric_value``, a value that is no
+    number is a reason too."""
     reason = (
         F.when(~F.col("is_object"), F.lit("not_json"))
         .when(F.col("id").isNull() | F.col("user_id").isNull() | F.col("event_type").isNull(), F.lit("missing_field"))
         .when(F.col("event_time").isNull(), F.lit("bad_time"))
     )
+    if numeric_value:
+        reason = reason.when(F.col("has_value") & F.col("value").isNull(), F.lit("bad_value"))
     good = reason.isNull()
     return parsed.select(
+        "timestamp",
         "partition",
         "offset",
         reason.alias("reason"),
@@ -121,7 +126,7 @@ def event_dead_letter(spark: SparkSession, sf_dir: str) -> DataFrame:
     streaming write routes each record to exactly one of two folders."""
     routed = classify_events(parse_event_payloads(_log_stream(spark, sf_dir)))
     landed = _sink_and_read(spark, routed, "event_dead_letter", partition_by=("route",))
-    return landed.drop("route")
+    return landed.drop("route", "timestamp")
 
 
 EVENT_DEAD_LETTER_SQL = "WITH " + PARSED_EVENT_LOG_SQL + """,
@@ -218,7 +223,7 @@ def view_purchase_stream_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     ev = parse_event_payloads(_log_stream(spark, sf_dir)).filter(
         F.col("is_object") & F.col("id").isNotNull() & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
     )
-    once = ev.withWatermark("event_time", "2 hours").dropDuplicates(["id", "event_time"])
+    once = ev.withWatermark("event_time", LATENESS).dropDuplicates(["id", "event_time"])
     # A purchase at most an hour after a view falls in the view's hour or the
     # next one. Joining on (user, hour) with each view in both of its hours
     # finds every pair exactly once and spreads a busy user's state over
@@ -482,72 +487,47 @@ def stream_profile_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return materialize(cells, "user_id", PROFILE_COLUMNS, types).select("user_id", *PROFILE_COLUMNS, "last_seq")
 
 
-SUMMARY_SCHEMA = (
-    "user_id string, events long, purchases long, value_sum double, first_event timestamp, last_event timestamp, dt date"
-)
-
+def summarise_clicks(spark: SparkSession, log: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:
+    """Run the log stream into ``folder`` and return the summary per user and day of
+    all its valid events, also kept there by day.
 
-def merge_daily_summaries(base: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold a batch of partial per-(user, day) summaries into the table:
-    counts and sums add, first and last take the extremes."""
-    parts = base.select(*batch.columns).unionByName(batch)
-    return parts.groupBy("user_id", "dt").agg(
-        F.sum("events").cast("long").alias("events"),
-        F.sum("purchases").cast("long").alias("purchases"),
-        F.sum("value_sum").alias("value_sum"),
-        F.min("first_event").alias("first_event"),
-        F.max("last_event").alias("last_event"),
-    ).select("user_id", "events", "purchases", "value_sum", "first_event", "last_event", "dt")
+    The stream writes each record once, valid ones by day and the others aside with
+    payload and reason. Nothing expires, so an event counts however late it comes.
+    The summary is taken from the written events: another run on the same
+    ``folder`` goes on where the last one stopped and replaces the days.
+    """
+    parsed = parse_event_payloads(log)
+    routed = classify_events(parsed, numeric_value=True).withColumn("dt", F.to_date("event_time"))
+    out = os.path.join(folder, "records")
+    drain(start_file_sink(routed, out, os.path.join(folder, "checkpoint"), partition_by=("route", "dt")))
+    events = spark.read.schema(routed.schema).parquet(out).filter(F.col("route") == "events")
+    columns = ["id", "user_id", "event_type", "event_time", "value"]
+    days = first_in_log_order(events, "id", columns).groupBy("user_id", F.to_date("event_time").alias("dt")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("value_sum"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
+    )
+    summary = days.join(checked_broadcast(profiles.select("user_id", "country")), "user_id", "left")
+    table = os.path.join(folder, "summary")
+    write_partitioned(summary, table, ["dt"], mode="overwrite")
+    return spark.read.schema(summary.schema).parquet(table).select(*summary.columns)
 
 
 @sized_to_table("event_log")
 def clickstream_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Capstone: validate the event stream against the declared schema,
-    quarantine invalid records with payload and reason, drop redelivered ids,
-    and keep a per-user, per-day summary table written by date, enriched
-    with the user's country.
-
-    Two checkpointed queries share the source. Dead letters go to a file
-    sink. Valid events pass a watermarked de-duplication, then each
-    micro-batch's partial summaries are merged into the summary table, which
-    is partitioned by day and versioned per batch id: a batch rewrites only
-    the days it touches, and replaying it rewrites the same version, so a
-    restart neither loses nor repeats rows.
-    """
-    run = new_run_dir(spark, "clickstream_daily_summary")
-    routed = classify_events(parse_event_payloads(_log_stream(spark, sf_dir)))
-
-    dead = routed.filter(F.col("route") == "dead_letters").select("partition", "offset", "reason", "payload")
-    dead_q = start_file_sink(dead, os.path.join(run, "dead_letters"), os.path.join(run, "checkpoint_dead"))
-
-    valid = routed.filter(F.col("route") == "events").select("id", "user_id", "event_type", "event_time", "value")
-    once = valid.withWatermark("event_time", "3 days").dropDuplicatesWithinWatermark(["id"])
-    table = os.path.join(run, "summary")
-
-    def summarise(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("user_id", F.to_date("event_time").alias("dt")).agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("event_type") == "purchase").alias("purchases"),
-            F.coalesce(F.sum("value"), F.lit(0.0)).alias("value_sum"),
-            F.min("event_time").alias("first_event"),
-            F.max("event_time").alias("last_event"),
-        )
-        partitioned_versioned_merge(spark, table, SUMMARY_SCHEMA, merge_daily_summaries, "dt")(partial, batch_id)
-
-    summary_q = start_foreach_batch(once, summarise, os.path.join(run, "checkpoint_summary"))
-    drain(dead_q)
-    drain(summary_q)
-    summary = read_partitioned_latest(spark, table, SUMMARY_SCHEMA, "dt")
-    countries = checked_broadcast(_profiles(spark, sf_dir, "user_id", "country"))
-    return summary.join(countries, "user_id", "left").select(
-        "user_id", "dt", "events", "purchases", "value_sum", "first_event", "last_event", "country"
-    )
+    """Activity per user and day with the user's country, from the valid events of the
+    stream, each id once; invalid records are set aside."""
+    profiles = _profiles(spark, sf_dir, "user_id", "country")
+    return summarise_clicks(spark, _log_stream(spark, sf_dir), profiles, new_run_dir(spark, "clickstream_daily_summary"))
 
 
 CLICKSTREAM_DAILY_SUMMARY_SQL = "WITH " + PARSED_EVENT_LOG_SQL + """,
 v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS rn
       FROM ev WHERE is_object AND id IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL
-        AND event_time IS NOT NULL) WHERE rn = 1)
+        AND event_time IS NOT NULL
+        AND (value IS NOT NULL OR coalesce(json_type(t, '$.value'), 'NULL') = 'NULL')) WHERE rn = 1)
 SELECT v.user_id, CAST(v.event_time AS DATE) AS dt, count(*) AS events,
   count(*) FILTER (WHERE v.event_type = 'purchase') AS purchases, coalesce(sum(v.value), 0.0) AS value_sum,
   min(v.event_time) AS first_event, max(v.event_time) AS last_event, any_value(p.country) AS country

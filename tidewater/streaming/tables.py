@@ -96,83 +96,3 @@ def complete_snapshot(path: str) -> Callable[[DataFrame, int], None]:
         batch.write.mode("overwrite").parquet(version_path(path, batch_id))
 
     return run
-
-
-
-
-MANIFEST = "_manifest"
-
-
-def _as_struct(schema) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def _manifest(spark: SparkSession, table: str, before: int | None = None) -> dict[str, str]:
-    """Partition value -> version folder holding its current rows, from the
-    newest committed version (one whose manifest exists)."""
-    versions = [d for d in list_dirs(spark, table) if d.startswith("v=") and exists(spark, os.path.join(table, d, MANIFEST))]
-    if before is not None:
-        versions = [v for v in versions if int(v[2:]) < before]
-    if not versions:
-        return {}
-    rows = spark.read.parquet(os.path.join(table, versions[-1], MANIFEST)).collect()
-    return {r["part"]: r["version"] for r in rows}
-
-
-def _read_parts(spark: SparkSession, table: str, schema, partition_col: str, manifest: dict[str, str], parts) -> DataFrame:
-    """Rows of the given partitions, each read from the version holding it
-    (one read per version, pruned to its partitions)."""
-    full = _as_struct(schema)
-    by_version: dict[str, list[str]] = {}
-    for p in parts:
-        if p in manifest:
-            by_version.setdefault(manifest[p], []).append(p)
-    frames = [
-        spark.read.schema(full).parquet(os.path.join(table, v)).filter(F.col(partition_col).cast("string").isin(ps))
-        for v, ps in sorted(by_version.items())
-    ]
-    if not frames:
-        return spark.createDataFrame([], full)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def partitioned_versioned_merge(
-    spark: SparkSession,
-    table: str,
-    schema,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    partition_col: str,
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function for a table partitioned by
-    ``partition_col`` that rewrites only the partitions a batch touches.
-
-    Version ``n`` holds the merged rows of the touched partitions and a small
-    manifest naming, for every partition value, the version that holds its
-    current rows (one row per value, e.g. per day). The manifest is written
-    last, so a version without one is ignored; replaying batch ``n`` rewrites
-    version ``n`` from the same inputs. A batch therefore costs the
-    partitions it touches, not the whole table."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        manifest = _manifest(spark, table, before=batch_id)
-        touched = sorted(str(r[0]) for r in batch.select(F.col(partition_col).cast("string")).distinct().collect())
-        base = _read_parts(spark, table, schema, partition_col, manifest, touched)
-        version = f"v={batch_id:012d}"
-        merge(base, batch).write.mode("overwrite").partitionBy(partition_col).parquet(os.path.join(table, version))
-        updated = dict(manifest)
-        updated.update({p: version for p in touched})
-        rows = sorted(updated.items())
-        spark.createDataFrame(rows, "part string, version string").coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(table, version, MANIFEST)
-        )
-
-    return run
-
-
-def read_partitioned_latest(spark: SparkSession, table: str, schema, partition_col: str) -> DataFrame:
-    """The current rows of a partition-versioned table."""
-    manifest = _manifest(spark, table)
-    return _read_parts(spark, table, schema, partition_col, manifest, sorted(manifest))
