@@ -1,5 +1,4 @@
-"""File-system helpers through Hadoop's FileSystem API, so they work on any
-store Spark can read (local disk, HDFS, object stores)."""
+"""File-system helpers that work on any store Spark can read."""
 
 from __future__ import annotations
 

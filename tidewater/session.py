@@ -68,12 +68,15 @@ def ship_package(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only when the session leaves it unset
-    (a local run or a test) is a private folder created and recorded there,
-    so later calls and ``DataFrame.checkpoint`` use the same place.
+    Read from ``spark.checkpoint.dir``. Where a local session leaves it unset, a
+    private folder is created and recorded there, so later calls and
+    ``DataFrame.checkpoint`` use the same place. On a cluster, whose machines don't
+    share such a folder, the setting is required.
     """
     base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all machines of the cluster share")
         base = tempfile.mkdtemp(prefix="tidewater-")
         spark.conf.set(CHECKPOINT_DIR_KEY, base)
     sc = spark.sparkContext

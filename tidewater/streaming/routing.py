@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewater.operators.joins import checked_broadcast
 from tidewater.session import materialize
 
 
@@ -73,7 +74,7 @@ def flag_late(
     carried = highs.withColumn(
         "_carried", F.max("_high").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
     ).select("_slice", "_carried")
-    joined = local.join(F.broadcast(carried), "_slice", "left")
+    joined = local.join(checked_broadcast(carried), "_slice", "left")
     high = F.greatest(F.col("_prev_high"), F.coalesce(F.col("_carried"), F.lit(np.iinfo(np.int64).min)))
     has_high = high > F.lit(int(np.iinfo(np.int64).min))
     late = has_high & (F.col("_t") < high - F.lit(delay_seconds * 1_000_000))
