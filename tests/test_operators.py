@@ -218,7 +218,7 @@ def test_all_pairs_top_k_ties_and_lengths(spark):
     vecs = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [0.0, 0.0]), (5, [1.0, 1.0]), (6, [1.0, 0.0, 0.0]), (7, None)]
     df = spark.createDataFrame(vecs, "vec_id long, embedding array<float>")
     got = {}
-    for r in all_pairs_top_k(df, "vec_id", "embedding", 2, rows=3).collect():
+    for r in all_pairs_top_k(df, "vec_id", "embedding", 2, block_rows=3).collect():
         got.setdefault(r["vec_id"], []).append((r["rank"], r["neighbor_id"]))
     assert sorted(got[1]) == [(1, 2), (2, 5)]
     assert sorted(got[3]) == [(1, 5), (2, 1)]
@@ -252,10 +252,11 @@ def test_avro_resolution_defaults():
 
 
 def test_permutations_of_window_helpers(spark):
-    from tidewater.operators.rank import latest_per_key, rank_rows
+    from tidewater.operators.rank import latest_per_key
+    from tidewater.operators.skew import sliced_rank
 
     df = spark.createDataFrame([("u", "a", 1.0), ("u", "b", 1.0), ("u", "c", 0.5), ("v", "d", None)], "k string, id string, x double")
-    ranked = {r["id"]: (r["row_number"], r["rank"], r["dense_rank"]) for r in rank_rows(df, ["k"], [F.col("x").desc()], [F.col("id")]).collect()}
+    ranked = {r["id"]: (r["row_number"], r["rank"], r["dense_rank"]) for r in sliced_rank(df, "k", "x", ["id"]).collect()}
     assert ranked["a"] == (1, 1, 1) and ranked["b"] == (2, 1, 1) and ranked["c"] == (3, 3, 2)
     top = latest_per_key(df, ["k"], [F.col("x").desc(), F.col("id").desc()], 1).collect()
     assert sorted(r["id"] for r in top) == ["b", "d"]

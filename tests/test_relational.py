@@ -1,62 +1,14 @@
-"""General relational and scalar helpers on small rows made up for the tests."""
+"""Table functions, quality rules, counters and record evolution on small rows made
+up for the tests."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidewater.functions.scalar import build_collections, cast_columns, from_epoch, json_roundtrip, to_epoch
-from tidewater.operators.relational import (
-    collection_contains,
-    dedupe_by_key,
-    join_delimited,
-    key_slice,
-    mask_columns,
-    sql_over_views,
-)
 from tidewater.operators.udf import table_function
 from tidewater.operators.upkeep import check_quality
 
 
-def test_dedupe_and_slices(spark):
-    df = spark.createDataFrame([("a", 3, "x"), ("a", 1, "y"), ("b", 2, None), ("a", 1, "y")], "k string, t int, v string")
-    got = sorted(tuple(r) for r in dedupe_by_key(df, ["k"], [F.col("t")]).collect())
-    assert got == [("a", 1, "y"), ("b", 2, None)]
-    assert key_slice(df, "k", "a", "t", 1, 3).count() == 2
-    assert sql_over_views(spark, "SELECT count(*) FROM d WHERE k = 'a'", d=df).first()[0] == 3
-
-
-def test_collections_and_masks(spark):
-    df = spark.createDataFrame(
-        [(["a", "b"], {"k": "v"}, "u@x.org"), (None, None, None), ([], {}, "plain")],
-        "tags array<string>, props map<string,string>, email string",
-    )
-    assert collection_contains(df, "tags", "a").count() == 1
-    assert collection_contains(df, "props", "k", on_keys=True).count() == 1
-    assert collection_contains(df, "props", "v").count() == 1
-    masked = mask_columns(df, {"email": "domain"}).select("email").collect()
-    assert [r[0] for r in masked] == ["x.org", None, None]
-    c = build_collections(F.array(F.lit("b"), F.lit("a"), F.lit("b")), F.array(F.lit("k1"), F.lit("k2"), F.lit("k1")))
-    row = spark.range(1).select(c["set"], c["map"]).first()
-    assert row[0] == ["a", "b"] and row[1] == {"k1": "b", "k2": "a"}
-
-
-def test_scalar_helpers(spark):
-    df = spark.createDataFrame([("12", '{"a": 1, "b": "x"}', 0)], "n string, j string, s long")
-    out = cast_columns(df, {"n": "int"}).select("n").first()[0]
-    assert out == 12
-    rt = json_roundtrip(df, "j", "a int, b string").select("a", "b", "j_json").first()
-    assert rt["a"] == 1 and rt["b"] == "x" and rt["j_json"] == '{"a":1,"b":"x"}'
-    assert df.select(to_epoch(from_epoch(F.col("s")))).first()[0] == 0
-
-
-def test_join_delimited(spark):
-    # Made-up name and grade lines.
-    names = spark.createDataFrame([("1,Ana",), ("2,Bo",)], "value string")
-    grades = spark.createDataFrame([("1,A",), ("3,C",)], "value string")
-    got = [tuple(r) for r in join_delimited(names, grades, ["ID", "Name"], ["ID", "Grade"], "ID").collect()]
-    assert got == [("1", "Ana", "A")]
-
-
 class Words:
     def eval(self, text: str):
         for w in (text or "").split():

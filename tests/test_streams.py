@@ -88,39 +88,6 @@ def test_replayed_batch_merge_is_idempotent(spark, small_dir):
     assert once == again
 
 
-def test_keyed_state_operator_matches_cumulative_window(spark):
-    from pyspark.sql import Window
-
-    from tidewater.sources.tables import stream_table
-    from tidewater.streaming.sinks import start_file_sink
-    from tidewater.streaming.state import running_totals
-
-    folder = tempfile.mkdtemp(prefix="state-in-")
-    # Made-up events: a busy key, NULL values and a repeated row.
-    rows = [("u1" if i % 3 else "u2", i // 2, i, float(i % 5) if i % 4 else None) for i in range(60)] + [("u1", 0, 1, 1.0)]
-    import datetime as dt
-
-    import pandas as pd
-
-    pdf = pd.DataFrame(rows, columns=["user_id", "partition", "offset", "value"])
-    pdf["timestamp"] = [dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=int(o)) for o in pdf["offset"]]
-    pdf["partition"] = pdf["partition"].astype("int32")
-    pdf["timestamp"] = pdf["timestamp"].astype("datetime64[us, UTC]")
-    pdf.to_parquet(os.path.join(folder, "ev.parquet"), index=False)
-    stream = stream_table(spark, folder, "ev")
-    out_schema = "user_id string, partition int, offset long, timestamp timestamp, value double, running_count long, running_total double"
-    totals = running_totals(stream, "user_id", ["timestamp", "partition", "offset"], "value", out_schema)
-    out = tempfile.mkdtemp(prefix="state-out-")
-    drain(start_file_sink(totals, os.path.join(out, "o"), os.path.join(out, "c")))
-    got = sorted(map(tuple, spark.read.parquet(os.path.join(out, "o")).select("user_id", "offset", "running_count", "running_total").collect()))
-    batch = spark.read.parquet(os.path.join(folder, "ev.parquet"))
-    w = Window.partitionBy("user_id").orderBy("timestamp", "partition", "offset").rowsBetween(Window.unboundedPreceding, 0)
-    want = batch.select(
-        "user_id", "offset", F.count(F.lit(1)).over(w).alias("c"), F.sum(F.coalesce("value", F.lit(0.0))).over(w).alias("s")
-    )
-    assert got == sorted(map(tuple, want.collect()))
-
-
 def test_event_counts_application_one_shot(spark, small_dir):
     from tidewater.apps.event_counts import main
 

@@ -10,7 +10,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.functions.scalar import build_struct, time_id
 from tidewater.operators.udf import map_column, map_partitions, reduce_groups, streaming_map_reduce
 from tidewater.operators.upkeep import cluster_by, zorder_key
 from tidewater.sources.files import delimited_table, stream_files, write_text
@@ -52,14 +51,6 @@ def test_cluster_by_orders_within_files(spark):
         assert [(r["k"], r["v"]) for r in p] == sorted((r["k"], r["v"]) for r in p)
 
 
-def test_builders(spark):
-    row = spark.range(1).select(
-        build_struct(a=F.lit(1), b=F.lit("x")).alias("s"),
-        time_id(F.to_timestamp(F.lit("2026-03-05 10:00:00")), [F.lit(7)]).alias("t"),
-    ).first()
-    assert row["s"]["a"] == 1 and row["s"]["b"] == "x" and row["t"][1] == 7
-
-
 def test_delimited_table_and_file_stream(spark):
     folder = tempfile.mkdtemp(prefix="delimited-")
     df = spark.createDataFrame([("1", "Ana"), ("2", "Bo")], "id string, name string")

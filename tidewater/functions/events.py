@@ -32,11 +32,6 @@ def lenient_utf8_text(value: Column) -> Column:
     return F.call_function("make_valid_utf8", value.cast("string"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is a complete, valid JSON object; false otherwise."""
-    return json_object(text).isNotNull()
-
-
 def json_object(text: Column) -> Column:
     """The fields of a JSON object as text, NULL unless ``text`` is exactly one
     valid object. Read as the only element of an array, so that text after the

@@ -7,8 +7,8 @@ values)``; for each column the surviving cell is the latest event that either
 wrote the column or deleted the row, and the row exists when the latest event
 of the key is not a delete. Both are ``max_by`` aggregates, so:
 
-* the fold is one hash aggregate with a map-side partial step (a hot key
-  costs one partial row per task, and nothing is sorted);
+* the fold is one aggregate with a map-side partial step, so a hot key costs
+  one partial row per task;
 * arrival order does not matter, and replaying a change (same ``seq``)
   changes nothing, so micro-batches can be merged idempotently;
 * the folded cells are themselves events, so a stored state can be merged
@@ -45,16 +45,20 @@ def change_events(changes: DataFrame, key: str, columns: Sequence[str]) -> DataF
     )
 
 
-def fold_cells(events: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per key: the latest event (``_last``) and, per column, the latest
-    event that wrote it or deleted the row (``_cell_<col>``)."""
+def _latest_cells(columns: Sequence[str], seq: Column, prefix: str = "") -> list[Column]:
     is_del = F.col("op") == "D"
-    aggs = [F.max_by(F.struct("seq", "op", "commit_ts"), "seq").alias("_last")]
+    aggs = [F.max_by(F.struct("seq", "op", "commit_ts"), seq).alias(f"{prefix}_last")]
     for c in columns:
         touches = is_del | F.array_contains(F.col("written"), F.lit(c))
         cell = F.struct(F.col("seq"), is_del.alias("deleted"), F.col(c).alias("value"), F.col("commit_ts").alias("ts"))
-        aggs.append(F.max_by(cell, F.when(touches, F.col("seq"))).alias(f"_cell_{c}"))
-    return events.groupBy(key).agg(*aggs)
+        aggs.append(F.max_by(cell, F.when(touches, seq)).alias(f"{prefix}_cell_{c}"))
+    return aggs
+
+
+def fold_cells(events: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per key: the latest event (``_last``) and, per column, the latest
+    event that wrote it or deleted the row (``_cell_<col>``)."""
+    return events.groupBy(key).agg(*_latest_cells(columns, F.col("seq")))
 
 
 def cell_state_events(cells: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -163,11 +167,6 @@ def update_where(table: DataFrame, predicate: Column, assignments: Mapping[str,
     )
 
 
-def delete_where(table: DataFrame, predicate: Column) -> DataFrame:
-    """DELETE ... WHERE; a NULL predicate keeps the row."""
-    return table.filter(~F.coalesce(predicate, F.lit(False)))
-
-
 def delete_keys(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Remove the rows whose ``on`` value appears in ``keys`` (anti join)."""
     return table.join(keys.select(on).distinct(), on=on, how="left_anti")
@@ -183,7 +182,27 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str, columns: Sequence[st
     snapshots, with the differing column names (NULL equals NULL)."""
     o = old.select(key, *[F.col(c).alias(f"_o_{c}") for c in columns]).withColumn("_o", F.lit(True))
     n = new.select(key, *[F.col(c).alias(f"_n_{c}") for c in columns]).withColumn("_n", F.lit(True))
-    j = o.join(n, on=key, how="full_outer")
+    return _marked(o.join(n, on=key, how="full_outer"), key, columns)
+
+
+def net_changes(table: DataFrame, changes: DataFrame, key: str, columns: Sequence[str], since: Column) -> DataFrame:
+    """``snapshot_diff`` of the table as it stood at ``since`` and as it is after all
+    ``changes``. One aggregate gives both states, so nothing is read or joined twice."""
+    events = snapshot_events(table, key, columns).unionByName(change_events(changes, key, columns))
+    early = F.when((F.col("op") == "S") | (F.col("commit_ts") <= since), F.col("seq"))
+    folded = events.groupBy(key).agg(*_latest_cells(columns, early, "_o"), *_latest_cells(columns, F.col("seq"), "_n"))
+
+    def state(prefix: str) -> list[Column]:
+        exists = F.col(f"{prefix}_last.op") != "D"
+        cells = {c: F.col(f"{prefix}_cell_{c}") for c in columns}
+        values = [F.when(exists & ~cell.deleted, cell.value).alias(f"{prefix}_{c}") for c, cell in cells.items()]
+        return [F.when(exists, F.lit(True)).alias(prefix), *values]
+
+    states = folded.select(key, *state("_o"), *state("_n"))
+    return _marked(states.filter(F.coalesce("_o", "_n").isNotNull()), key, columns)
+
+
+def _marked(j: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     changed = F.filter(
         F.array(*[F.when(~F.col(f"_o_{c}").eqNullSafe(F.col(f"_n_{c}")), F.lit(c)) for c in columns]),
         lambda x: x.isNotNull(),

@@ -46,10 +46,6 @@ def checked_broadcast(
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    return left.join(right, on=on, how="inner")
-
-
 def broadcast_join(
     big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:

@@ -8,34 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "row_number") -> DataFrame:
-    """Position of each row within its group."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
-
-
-def rank_rows(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column], tiebreak: Sequence[Column] = ()
-) -> DataFrame:
-    """``row_number`` (ties broken by ``tiebreak``), ``rank`` (gaps after ties)
-    and ``dense_rank`` (no gaps) within each group."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    w_unique = Window.partitionBy(*by).orderBy(*order, *tiebreak)
-    return (
-        df.withColumn("row_number", F.row_number().over(w_unique).cast("int"))
-        .withColumn("rank", F.rank().over(w).cast("int"))
-        .withColumn("dense_rank", F.dense_rank().over(w).cast("int"))
-    )
-
-
-def lag_lead(df: DataFrame, by: Sequence[str], order: Sequence[Column], column: str, n: int = 1) -> DataFrame:
-    """Previous and next value of ``column`` within each group."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(f"prev_{column}", F.lag(column, n).over(w)).withColumn(
-        f"next_{column}", F.lead(column, n).over(w)
-    )
-
-
 def latest_per_key(
     df: DataFrame, key: Sequence[str], order: Sequence[Column], n: int, rank_name: str = "rank"
 ) -> DataFrame:

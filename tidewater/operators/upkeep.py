@@ -13,16 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.fs import list_files
+from tidewater.operators.joins import estimated_bytes
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def dataset_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes of the data files under ``path``."""
-    return sum(size for name, size in list_files(spark, path) if not name.rsplit("/", 1)[-1].startswith(("_", ".")))
-
-
 def compact_files(
     spark: SparkSession,
     src: str,
@@ -33,18 +28,15 @@ def compact_files(
 ) -> DataFrame:
     """Rewrite the dataset at ``src`` into files of about ``target_bytes`` at
     ``dst`` (same rows). Rows per file are sized from the input's bytes per
-    row; with ``by``, each partition folder is written by one task, so every
-    file but the last of a folder is full."""
+    row; with ``by``, rows are gathered by partition folder, and a folder too large
+    for one task is written by several."""
     df = spark.read.format(fmt).load(src)
-    total = dataset_bytes(spark, src)
+    total = estimated_bytes(df)
     rows = df.count()
     per_row = max(1.0, total / rows) if rows else 1.0
     per_file = max(1, int(target_bytes / per_row))
     files = max(1, math.ceil(rows / per_file))
-    if by:
-        shaped = df.repartition(*[F.col(c) for c in by])
-    else:
-        shaped = df.repartition(files)
+    shaped = df.hint("rebalance", *by) if by else df.repartition(files)
     writer = shaped.write.mode("errorifexists").format(fmt).option("maxRecordsPerFile", per_file)
     if by:
         writer = writer.partitionBy(*by)

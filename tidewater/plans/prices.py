@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.aggregate import top_k
 from tidewater.operators.joins import broadcast_join
+from tidewater.operators.udf import reduce_groups
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table
 
 CLOSE = "Post-Market Close"
 NAME_PATTERN = "%Heron%"
+# Weight of the newest close in the smoothed one.
+SMOOTHING = 0.1
 
 
 def daily_return(prev: str, value: str):
@@ -115,3 +118,33 @@ def price_table_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     prices.write.mode("overwrite").partitionBy("variable_name").parquet(path)
     stored = spark.read.schema(prices.schema).parquet(path)
     return table_stats(stored, "variable_name", ["ticker", "date", "value"])
+
+
+def _smooth(closes: pd.DataFrame) -> pd.DataFrame:
+    ordered = closes.sort_values("date")
+    return ordered.assign(smoothed=ordered["close"].ewm(alpha=SMOOTHING, adjust=False).mean())
+
+
+def smoothed_closes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exponentially smoothed close of every ticker and trading day; days without a
+    close are left out. Each value needs the one before it, so a reducer walks through
+    a ticker's days, of which there are some hundreds a year at most."""
+    prices = read_table(spark, sf_dir, "price_history", "ticker", "date", "variable_name", "value")
+    closes = prices.filter((F.col("variable_name") == CLOSE) & F.col("ticker").isNotNull() & F.col("date").isNotNull())
+    daily = closes.groupBy("ticker", "date").agg(F.max("value").alias("close")).filter(F.col("close").isNotNull())
+    return reduce_groups(daily, ["ticker"], _smooth, "ticker string, date date, close double, smoothed double")
+
+
+SMOOTHED_CLOSES_SQL = """
+WITH RECURSIVE d AS (
+  SELECT ticker, date, max(value) AS close, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n
+  FROM price_history WHERE variable_name = 'Post-Market Close' AND value IS NOT NULL AND ticker IS NOT NULL AND date IS NOT NULL
+  GROUP BY ticker, date
+),
+s AS (
+  SELECT ticker, date, close, n, close AS smoothed FROM d WHERE n = 1
+  UNION ALL
+  SELECT d.ticker, d.date, d.close, d.n, s.smoothed + 0.1::DOUBLE * (d.close - s.smoothed) FROM s JOIN d ON d.ticker = s.ticker AND d.n = s.n + 1
+)
+SELECT ticker, date, close, smoothed FROM s
+"""

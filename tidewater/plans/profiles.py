@@ -16,6 +16,7 @@ from tidewater.operators.changes import (
     insert_rows,
     latest_by,
     merge_upsert,
+    net_changes,
     snapshot_diff,
     ttl_view,
     update_where,
@@ -87,9 +88,7 @@ def profile_ttl_view(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def profile_changes_since(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Net change per user between 2026-03-16T00:00Z and now."""
-    before = current_profiles(spark, sf_dir, AS_OF)
-    after = current_profiles(spark, sf_dir)
-    diff = snapshot_diff(before, after, "user_id", PROFILE_COLUMNS)
+    diff = net_changes(profile_snapshot(spark, sf_dir), profile_changes(spark, sf_dir), "user_id", PROFILE_COLUMNS, _ts(AS_OF))
     change = F.when(F.col("mark") == "+", F.lit("I")).when(F.col("mark") == "-", F.lit("D")).otherwise(F.lit("U"))
     cols = []
     for c in PROFILE_COLUMNS:

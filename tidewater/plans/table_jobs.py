@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tidewater.functions.events import first_in_log_order, parse_event_payloads
-from tidewater.operators.joins import checked_broadcast
-from tidewater.operators.upkeep import TARGET_FILE_BYTES, cluster_by, dataset_bytes
+from tidewater.operators.joins import checked_broadcast, estimated_bytes
+from tidewater.operators.upkeep import TARGET_FILE_BYTES, cluster_by
 from tidewater.operators.upkeep import copy_and_verify as verified_copy
 from tidewater.operators.upkeep import file_inventory as inventory
 from tidewater.operators.upkeep import same_rows
@@ -75,7 +75,7 @@ def cluster_event_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rewrite the log into key-ranged files sorted by (key, timestamp) so a
     filter on key reads few files."""
     log = _log(spark, sf_dir)
-    src_bytes = dataset_bytes(spark, table_path(sf_dir, "event_log"))
+    src_bytes = estimated_bytes(spark.read.parquet(table_path(sf_dir, "event_log")))
     files = max(spark.sparkContext.defaultParallelism, math.ceil(src_bytes / TARGET_FILE_BYTES))
     out = os.path.join(new_run_dir(spark, "cluster_event_files"), "clustered")
     cluster_by(log, [F.col("key").asc_nulls_first(), F.col("timestamp").asc()], files).write.parquet(out)

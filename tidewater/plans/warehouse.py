@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidewater.operators.aggregate import group_having, top_k
 from tidewater.operators.joins import broadcast_join, shuffle_join, union_rows
 from tidewater.operators.skew import sliced_rank
-from tidewater.sources.tables import read_table
+from tidewater.session import configure
+from tidewater.sources.tables import read_table, table_path
 
 
 def _money(c: str):
@@ -156,3 +157,42 @@ SELECT l_returnflag, l_linestatus,
   avg(l_quantity) AS avg_qty, avg(l_extendedprice) AS avg_price, avg(l_discount) AS avg_disc, count(*) AS count_order
 FROM lineitem GROUP BY 1, 2
 """
+
+
+def order_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders still to be delivered, per priority: how many, their value and the
+    oldest. The SQL reads the order files themselves; no table is declared."""
+    configure(spark)
+    files = table_path(sf_dir, "orders").replace("`", "``")
+    return spark.sql(f"""
+        SELECT o_orderpriority AS priority, count(*) AS orders, min(o_orderdate) AS oldest,
+          CAST(sum(CAST(o_totalprice AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS value
+        FROM parquet.`{files}` WHERE o_orderstatus IN ('O', 'P') GROUP BY o_orderpriority""")
+
+
+ORDER_BACKLOG_SQL = """
+SELECT o_orderpriority AS priority, count(*) AS orders, min(o_orderdate) AS oldest,
+  CAST(sum(CAST(o_totalprice AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS value
+FROM orders WHERE o_orderstatus IN ('O', 'P') GROUP BY 1
+"""
+
+_VALUE_BANDS = """
+WITH spend AS (
+  SELECT o_custkey, CAST(sum(CAST(o_totalprice AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS total FROM {orders} GROUP BY o_custkey
+),
+banded AS (
+  SELECT c_mktsegment AS segment, coalesce(total, 0) AS total,
+    CASE WHEN total >= 2000000 THEN 'high' WHEN total >= 500000 THEN 'middle' WHEN total > 0 THEN 'low' ELSE 'none' END AS band
+  FROM {customers} LEFT JOIN spend ON o_custkey = c_custkey
+)
+SELECT segment, band, count(*) AS customers, CAST(sum(total) AS DECIMAL(38,2)) AS spent FROM banded GROUP BY segment, band
+"""
+CUSTOMER_VALUE_BANDS_SQL = _VALUE_BANDS.format(orders="orders", customers="customer")
+
+
+def customer_value_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customers of each market segment by how much they have ordered in all: SQL over
+    views of the tables."""
+    orders = read_table(spark, sf_dir, "orders", "o_custkey", "o_totalprice")
+    customers = read_table(spark, sf_dir, "customer", "c_custkey", "c_mktsegment")
+    return spark.sql(_VALUE_BANDS, orders=orders, customers=customers)

@@ -15,55 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_text(spark: SparkSession, path: str, whole_text: bool = False) -> DataFrame:
-    """One row per line (``value``), or per file with ``whole_text``."""
-    return spark.read.text(path, wholetext=whole_text)
-
-
-def read_csv(spark: SparkSession, path: str, header: bool = True, schema: StructType | str | None = None, **options) -> DataFrame:
-    """CSV with a header; declared schema, else every column as a string
-    (inference costs a pass over the data and is opt-in via options)."""
-    reader = spark.read.option("header", header).options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
-def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Newline-delimited JSON."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def read_orc(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.orc(path)
-
-
-def read_files(spark: SparkSession, path: str, fmt: str, schema: StructType | str | None = None, **options) -> DataFrame:
-    """Any file source by format name."""
-    reader = spark.read.format(fmt).options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
-def query_files(spark: SparkSession, sql: str) -> DataFrame:
-    """SQL straight over files, e.g. ``SELECT * FROM parquet.`/path` ``."""
-    return spark.sql(sql)
-
-
 def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", **options) -> None:
     """Write ``df`` as Parquet, ORC, JSON or CSV."""
     df.write.mode(mode).format(fmt).options(**options).save(path)

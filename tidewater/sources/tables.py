@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.session import configure
+from tidewater.sources.files import stream_files
 
 
 def table_path(folder: str, name: str) -> str:
@@ -54,13 +55,11 @@ def stream_table(
     path = table_path(folder, name)
     table = spark.read.parquet(path)
     files = table.inputFiles()
-    reader = spark.readStream.schema(table.schema).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
-        stream = reader.option("pathGlobFilter", f"{name}[-.]*").parquet(folder)
+        beside = {"pathGlobFilter": f"{name}[-.]*"}
+        stream = stream_files(spark, folder, "parquet", table.schema, max_files_per_trigger, **beside)
     else:
-        stream = reader.parquet(path)
+        stream = stream_files(spark, path, "parquet", table.schema, max_files_per_trigger)
     parallelism = spark.sparkContext.defaultParallelism
     if len(files) < parallelism:
         stream = stream.repartition(parallelism)

@@ -17,6 +17,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.operators.joins import estimated_bytes
+from tidewater.sources.tables import table_path
+
 
 def _trigger(writer, trigger: str | None):
     if trigger is None or trigger == "availableNow":
@@ -127,10 +130,7 @@ def sized_to_table(table: str):
     def wrap(job):
         @functools.wraps(job)
         def run(spark, folder: str):
-            from tidewater.fs import list_files
-            from tidewater.sources.tables import table_path
-
-            size = sum(n for _, n in list_files(spark, table_path(folder, table)))
+            size = estimated_bytes(spark.read.parquet(table_path(folder, table)))
             with shuffle_partitions(spark, state_partitions(spark, size)):
                 return job(spark, folder)
 

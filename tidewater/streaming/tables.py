@@ -10,25 +10,31 @@ over the folder it reads.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.fs import exists, list_dirs
-
 
 def version_path(table: str, batch_id: int) -> str:
     return os.path.join(table, f"v={batch_id:012d}")
 
 
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    """Folder of the newest committed version (optionally older than ``before``)."""
-    versions = [
-        d for d in list_dirs(spark, table) if d.startswith("v=") and exists(spark, os.path.join(table, d, "_SUCCESS"))
-    ]
+    """Folder of the newest version (optionally older than ``before``). Files that a
+    write has not committed yet are not listed."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    try:
+        files = listing.load(table).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    versions = {int(found[1]) for file in files if (found := re.search(r"/v=(\d+)/[^/]*$", file))}
     if before is not None:
-        versions = [v for v in versions if int(v[2:]) < before]
-    return os.path.join(table, versions[-1]) if versions else None
+        versions = {v for v in versions if v < before}
+    return version_path(table, max(versions)) if versions else None
 
 
 def read_latest(spark: SparkSession, table: str, schema) -> DataFrame:
@@ -44,11 +50,9 @@ def versioned_merge(
     schema,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     initial: DataFrame | None = None,
-    partition_by: Sequence[str] = (),
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function: version ``n`` = ``merge(version before n,
-    batch n)``, the first version starting from ``initial``; each version is
-    written partitioned by ``partition_by``."""
+    batch n)``, the first version starting from ``initial``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         prev = latest_version(spark, table, before=batch_id)
@@ -59,23 +63,11 @@ def versioned_merge(
         else:
             base = spark.createDataFrame([], schema)
         merged = merge(base, batch)
-        merged.write.mode("overwrite").partitionBy(*partition_by).parquet(version_path(table, batch_id))
+        merged.write.mode("overwrite").parquet(version_path(table, batch_id))
 
     return run
 
 
-def upsert_rows(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge that replaces rows whose key appears in the batch (the batch
-    holding the complete new value of each key it carries)."""
-
-    def merge(base: DataFrame, batch: DataFrame) -> DataFrame:
-        updates = batch.select(*base.columns)
-        kept = base.join(updates.select(*keys), list(keys), "left_anti")
-        return kept.unionByName(updates)
-
-    return merge
-
-
 def append_batch(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch as its own folder,
     so a replayed batch replaces its earlier attempt instead of doubling."""
