@@ -285,6 +285,8 @@ def per_user_running_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     slices = int(spark.conf.get(SHUFFLE_PARTITIONS))
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        # Parsed once; the running values and the new state both read it.
+        batch = materialize_once(batch, "per_user_running_total")
         prev_path = latest_version(spark, state, before=batch_id)
         prior = (
             spark.read.schema(RUNNING_STATE_SCHEMA).parquet(prev_path)
