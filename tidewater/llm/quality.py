@@ -1,10 +1,10 @@
 """Quality filter with hierarchical empirical Bayes.
 
 A document is judged by its own text and by where it comes from. The text's
-evidence is its strongest marker: a word, the beginning of a word or a trait of
-style that labelled rejects have far more often than other labelled documents.
-(Adding up all words would drown the few decisive ones of a long text.) The
-share of rejects is then estimated for every site and for every section of a
+evidence is its strongest markers: words, beginnings of words or traits of style
+that labelled rejects have far more often than other labelled documents, either
+everywhere or within a section, such as a language with few documents. (Adding up
+all words would drown the few decisive ones of a long text.) The share of rejects is then estimated for every site and for every section of a
 site, each pulled towards the level above it as far as its documents are few, and
 combined with the evidence.
 """
@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from heapq import nlargest
+from itertools import accumulate
 from operator import eq
 
 import pyarrow as pa
@@ -29,9 +32,11 @@ from tidewater.sources.tables import read_table
 
 #: Markers kept in the model, strongest first. This bounds what is broadcast.
 MAX_MARKERS = 20_000
-#: A marker occurs in this many labelled documents at least, and so many standard
-#: deviations more often in rejects than by chance.
-MIN_DOCUMENTS, MIN_DEVIATIONS = 8, 5.0
+#: The chance that a marker occurs in so many documents of a kind without being
+#: tied to it is below exp(-MIN_SURPRISE).
+MIN_SURPRISE = 10.0
+#: Markers of a text that are added up.
+STRONGEST = 3
 #: Documents are rejected above this probability.
 REJECT_ABOVE = 0.5
 
@@ -40,11 +45,18 @@ _SYMBOLS = re.compile(r"[^\w\s]{2,}(?=\s|$)")
 _BARE = re.compile(r"(?<!\S)[^\w\s]+(?!\S)")
 
 
-def markers(text: str) -> set[str]:
-    """What may speak for or against a text: its words, their first four and five
-    letters, and how much of it is symbols, upper case or repetition."""
-    words = set(_WORD.findall(text.lower()))
-    found = words | {f"^{w[:4]}" for w in words} | {f"^{w[:5]}" for w in words}
+def _words(text: str) -> set[str]:
+    return set(_WORD.findall(text.lower()))
+
+
+@lru_cache(1 << 17)
+def _forms(word: str) -> frozenset[str]:
+    """A word and its beginnings, which pool rare words of one stem."""
+    return frozenset([word, *(f"^{word[:n]}" for n in range(4, 9))])
+
+
+def _traits(text: str) -> set[str]:
+    """How much of a text is symbols, upper case or repetition."""
     tokens = text.split()
     traits = {
         "symbols": len(_SYMBOLS.findall(text)),
@@ -52,9 +64,11 @@ def markers(text: str) -> set[str]:
         "upper": sum(map(str.isupper, tokens)),
         "repeat": sum(map(eq, tokens, tokens[1:])),
     }
-    for name, count in traits.items():
-        found.update(f"~{name}{tenth}" for tenth in range(1, min(5, 10 * count // max(1, len(tokens))) + 1))
-    return found
+    return {
+        f"~{name}{tenth}"
+        for name, count in traits.items()
+        for tenth in range(1, min(5, 10 * count // max(1, len(tokens))) + 1)
+    }
 
 
 def _copy_key(text: bytes) -> int:
@@ -65,42 +79,70 @@ def _copy_key(text: bytes) -> int:
     return min(map(xxhash.xxh3_64_intdigest, shingles)) >> 1
 
 
-def fit_markers(labelled: DataFrame) -> dict[str, float]:
+def _surprise(found: Column, n: Column, share: Column) -> Column:
+    """Minus the logarithm of a bound on the chance that at least ``found`` of ``n``
+    documents are of a kind with this share; 0 where no more are than expected."""
+    rest = F.coalesce((n - found) * F.log((n - found) / (n * (1 - share))), F.lit(0.0))
+    return F.when(found > n * share, found * F.log(found / (n * share)) + rest).otherwise(0.0)
+
+
+def fit_markers(labelled: DataFrame) -> dict[tuple, dict[str, float]]:
     """Log-likelihood ratios of the strongest markers, from all rows of ``labelled
-    (id, text, reject)``. Copies of a text count once."""
+    (id, text, section, poor, toxic)``: those of all sections under ``(True, None)``
+    and those of one under ``(False, section)``. Poor and toxic documents have
+    markers of their own; both kinds are rejects. Copies of a text count once."""
+    id_field, section_field = labelled.schema["id"], labelled.schema["section"]
+    id_type, section_type = id_field.dataType.simpleString(), section_field.dataType.simpleString()
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = pa.array([_copy_key(text) for text in utf8(batch.column(1))], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), keys, batch.column(2)], names=["id", "key", "reject"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), keys, *batch.columns[2:]], names=["id", "key", "section", "poor", "toxic"])
 
-    id_type = labelled.schema["id"].dataType.simpleString()
-    keys = labelled.mapInArrow(keyed, f"id {id_type}, key long, reject boolean")
-    chosen = materialize(keys.groupBy("key", "reject").agg(F.min("id").alias("id")), "quality")
-    sizes = {r.reject: r["count"] for r in chosen.groupBy("reject").count().collect()}
-    rejects, others = sizes.get(True, 0), sizes.get(False, 0)
-    if not rejects or not others:
-        return {}
+    keys = labelled.mapInArrow(keyed, f"id {id_type}, key long, section {section_type}, poor boolean, toxic boolean")
+    chosen = materialize(keys.groupBy("key", "section", "poor", "toxic").agg(F.min("id").alias("id")), "quality")
+    kinds = {"poor": F.col("poor"), "toxic": F.col("toxic"), "rejects": F.col("poor") | F.col("toxic")}
+    everywhere = F.grouping("section").cast("boolean").alias("everywhere")
+    sizes = chosen.rollup("section").agg(
+        everywhere, F.count(F.lit(1)).alias("all_n"), *(F.sum(kind.cast("long")).alias(f"all_{name}") for name, kind in kinds.items())
+    )
+    sizes = materialize(sizes.filter("all_rejects between 1 and all_n - 1"), "quality")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = (Counter(), Counter())
-            for text, reject in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                counts[reject].update(markers(text or ""))
-            names = list(counts[0] | counts[1])
-            columns = [pa.array(names, pa.string()), *(pa.array([c[n] for n in names], pa.int64()) for c in counts)]
-            yield pa.RecordBatch.from_arrays(columns, names=["marker", "others", "rejects"])
-
-    texts = labelled.join(checked_broadcast(chosen.select("id")), "id", "left_semi").select("text", "reject")
-    counts = texts.mapInArrow(counted, "marker string, others long, rejects long").groupBy("marker")
-    counts = counts.agg(F.sum("others").alias("others"), F.sum("rejects").alias("rejects"))
-    share = rejects / (rejects + others)
-    n = F.col("others") + F.col("rejects")
-    deviations = (F.col("rejects") - n * share) / F.sqrt(n * share * (1 - share))
+            counts = defaultdict(lambda: tuple(Counter() for _ in range(4)))
+            for text, section, poor, toxic in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                found = _traits(text or "").union(*map(_forms, _words(text or "")))
+                for counter, counts_here in zip(counts[section], (True, poor, toxic, poor or toxic), strict=True):
+                    if counts_here:
+                        counter.update(found)
+            for section, counters in counts.items():
+                names = list(counters[0])
+                sections = pa.array([section] * len(names), batch.schema.types[1])
+                columns = [sections, pa.array(names, pa.string()), *(pa.array([c[n] for n in names], pa.int64()) for c in counters)]
+                yield pa.RecordBatch.from_arrays(columns, names=["section", "marker", "n", "poor", "toxic", "rejects"])
+
+    texts = labelled.join(checked_broadcast(chosen.select("id")), "id", "left_semi").select("text", "section", "poor", "toxic")
+    counts = texts.mapInArrow(counted, f"section {section_type}, marker string, n long, poor long, toxic long, rejects long")
+    counts = counts.groupingSets([["section", "marker"], ["marker"]], "section", "marker").agg(
+        everywhere, *(F.sum(name).alias(name) for name in ("n", *kinds))
+    )
+    c, t = counts.alias("c"), checked_broadcast(sizes).alias("t")
+    same = F.col("c.section").eqNullSafe(F.col("t.section")) & (F.col("c.everywhere") == F.col("t.everywhere"))
+    compared = c.join(t, same).select("c.*", "all_n", *(f"all_{name}" for name in kinds))
+
+    n, rejects, others = F.col("n"), F.col("rejects"), F.col("n") - F.col("rejects")
+    surprises = [_surprise(F.col(kind), n, (F.col(f"all_{kind}") + 0.5) / (F.col("all_n") + 1)) for kind in ("poor", "toxic")]
+    share = F.col("all_rejects") / F.col("all_n")
     # Two documents of average kind are added to each side.
-    ratio = F.log((F.col("rejects") + 2 * share) / (rejects + 2)) - F.log((F.col("others") + 2 * (1 - share)) / (others + 2))
-    strong = counts.filter((n >= MIN_DOCUMENTS) & (deviations >= MIN_DEVIATIONS)).select("marker", ratio.alias("ratio"))
-    return {r.marker: r.ratio for r in strong.orderBy(F.desc("ratio"), "marker").limit(MAX_MARKERS).collect()}
+    ratio = F.log((rejects + 2 * share) / (F.col("all_rejects") + 2)) - F.log(
+        (others + 2 * (1 - share)) / (F.col("all_n") - F.col("all_rejects") + 2)
+    )
+    strong = compared.filter(F.greatest(*surprises) >= MIN_SURPRISE).select("everywhere", "section", "marker", ratio.alias("ratio"))
+    model = defaultdict(dict)
+    for r in strong.filter("ratio > 0").orderBy(F.desc("ratio"), "marker").limit(MAX_MARKERS).collect():
+        model[r.everywhere, r.section][r.marker] = r.ratio
+    return dict(model)
 
 
 def _logit(p: Column) -> Column:
@@ -142,19 +184,28 @@ def classify_quality(
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(site_col).alias("site"), F.col(section_col).alias("section")
     )
-    reject = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
+    poor, toxic = F.coalesce("quality", F.lit(1)) == 0, F.coalesce("toxic", F.lit(0)) == 1
     known = F.coalesce("quality", "toxic").isNotNull()
-    marks = labels.filter(known).groupBy(F.col(id_col).alias("id")).agg(F.max(reject).alias("reject"))
+    marks = labels.filter(known).groupBy(F.col(id_col).alias("id")).agg(F.max(poor).alias("poor"), F.max(toxic).alias("toxic"))
     marks = checked_broadcast(materialize(marks, "quality"))
-    model = fit_markers(rows.join(marks, "id").select("id", "text", "reject"))
+    model = fit_markers(rows.join(marks, "id").select("id", "text", "section", "poor", "toxic"))
     ratios = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = ratios.value
-        names = known.keys()
+        everywhere = ratios.value.get((True, None), {})
+
+        @lru_cache(1 << 18)
+        def strength(section: object, names: frozenset[str]) -> float:
+            own = ratios.value.get((False, section), {})
+            return max((max(everywhere.get(name, 0.0), own.get(name, 0.0)) for name in names), default=0.0)
+
+        def judged(text: str, section: object) -> float:
+            found = [strength(section, _forms(word)) for word in _words(text)]
+            return sum(nlargest(STRONGEST, [*found, strength(section, frozenset(_traits(text)))]))
+
         for batch in batches:
-            found = (names & markers(text or "") for text in batch.column(1).to_pylist())
-            evidence = pa.array([max((known[m] for m in ms), default=0.0) for ms in found], pa.float64())
+            texts, sections = batch.column(1).to_pylist(), batch.column(3).to_pylist()
+            evidence = pa.array([judged(text or "", section) for text, section in zip(texts, sections, strict=True)], pa.float64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *batch.columns[2:], evidence], names=["id", "site", "section", "evidence"]
             )
@@ -168,20 +219,22 @@ def classify_quality(
             F.col("id").alias(id_col), "evidence", nothing.alias("prior"), nothing.alias("p_reject"), F.lit(False).alias("rejected")
         )
 
-    # What a strongest marker of this size means, measured on the labelled rows.
+    # What evidence of this size means, measured on the labelled rows.
     scores = scores.withColumn("level", F.floor("evidence").cast("int"))
+    reject = F.col("poor") | F.col("toxic")
     levels = scores.join(marks, "id").groupBy("level").agg(
-        F.sum(F.col("reject").cast("int")).alias("rejects"), F.sum((~F.col("reject")).cast("int")).alias("others")
+        F.sum(reject.cast("int")).alias("rejects"), F.sum((~reject).cast("int")).alias("others")
     )
     by_level = {r.level: (r.rejects, r.others) for r in levels.collect()}
     rejects, others = (sum(counts[i] for counts in by_level.values()) for i in (0, 1))
     share = rejects / (rejects + others)
-    highest = max(max(by_level), math.ceil(max(model.values())))
+    highest = max(max(by_level), math.ceil(STRONGEST * max(max(found.values()) for found in model.values())))
     ratio = [
         math.log((a + share) / (rejects + 1)) - math.log((b + 1 - share) / (others + 1))
         for a, b in (by_level.get(level, (0, 0)) for level in range(highest + 1))
     ]
-    evidence = F.element_at(F.array(*map(F.lit, ratio)), F.col("level") + 1)
+    # More evidence never counts for less, also at levels that few labelled rows have.
+    evidence = F.element_at(F.array(*map(F.lit, accumulate(ratio, max))), F.col("level") + 1)
     scores = scores.withColumn("ratio", evidence).drop("level")
 
     likely = 1 / (1 + F.exp(-(F.col("ratio") + math.log(share / (1 - share)))))
