@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tidewater.llm.quality import classify_quality
+from tidewater.llm.quality import _copy_keys, classify_quality
 
 
 def test_markers_and_origin(spark):
@@ -26,6 +26,15 @@ def test_markers_and_origin(spark):
     assert classify_quality(docs.limit(0), labels).count() == 0
 
 
+def test_only_copies_share_a_key():
+    rng = random.Random(2)
+    shared = " ".join(str(rng.random()) for _ in range(40))
+    texts = [f"{shared} {' '.join(str(rng.random()) for _ in range(160))}" for _ in range(60)]
+    keys = [_copy_keys(text.encode()) for text in texts]
+    assert len({key for found in keys for key in found}) == sum(map(len, keys))
+    assert all(set(found) & set(_copy_keys(f"{text} end".encode())) for found, text in zip(keys, texts, strict=True))
+
+
 def test_held_out_labels(spark, sf_dir):
     # Markers need some thousand labels to be found.
     large = sf_dir.replace("sf0.01", "sf0.1")

@@ -20,6 +20,7 @@ from heapq import nlargest
 from itertools import accumulate
 from operator import eq
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,9 +38,13 @@ MAX_MARKERS = 20_000
 MIN_SURPRISE = 10.0
 #: Markers of a text that are added up.
 STRONGEST = 3
+#: Labelled texts are copies if all smallest hashes of a band agree.
+BANDS, BAND_HASHES = 5, 5
 #: Documents are rejected above this probability.
 REJECT_ABOVE = 0.5
 
+#: Odd factors, each of which puts the hashes in another order.
+_FACTORS = np.random.default_rng(1).integers(0, 2**63, BANDS * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD = re.compile(r"[^\W\d_]+")
 _SYMBOLS = re.compile(r"[^\w\s]{2,}(?=\s|$)")
 _BARE = re.compile(r"(?<!\S)[^\w\s]+(?!\S)")
@@ -71,12 +76,14 @@ def _traits(text: str) -> set[str]:
     }
 
 
-def _copy_key(text: bytes) -> int:
-    """Smallest hash of five words in a row: the same for copies, and for most
-    texts that differ in a few words."""
+def _copy_keys(text: bytes) -> list[int]:
+    """One key per band of smallest hashes over five words in a row. Copies with a
+    few changed words share a key; texts that only share a passage hardly ever do."""
     words = text.split()
     shingles = {b" ".join(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
-    return min(map(xxhash.xxh3_64_intdigest, shingles)) >> 1
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, shingles), np.uint64, len(shingles))
+    smallest = np.array([(hashes * factor).min() for factor in _FACTORS]).reshape(BANDS, -1)
+    return [xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) >> 1 for i, band in enumerate(smallest)]
 
 
 def _surprise(found: Column, n: Column, share: Column) -> Column:
@@ -96,11 +103,14 @@ def fit_markers(labelled: DataFrame) -> dict[tuple, dict[str, float]]:
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = pa.array([_copy_key(text) for text in utf8(batch.column(1))], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), keys, *batch.columns[2:]], names=["id", "key", "section", "poor", "toxic"])
-
-    keys = labelled.mapInArrow(keyed, f"id {id_type}, key long, section {section_type}, poor boolean, toxic boolean")
-    chosen = materialize(keys.groupBy("key", "section", "poor", "toxic").agg(F.min("id").alias("id")), "quality")
+            keys = pa.array([_copy_keys(text) for text in utf8(batch.column(1))], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), keys, *batch.columns[2:]], names=["id", "keys", "section", "poor", "toxic"])
+
+    keys = labelled.mapInArrow(keyed, f"id {id_type}, keys array<long>, section {section_type}, poor boolean, toxic boolean")
+    # Of copies the smallest id stays, which is the first one under all its keys.
+    group = ["section", "poor", "toxic"]
+    firsts = keys.withColumn("key", F.explode("keys")).groupBy("key", *group).agg(F.min("id").alias("id"))
+    chosen = materialize(firsts.groupBy("id", *group).count().filter(F.col("count") >= BANDS).drop("count"), "quality")
     kinds = {"poor": F.col("poor"), "toxic": F.col("toxic"), "rejects": F.col("poor") | F.col("toxic")}
     everywhere = F.grouping("section").cast("boolean").alias("everywhere")
     sizes = chosen.rollup("section").agg(
