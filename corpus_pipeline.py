@@ -25,8 +25,25 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(checked_broadcast(materialize(ids, "pipeline")), "doc_id", "left_anti").select(docs.columns)
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of the text as id where there is none, so that every
+    stage can tell these documents apart."""
+    made = F.xxhash64("text").cast(docs.schema["doc_id"].dataType)
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with the smallest of the rows that share an id. Only these rows are
+    shuffled."""
+    repeated = materialize(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "pipeline")
+    rows = docs.join(checked_broadcast(repeated), "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"))
+    return _without(docs, repeated).unionByName(rows.groupBy("row.doc_id").agg(F.min("row").alias("row")).select("row.*"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
+    """Documents that the quality classifier doesn't reject. Those without an id get
+    one."""
+    docs = _identified(docs)
     judged = classify_quality(docs, read_table(spark, sf_dir, "labels"))
     return _without(docs, judged.filter("rejected").select("doc_id"))
 
@@ -39,7 +56,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group, in one row."""
+    docs = _one_row_per_id(docs)
     groups = near_duplicates(docs)
     return _without(docs, groups.filter("doc_id != component_id").select("doc_id"))
 

@@ -20,3 +20,16 @@ def test_run_on_one_document_table(spark, sf_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{sf_dir}/{name}.parquet").limit(1 if name == "documents" else 0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+
+
+def test_missing_and_repeated_ids(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").limit(60)
+    rows = [r.asDict() for r in docs.collect()]
+    rows = [*rows, *rows[:5], *({**r, "doc_id": None, "text": f"{r['text'][::-1]} {i}"} for i, r in enumerate(rows[5:10]))]
+    docs = spark.createDataFrame([tuple(r.values()) for r in rows], docs.schema)
+    named = corpus_pipeline._identified(docs)
+    assert named.filter("doc_id is null").count() == 0 and named.select("doc_id").distinct().count() == 65
+    kept = materialize(corpus_pipeline.keep_one_of_near_copies(spark, named, sf_dir), "test")
+    assert kept.count() == kept.select("doc_id").distinct().count() > 50
+    mixed = corpus_pipeline.mix_to_weights(spark, kept, sf_dir)
+    assert mixed.count() == mixed.select("doc_id").distinct().count() > 0
