@@ -45,3 +45,10 @@ def test_report_over_tables(spark, sf_dir, odd_dir):
         want = {i: (n, d, hashlib.sha256(t.encode()).hexdigest()) for i, (n, d, t) in expected(rows).items()}
         got = passages.repeated_passage_report(spark, folder).collect()
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == want
+
+
+def test_two_texts_under_one_id(spark):
+    long = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(1, long), (1, "short text"), (2, long)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_words, r.n_removed) for r in passages.drop_repeated_passages(docs).collect())
+    assert [(i, n) for i, n, _ in got] == [(1, 2), (1, 200), (2, 200)] and got[1][2] == got[2][2] == 200

@@ -226,8 +226,9 @@ def drop_repeated_passages(
         edges = np.zeros(len(words) + 1, np.int64)
         first = np.array([*runs[::2], *starts], np.int64)
         last = np.array([*runs[1::2], *starts], np.int64) + window
-        np.add.at(edges, first, 1)
-        np.add.at(edges, last, -1)
+        # Places found in a longer text of the same id can lie beyond the end.
+        np.add.at(edges, np.minimum(first, len(words)), 1)
+        np.add.at(edges, np.minimum(last, len(words)), -1)
         kept = np.flatnonzero(np.cumsum(edges)[:-1] == 0)
         return b" ".join([words[i] for i in kept]), len(words), len(words) - len(kept)
 
