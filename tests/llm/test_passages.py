@@ -52,3 +52,10 @@ def test_two_texts_under_one_id(spark):
     docs = spark.createDataFrame([(1, long), (1, "short text"), (2, long)], "doc_id long, text string")
     got = sorted((r.doc_id, r.n_words, r.n_removed) for r in passages.drop_repeated_passages(docs).collect())
     assert [(i, n) for i, n, _ in got] == [(1, 2), (1, 200), (2, 200)] and got[1][2] == got[2][2] == 200
+
+
+def test_windows_are_stored_before_they_are_shuffled(spark):
+    # A second run of the task that finds them could send them elsewhere.
+    docs = spark.createDataFrame([(1, "a b " * 40)], "doc_id long, text string").repartition(2)
+    plan = passages.repeated_windows(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan

@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, L
 
 from tidewater.llm.texts import rewrite_texts, split_words, utf8
 from tidewater.operators.joins import estimated_bytes
+from tidewater.session import materialize
 from tidewater.sources.tables import read_table
 
 WINDOW_WORDS = 35
@@ -200,7 +201,9 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             if parts:
                 yield from grouped(batch.column(0), parts)
 
-    found = rows.mapInArrow(hashed, schema).repartition("anchor")
+    # Stored, because what a task finds depends on the order of its rows, which can
+    # change when it runs again after a shuffle.
+    found = materialize(rows.mapInArrow(hashed, schema), "passages").repartition("anchor")
     places = F.count("start").over(Window.partitionBy("anchor", "whole"))
     found = found.withColumn("places", places).filter("runs is not null or places > 1 and not again")
     return found.groupBy("id").agg(F.flatten(F.collect_list("runs")).alias("runs"), F.collect_list("start").alias("starts"))
