@@ -54,3 +54,9 @@ def test_report_over_tables(spark, sf_dir, odd_dir):
             parts = [html.unescape(re.sub("<[^>]*>", "", p)) for p in re.split("</?(?:p|h1)>", article)]
             assert r.text == "\n".join(" ".join(p.split()) for p in parts if p.strip())
             assert r.n_chars == len(r.text)
+
+
+def test_empty_drawings_and_forms_around_the_page():
+    assert [b.text for b in blocks('<p>a</p><svg class="x"/><p>b</p><math/><p>c</p><svg><text>no</text></svg>')] == ["a", "b", "c"]
+    page = "<body><form><nav>Menu</nav><article><h1>Title</h1><p>Text</p></article></form><form>Go</form></body>"
+    assert [b.text for b in blocks(page)] == ["Title", "Text"]

@@ -29,7 +29,7 @@ _CLOSED_BY = {
     "th": {"td", "th", "tr"},
     "option": {"option"},
 }
-_NOISE_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
+_NOISE_TAGS = frozenset("head nav footer aside button select dialog menu".split())
 _NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer menu modal nav navbar navigation newsletter notice popup promo related search share "
@@ -56,10 +56,13 @@ def _label(tag: str, attrs: str) -> tuple[str, bool]:
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, without menus, forms, adverts, reader
     comments and other furniture that the markup names as such. Character
-    references are decoded, white space inside a block is one space."""
-    found: list[Block] = []
-    # Open block elements: tag, path, furniture.
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    references are decoded, white space inside a block is one space. A form with more
+    than half of the text wraps the page and is not furniture."""
+    # Blocks with the number of the form around them, 0 for none.
+    found: list[tuple[Block, int]] = []
+    forms = 0
+    # Open block elements: tag, path, furniture, form.
+    stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]
     parts: list[str] = []
     at = 0
 
@@ -67,7 +70,7 @@ def blocks(page: str) -> list[Block]:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text and not stack[-1][2]:
-            found.append(Block(stack[-1][1], text))
+            found.append((Block(stack[-1][1], text), stack[-1][3]))
 
     def close(tag: str) -> None:
         for i in range(len(stack) - 1, 0, -1):
@@ -85,7 +88,8 @@ def blocks(page: str) -> list[Block]:
         if not tag or tag in _INLINE:
             continue
         if tag in _RAW:
-            if not m["end"]:
+            # Of these only svg and math can be closed by their own tag.
+            if not m["end"] and not (tag in ("svg", "math") and m["attrs"].endswith("/")):
                 end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
             continue
@@ -100,11 +104,17 @@ def blocks(page: str) -> list[Block]:
                 stack.pop()
             if tag == "tr" and stack[-1][0] == "tr":
                 stack.pop()
-            _, path, noise = stack[-1]
+            _, path, noise, form = stack[-1]
+            if tag == "form" and not form:
+                forms += 1
+                form = forms
             label, furniture = _label(tag, m["attrs"])
             # A header inside an article holds its title.
             furniture |= tag == "header" and "/article" not in path
-            stack.append((tag, f"{path}/{label}" if path.count("/") < MAX_DEPTH else path, noise or furniture))
+            stack.append((tag, f"{path}/{label}" if path.count("/") < MAX_DEPTH else path, noise or furniture, form))
     parts.append(html.unescape(page[at:]))
     flush()
-    return found
+    sizes = [0] * (forms + 1)
+    for block, form in found:
+        sizes[form] += len(block.text)
+    return [block for block, form in found if not form or 2 * sizes[form] > sum(sizes)]
