@@ -202,16 +202,19 @@ def classify_quality(
     ratios = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        everywhere = ratios.value.get((True, None), {})
-
-        @lru_cache(1 << 18)
-        def strength(section: object, names: frozenset[str]) -> float:
-            own = ratios.value.get((False, section), {})
-            return max((max(everywhere.get(name, 0.0), own.get(name, 0.0)) for name in names), default=0.0)
+        @lru_cache(64)
+        def known(section: object) -> tuple[dict[str, float], set[str]]:
+            found = dict(ratios.value.get((True, None), {}))
+            for name, value in ratios.value.get((False, section), {}).items():
+                found[name] = max(value, found.get(name, 0.0))
+            return found, {name.removeprefix("^")[:4] for name in found}
 
         def judged(text: str, section: object) -> float:
-            found = [strength(section, _forms(word)) for word in _words(text)]
-            return sum(nlargest(STRONGEST, [*found, strength(section, frozenset(_traits(text)))]))
+            values, starts = known(section)
+            # All forms of a word begin alike, so most words need no closer look.
+            groups = [_forms(word) for word in _words(text) if word[:4] in starts]
+            strengths = (max((values.get(name, 0.0) for name in names), default=0.0) for names in [*groups, _traits(text)])
+            return sum(nlargest(STRONGEST, strengths))
 
         for batch in batches:
             texts, sections = batch.column(1).to_pylist(), batch.column(3).to_pylist()
