@@ -4,8 +4,10 @@ ties, bad encodings). All rows are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -15,7 +17,14 @@ from tidewater.functions.avro_codec import decode_record, encode_record, parse_s
 from tidewater.functions.delimited import split_fields
 from tidewater.operators.avro import frame_header
 from tidewater.plans.filings import decimal_number
-from tidewater.functions.events import parse_event_payloads, parse_utc_time
+from tidewater.functions.events import (
+    EVENT_SCHEMA,
+    ORDER_SCHEMA,
+    VIEW_SCHEMA,
+    parse_event_payloads,
+    parse_topic,
+    parse_utc_time,
+)
 from tidewater.functions.text import fold_case, tokens
 from tidewater.operators.changes import apply_changes, snapshot_diff
 from tidewater.operators.joins import salted_join
@@ -79,6 +88,25 @@ def test_payload_validity(spark):
     assert got[7]["id"] is None and got[7]["value"] is None
 
 
+@pytest.mark.parametrize(
+    "topic, schema, good, bad",
+    [
+        ("events", EVENT_SCHEMA, {"id": "a", "value": 0.12345678901234567}, {"id": 5, "user_id": {"x": 1}, "value": "12"}),
+        ("events", EVENT_SCHEMA, {"user_id": "5", "value": 3}, {"event_type": ["view"], "event_time": True, "value": "NaN"}),
+        ("orders", ORDER_SCHEMA, {"order_id": 7, "item": "tea", "price": 2.5}, {"order_id": "7", "item": 1, "price": "2.5"}),
+        ("product-views", VIEW_SCHEMA, {"user_id": "u", "event": "view"}, {"user_id": 1, "product": 2.0, "event": None}),
+    ],
+)
+def test_topics_are_read_by_their_declared_types(topic, schema, good, bad, spark):
+    texts = [json.dumps(good), json.dumps(bad), json.dumps(good) + " x", str(good), '{"value": NaN}', "null", "[{}]"]
+    log = spark.createDataFrame([(topic, i, t.encode()) for i, t in enumerate(texts)], "topic string, offset long, value binary")
+    rows = {r.offset: r.asDict() for r in parse_topic(log, topic, schema, "offset").collect()}
+    # Text after the object, single quotes and bare NaN are no JSON.
+    assert set(rows) == {0, 1}
+    assert {k: v for k, v in rows[0].items() if v is not None} == {"offset": 0, **good}
+    assert {k for k, v in rows[1].items() if v is not None} == {"offset"}
+
+
 def test_split_fields_quotes_and_widths(spark):
     df = spark.createDataFrame(
         [('a,"b, c",d',), ('"x ""q"" y",,z',), ("",), ("one",), ('1,"",3',)], "line string"
@@ -90,8 +118,8 @@ def test_split_fields_quotes_and_widths(spark):
 def test_access_log_lines(spark):
     lines = [
         '192.0.2.44 - - [03/Mar/2026:21:07:09 -0300] "GET /tides/today?port=7 HTTP/1.0" 200 918',
-        '10.0.0.1 - bob [10/Oct/2000:13:55:36 +0000] "POST /x HTTP/1.1" 404 - "-" "agent/1"\r',
-        '10.0.0.2 - - [10/Oct/2000:13:55:36 +0000] "GET /x HTTP/1.1" "404" 12',
+        '10.0.0.1 - bob [07/Apr/2026:06:41:52 +0000] "POST /x HTTP/1.1" 404 - "-" "agent/1"\r',
+        '10.0.0.2 - - [07/Apr/2026:06:41:52 +0000] "GET /x HTTP/1.1" "404" 12',
         "garbage",
         "",
         '192.0.2.45 - - [03/Mar/2026:21:07:10 +0000] "GET /x HTTP/1.0" 200 99999999999999999999',

@@ -4,10 +4,13 @@ and replaying a micro-batch merge leaves the keyed table unchanged."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import shutil
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,8 +20,10 @@ from tidewater.plans.event_streams import run_windowed_counts
 from tidewater.plans.profiles import PROFILE_COLUMNS
 from tidewater.sources.files import write_partitioned
 from tidewater.sources.tables import read_table, stream_table
+from tidewater.streaming.carts import advance_carts
+from tidewater.streaming.first_events import SCHEMA, land_first_events
 from tidewater.streaming.sinks import drain
-from tidewater.streaming.tables import read_latest, versioned_merge
+from tidewater.streaming.tables import bucketed_merge, read_buckets
 from tidewater.streaming.windows import windowed_counts
 from tidewater.operators.changes import cell_state_events, change_events, fold_cells, materialize, snapshot_events
 
@@ -78,15 +83,22 @@ def test_replayed_batch_merge_is_idempotent(spark, small_dir):
         return fold_cells(events, "user_id", PROFILE_COLUMNS)
 
     table = tempfile.mkdtemp(prefix="cells-")
-    run = versioned_merge(spark, table, initial.schema, merge, initial)
+    run = bucketed_merge(spark, table, initial.schema, "user_id", merge, initial, buckets=64)
     halves = changes.randomSplit([0.5, 0.5], seed=3)
     run(halves[0], 0)
     run(halves[1], 1)
-    once = sorted(map(tuple, materialize(read_latest(spark, table, initial.schema), "user_id", PROFILE_COLUMNS).collect()))
+    once = sorted(map(tuple, materialize(read_buckets(spark, table, initial.schema), "user_id", PROFILE_COLUMNS).collect()))
     run(halves[1], 1)
-    again = sorted(map(tuple, materialize(read_latest(spark, table, initial.schema), "user_id", PROFILE_COLUMNS).collect()))
+    again = sorted(map(tuple, materialize(read_buckets(spark, table, initial.schema), "user_id", PROFILE_COLUMNS).collect()))
     assert once == again
 
+    def files():
+        return set(read_buckets(spark, table, initial.schema).inputFiles())
+
+    before = files()
+    run(changes.filter(F.col("user_id") == changes.first().user_id), 2)
+    assert len(before - files()) == len(files() - before) == 1 and len(before) > 30
+
 
 def test_event_counts_application_one_shot(spark, small_dir):
     from tidewater.apps.event_counts import main
@@ -125,6 +137,56 @@ def test_daily_summary_is_the_same_in_one_batch_and_in_several(spark, small_dir,
     assert run("several", *thirds) == run("one", log)
 
 
+def _in_batches(spark, folder, parts, job):
+    """``job(stream, folder)`` again after each of ``parts`` has arrived."""
+    source = os.path.join(folder, "log")
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(source)
+        result = job(spark.readStream.schema(part.schema).parquet(source), os.path.join(folder, "run"))
+    return result
+
+
+def test_first_delivery_of_an_event_counts_over_batches_and_restarts(spark, tmp_path):
+    # Made-up events; every delivery of an id has another value.
+    deliveries = [("a", 3, 1.0), ("a", 1, 2.0), ("b", 2, 3.0), ("a", 60, 4.0), ("b", 61, 5.0), ("c", 62, 6.0), ("c", 120, 7.0), ("a", 5000, 8.0)]
+    log = spark.createDataFrame(
+        [(None, json.dumps({"id": i, "value": v}).encode(), "events", 0, m, dt.datetime(2026, 3, 5) + dt.timedelta(minutes=m)) for i, m, v in deliveries],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+
+    def landed(stream, folder):
+        return spark.read.schema(SCHEMA).parquet(land_first_events(spark, stream, folder, F.lit(True)))
+
+    parts = [log.filter(f"offset between {a} and {b}") for a, b in ((0, 9), (10, 99), (100, 999), (1000, 9999))]
+    found = _in_batches(spark, str(tmp_path), parts, landed)
+    # The last delivery comes days later, so it is another event.
+    assert sorted((r.id, r.value) for r in found.filter("id is not null").collect()) == [("a", 2.0), ("a", 8.0), ("b", 3.0), ("c", 6.0)]
+    assert found.filter("id is null").count() == 4
+
+
+def test_abandoned_carts_do_not_depend_on_the_batches(spark, small_dir, tmp_path):
+    log = read_table(spark, small_dir, "event_log")
+    bounds = log.select(F.percentile_approx(F.unix_micros("timestamp"), [0.2, 0.21, 0.7])).first()[0]
+    at = F.unix_micros("timestamp")
+    parts = [log.filter((at > low) & (at <= high)) for low, high in zip([0, *bounds], [*bounds, 2**62], strict=True)]
+
+    def carts(stream, folder):
+        return sorted(map(tuple, stream_jobs.watch_carts(spark, stream, folder).collect()))
+
+    several = _in_batches(spark, str(tmp_path / "several"), parts, carts)
+    assert several == _in_batches(spark, str(tmp_path / "one"), [log], carts) and several
+
+
+def test_carts_at_the_limit():
+    def carts(*rows):
+        return pd.DataFrame(rows, columns=["user", "opened", "at", "additions"])
+
+    events = carts(("u", 20, 20, 0), ("v", 21, 21, 0), ("w", 5, 5, 1), ("w", 15, 15, 1), ("x", 14, 14, 1)).assign(partition=0, offset=0)
+    gone, still_open = advance_carts(carts(("u", 3, 10, 2), ("v", 4, 10, 1), ("y", 1, 14, 3)), events, clock=25, limit=10)
+    assert gone.to_numpy().tolist() == [["v", 4, 10, 1], ["x", 14, 14, 1], ["y", 1, 14, 3]]
+    assert still_open.to_numpy().tolist() == [["w", 5, 15, 2]]
+
+
 def test_state_partitions_follow_input_within_bounds(spark):
     from tidewater.streaming.sinks import shuffle_partitions, state_partitions
 

@@ -10,7 +10,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators.udf import map_column, map_partitions, reduce_groups, streaming_map_reduce
+from tidewater.operators.udf import (
+    UserAggregate,
+    aggregate_groups,
+    map_column,
+    map_partitions,
+    reduce_groups,
+    streaming_map_reduce,
+)
 from tidewater.operators.upkeep import cluster_by, zorder_key
 from tidewater.sources.files import delimited_table, stream_files, write_text
 from tidewater.streaming.sinks import drain, start_file_sink
@@ -76,3 +83,29 @@ def test_a_failing_script_fails_the_job(spark, tmp_path):
     lines = spark.createDataFrame([("x",)], "value string")
     with pytest.raises(Exception, match="broken.py ended with exit code 3"):
         streaming_map_reduce(lines, str(tmp_path / "broken.py"), str(tmp_path / "broken.py")).collect()
+
+
+class Sentence(UserAggregate):
+    """Joins words, which shows any change of order."""
+
+    def create(self):
+        return ""
+
+    def add(self, state, row):
+        return f"{state} {row[1]}"
+
+    def merge(self, first, then):
+        return first + then
+
+    def finish(self, state):
+        return None if state == " none" else (len(state), state)
+
+
+def test_user_aggregate_in_two_phases_equals_one_pass(spark):
+    rows = [("busy" if i % 3 else f"k{i}", i, f"w{i}") for i in range(3000)] + [("left out", 1, "none")]
+    df = spark.createDataFrame(rows, "key string, at int, word string").repartition(5)
+    got = {r.key: r.text for r in aggregate_groups(df, "key", ["at"], Sentence(), "key string, n long, text string").collect()}
+    want = {}
+    for key, _, word in rows[:-1]:
+        want[key] = f"{want.get(key, '')} {word}"
+    assert got == want

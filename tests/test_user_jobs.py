@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import _norm, duck_connect, spark_rows
+from tidewater.operators.asof import as_of_join
 from tidewater.operators.skew import sliced_last_values
-from tidewater.plans import profiles, user_activity
+from tidewater.plans import access, profiles, user_activity
 from tidewater.plans.retail import SALES_PATTERN, load_whole_files
 from tidewater.plans.stream_jobs import deliver_unread
 from tidewater.plans.text_exports import join_customer_orders, write_records
+from tidewater.session import materialize
 
 COLUMNS = ("username", "email", "age", "city")
 
@@ -138,3 +140,29 @@ def test_text_exports_keep_names_exactly(spark, tmp_path):
     got = join_customer_orders(spark, *paths)
     want = orders.join(customers.withColumn("Name", F.nullif("Name", F.lit(""))), "ID").select("ID", "Name", "Amount")
     assert spark_rows(got) == spark_rows(want)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_requests_meet_the_profile_of_their_time(spark, folder, request):
+    path = request.getfixturevalue(folder)
+    # The history is checked above; here it is joined by its meaning.
+    history = materialize(profiles.profile_history(spark, path), "test")
+    requests = access.access_log_parse(spark, path)
+    history.createOrReplaceTempView("history")
+    requests.createOrReplaceTempView("requests")
+    want = spark.sql("""
+        SELECT file_name, line_no, user, time, path, status, user_id, version, email, age, city
+        FROM requests JOIN history ON user = username
+         AND (valid_from IS NULL OR valid_from <= time) AND (valid_to IS NULL OR time < valid_to)""")
+    rows = spark_rows(want)
+    assert spark_rows(access.request_profile_as_of(spark, path)) == rows and rows
+
+
+def test_as_of_join_at_borders_and_for_a_busy_key(spark):
+    day = [dt.datetime(2026, 3, d) for d in range(1, 30)]
+    versions = [("a", 1, None, day[5]), ("a", 2, day[5], day[5]), ("a", 3, day[5], day[8]), ("a", 4, day[9], None), ("b", 1, day[3], None)]
+    versions = spark.createDataFrame(versions, "k string, n int, since timestamp, until timestamp")
+    facts = [("a", day[i % 12], i) for i in range(3000)] + [("b", day[2], -1), ("b", day[3], -2), ("c", day[3], -3), ("a", None, -4)]
+    facts = spark.createDataFrame(facts, "k string, at timestamp, i int").repartition(7)
+    got = {r.i: r.held.n for r in as_of_join(facts, versions, "k", "at", "since", "until", "n").collect()}
+    assert got == {-2: 1} | {i: 1 if i % 12 < 5 else 3 if i % 12 < 8 else 4 for i in range(3000) if i % 12 != 8}

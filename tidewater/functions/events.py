@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-# Declared payload of the ``events`` topic.
+# Declared payloads of the JSON topics.
 EVENT_SCHEMA = "id string, user_id string, event_type string, event_time string, value double"
+ORDER_SCHEMA = "order_id int, item string, price double"
+VIEW_SCHEMA = "user_id string, product string, event string, timestamp string"
 
 # Accepted event-time shapes: ISO-8601 in UTC with optional fraction, or a
 # plain date-time taken as UTC.
@@ -33,14 +36,38 @@ def lenient_utf8_text(value: Column) -> Column:
 
 
 def json_object(text: Column) -> Column:
-    """The fields of a JSON object as text, NULL unless ``text`` is exactly one
-    valid object. Read as the only element of an array, so that text after the
+    """The fields of a JSON object with their JSON types, NULL unless ``text`` is exactly
+    one valid object. Read as the only element of an array, so that text after the
     object is an error and not ignored."""
-    options = {"allowSingleQuotes": "false"}
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", options)
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,variant>>", options)
     return F.when(F.size(items) == 1, F.get(items, 0))
 
 
+def declared_fields(fields: Column, schema: str) -> list[Column]:
+    """The fields that ``schema`` declares, from a ``json_object``. One that is missing
+    or has another JSON type is NULL: the number 5 is no id, and the text "12" no
+    value."""
+
+    def typed(name: str, kind) -> Column:
+        json_type, text = F.schema_of_variant(fields[name]), F.try_variant_get(fields[name], "$", "string")
+        if isinstance(kind, StringType):
+            return F.when(json_type == "STRING", text)
+        number = F.when(json_type.rlike("^(BIGINT|DECIMAL|FLOAT|DOUBLE)"), text.try_cast(kind))
+        # A number too large for a double is infinite.
+        return F.when(F.abs(number) < float("inf"), number)
+
+    return [typed(f.name, f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+
+
+def parse_topic(log: DataFrame, topic: str, schema: str, *keep: str) -> DataFrame:
+    """The declared fields of a topic's JSON objects, after the columns ``keep``. Other
+    records are left out."""
+    fields = F.explode(F.array(json_object(utf8_text(F.col("value"))))).alias("_fields")
+    objects = log.filter(F.col("topic") == topic).select(*keep, fields).filter("_fields is not null")
+    return objects.select(*keep, *declared_fields(F.col("_fields"), schema))
+
+
 def parse_utc_time(text: Column) -> Column:
     """Parse an accepted UTC event-time string; NULL for anything else.
 
@@ -59,46 +86,40 @@ def parse_event_payloads(log: DataFrame, topic: str | None = "events", keep: tup
     """Parse the JSON payloads of one topic of a keyed log.
 
     Keeps the envelope (``partition``, ``offset``, ``timestamp``, ``key``) and
-    adds ``is_object``, the payload fields ``id``, ``user_id``,
-    ``event_type``, ``event_time_text``, ``value`` (NULL when it is no number),
-    ``has_value`` and the parsed ``event_time``. Rows are not filtered here apart from the topic, so
-    callers decide which validity rule applies. ``keep`` names further input
-    columns to carry through.
-
-    Each payload is parsed exactly once, into a string map (NULL unless the
-    bytes are a valid UTF-8 JSON object; a repeated key counts with its first
-    value). The parse sits under a one-element ``explode`` so that filters
-    on the parsed fields cannot be pushed beneath it and re-parse the text.
+    adds ``is_object``, the fields of ``EVENT_SCHEMA`` (the event time as
+    ``event_time_text``), ``has_value`` (there is one, of whatever type) and the parsed
+    ``event_time``. Rows are not filtered here apart from the topic, so callers decide
+    which validity rule applies. ``keep`` names further input columns to carry through.
+
+    Each payload is parsed exactly once; a repeated key counts with its first value.
+    The parse sits under a one-element ``explode`` so that filters on the parsed fields
+    cannot be pushed beneath it and re-parse the text.
     """
     if topic is not None:
         log = log.filter(F.col("topic") == topic)
-    parsed_map = json_object(utf8_text(F.col("value")))
+    envelope = ["partition", "offset", "timestamp", "key"]
     staged = log.select(
-        "partition",
-        "offset",
-        "timestamp",
-        "key",
+        *envelope,
         F.col("value").alias("raw_value"),
         *keep,
-        F.explode(F.array(parsed_map)).alias("_m"),
+        F.explode(F.array(json_object(utf8_text(F.col("value"))))).alias("_m"),
     )
     m = F.col("_m")
-    # The event time is parsed behind a second one-element generator for the
-    # same reason: filters on it must not repeat the pattern matching.
-    timed = staged.select("*", F.explode(F.array(parse_utc_time(m["event_time"]))).alias("_t"))
+    # The typed fields and the event time come from further one-element generators, for
+    # the same reason.
+    fields = F.explode(F.array(F.struct(*declared_fields(m, EVENT_SCHEMA)))).alias("_f")
+    typed = staged.select("*", fields)
+    timed = typed.select("*", F.explode(F.array(parse_utc_time(F.col("_f.event_time")))).alias("_t"))
     return timed.select(
-        "partition",
-        "offset",
-        "timestamp",
-        "key",
+        *envelope,
         "raw_value",
         m.isNotNull().alias("is_object"),
-        m["id"].alias("id"),
-        m["user_id"].alias("user_id"),
-        m["event_type"].alias("event_type"),
-        m["event_time"].alias("event_time_text"),
-        m["value"].try_cast("double").alias("value"),
-        m["value"].isNotNull().alias("has_value"),
+        "_f.id",
+        "_f.user_id",
+        "_f.event_type",
+        F.col("_f.event_time").alias("event_time_text"),
+        "_f.value",
+        (m["value"].isNotNull() & ~F.is_variant_null(m["value"])).alias("has_value"),
         F.col("_t").alias("event_time"),
         *keep,
     )

@@ -17,10 +17,10 @@ obj AS (
 ),
 fld AS (
   SELECT "partition", "offset", "timestamp", key, raw_value, t, is_object,
-    CASE WHEN is_object THEN json_extract_string(t, '$.id') END AS id,
-    CASE WHEN is_object THEN json_extract_string(t, '$.user_id') END AS user_id,
-    CASE WHEN is_object THEN json_extract_string(t, '$.event_type') END AS event_type,
-    CASE WHEN is_object THEN json_extract_string(t, '$.event_time') END AS event_time_text,
+    CASE WHEN is_object AND json_type(t, '$.id') = 'VARCHAR' THEN json_extract_string(t, '$.id') END AS id,
+    CASE WHEN is_object AND json_type(t, '$.user_id') = 'VARCHAR' THEN json_extract_string(t, '$.user_id') END AS user_id,
+    CASE WHEN is_object AND json_type(t, '$.event_type') = 'VARCHAR' THEN json_extract_string(t, '$.event_type') END AS event_type,
+    CASE WHEN is_object AND json_type(t, '$.event_time') = 'VARCHAR' THEN json_extract_string(t, '$.event_time') END AS event_time_text,
     CASE WHEN is_object AND json_type(t, '$.value') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
          THEN CAST(json_extract(t, '$.value') AS DOUBLE) END AS value
   FROM obj

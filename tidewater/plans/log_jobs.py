@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.events import ORDER_SCHEMA, declared_fields, json_object, utf8_text
 from tidewater.operators.logs import apply_retention, compact_log, key_partition, offset_lag, parse_keyed_lines
 from tidewater.sources.tables import read_table
 
@@ -93,16 +94,9 @@ def order_price_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     log = read_table(spark, sf_dir, "event_log", "topic", "partition", "key", "offset", "value").filter(
         (F.col("topic") == "orders") & F.col("key").isNotNull()
     )
-    # One parse per message: a JSON object becomes a string map (NULL for
-    # anything else), and the price is read from it.
-    payload = F.from_json(F.col("value").cast("string"), "map<string,string>")
-    rows = log.select(
-        "partition",
-        F.col("key").cast("string").alias("key"),
-        "offset",
-        F.col("value").isNull().alias("tombstone"),
-        payload["price"].try_cast("double").alias("price"),
-    )
+    fields = F.explode(F.array(json_object(utf8_text(F.col("value"))))).alias("fields")
+    messages = log.select("partition", F.col("key").cast("string").alias("key"), "offset", F.col("value").isNull().alias("tombstone"), fields)
+    rows = messages.select("partition", "key", "offset", "tombstone", *declared_fields(F.col("fields"), ORDER_SCHEMA))
     priced = F.when(F.col("price").isNotNull(), F.struct("offset", "price"))
     return rows.groupBy("partition", "key").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -16,7 +16,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.events import first_in_log_order, lenient_utf8_text, parse_event_payloads
+from tidewater.functions.events import (
+    ORDER_SCHEMA,
+    VIEW_SCHEMA,
+    first_in_log_order,
+    lenient_utf8_text,
+    parse_event_payloads,
+    parse_topic,
+)
 from tidewater.operators.aggregate import top_k
 from tidewater.operators.changes import cell_state_events, change_events, fold_cells, materialize, snapshot_events
 from tidewater.operators.joins import checked_broadcast, estimated_bytes
@@ -25,16 +32,18 @@ from tidewater.session import materialize as materialize_once
 from tidewater.session import new_run_dir
 from tidewater.sources.files import write_partitioned
 from tidewater.sources.tables import read_table, stream_table
+from tidewater.streaming.carts import abandoned_carts as abandoned_carts_in
+from tidewater.streaming.first_events import SCHEMA as FIRST_EVENTS
+from tidewater.streaming.first_events import land_first_events
 from tidewater.streaming.routing import flag_late
 from tidewater.streaming.sinks import SHUFFLE_PARTITIONS, drain, sized_to_table, start_file_sink, start_foreach_batch
 from tidewater.operators.skew import sliced_running_totals
 from tidewater.streaming.tables import (
     append_batch,
+    bucketed_merge,
     complete_snapshot,
-    latest_version,
+    read_buckets,
     read_latest,
-    version_path,
-    versioned_merge,
 )
 
 LOG = "event_log"
@@ -168,15 +177,13 @@ FROM h
 
 @sized_to_table("event_log")
 def stream_event_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Redelivered and re-landed events removed by id. The de-duplication
-    state is bounded by a watermark on the log's append time, within which
-    redeliveries arrive; copies carry identical payloads."""
-    ev = parse_event_payloads(_log_stream(spark, sf_dir)).filter(
-        F.col("is_object") & F.col("id").isNotNull() & F.col("event_time").isNotNull()
+    """Every event once, as it was first delivered: redelivered and re-landed copies are
+    left out, also when they come in another batch."""
+    landed = land_first_events(
+        spark, _log_stream(spark, sf_dir), new_run_dir(spark, "stream_event_dedupe"), F.col("event_time").isNotNull()
     )
-    deduped = ev.withWatermark("timestamp", "1 hour").dropDuplicatesWithinWatermark(["id"])
-    out = deduped.select("id", "user_id", "event_type", "event_time", "value")
-    return _sink_and_read(spark, out, "stream_event_dedupe")
+    events = spark.read.schema(FIRST_EVENTS).parquet(landed).filter("id is not null")
+    return events.select("id", "user_id", "event_type", "event_time", "value")
 
 
 STREAM_EVENT_DEDUPE_SQL = "WITH " + PARSED_EVENT_LOG_SQL + """
@@ -217,13 +224,13 @@ FROM ev e LEFT JOIN user_profiles p ON e.user_id = p.user_id WHERE e.is_object
 
 @sized_to_table("event_log")
 def view_purchase_stream_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Views joined to purchases by the same user within the hour after the
-    view: a stream-stream join whose state is bounded by event-time
-    watermarks on both sides."""
-    ev = parse_event_payloads(_log_stream(spark, sf_dir)).filter(
-        F.col("is_object") & F.col("id").isNotNull() & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
-    )
-    once = ev.withWatermark("event_time", LATENESS).dropDuplicates(["id", "event_time"])
+    """Purchases by the same user within the hour after a view. The log's events are
+    landed once each; a stream-stream join over them keeps views and purchases until the
+    watermark says that no partner can come."""
+    run = new_run_dir(spark, "view_purchase_stream_join")
+    known = F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
+    landed = land_first_events(spark, _log_stream(spark, sf_dir), run, known)
+    once = spark.readStream.schema(FIRST_EVENTS).parquet(landed).withWatermark("event_time", LATENESS)
     # A purchase at most an hour after a view falls in the view's hour or the
     # next one. Joining on (user, hour) with each view in both of its hours
     # finds every pair exactly once and spreads a busy user's state over
@@ -262,6 +269,41 @@ WHERE v.event_type = 'view' AND p.event_type = 'purchase'
 """
 
 
+def watch_carts(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
+    """Run the log stream into ``folder`` and return all carts found abandoned so far.
+    Another run on the same ``folder`` goes on where the last one stopped."""
+    landed = land_first_events(spark, log, folder, F.col("user_id").isNotNull())
+    carts = abandoned_carts_in(spark.readStream.schema(FIRST_EVENTS).parquet(landed))
+    out = os.path.join(folder, "carts")
+    drain(start_file_sink(carts, out, os.path.join(folder, "carts-checkpoint")))
+    return spark.read.schema(carts.schema).parquet(out)
+
+
+@sized_to_table("event_log")
+def abandoned_carts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shopping carts left for more than an hour without a purchase, to remind their
+    users."""
+    return watch_carts(spark, _log_stream(spark, sf_dir), new_run_dir(spark, "abandoned_carts"))
+
+
+ABANDONED_CARTS_SQL = "WITH " + PARSED_EVENT_LOG_SQL + """,
+fe AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS rn
+       FROM ev WHERE id IS NOT NULL AND user_id IS NOT NULL) WHERE rn = 1),
+c AS (SELECT *, event_type = 'add_to_cart' AS adds FROM fe WHERE event_type IN ('add_to_cart', 'purchase')),
+n AS (SELECT *, lag("timestamp") OVER w AS prev_ts, lag(adds) OVER w AS prev_adds,
+        lead("timestamp") OVER w AS next_ts FROM c
+      WINDOW w AS (PARTITION BY user_id ORDER BY "timestamp", "partition", "offset")),
+g AS (SELECT *, sum(CASE WHEN prev_adds AND "timestamp" <= prev_ts + INTERVAL 1 HOUR THEN 0 ELSE 1 END)
+        OVER (PARTITION BY user_id ORDER BY "timestamp", "partition", "offset") AS cart FROM n WHERE adds),
+t AS (SELECT user_id, min("timestamp") AS opened_at, max("timestamp") AS last_added_at, count(*) AS additions,
+        arg_max(next_ts, ("timestamp", "partition", "offset")) AS next_ts,
+        arg_max(next_ts IS NULL, ("timestamp", "partition", "offset")) AS is_last FROM g GROUP BY user_id, cart)
+SELECT user_id, opened_at, last_added_at, additions FROM t
+WHERE CASE WHEN is_last THEN (SELECT max("timestamp") FROM event_log WHERE topic = 'events') ELSE next_ts END
+      > last_added_at + INTERVAL 1 HOUR
+"""
+
+
 RUNNING_STATE_SCHEMA = "user_id string, count long, total double"
 
 
@@ -270,13 +312,12 @@ def per_user_running_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running count and total of event values per user, emitted with every
     event, with the per-user state kept across micro-batches.
 
-    The state is a small keyed table (count and total per user) written as a
-    new version per batch id. Each micro-batch computes its own running
-    values per user (hot users cut into slices, so no task holds a whole
-    user), adds the user's state from the previous version, emits the rows to
-    a folder named by the batch id, and writes the next state version. A
-    replayed batch rewrites the same folders, and a restart reads the last
-    version, so nothing is lost or counted twice.
+    The state is a keyed table with the count and total of each user, of which a
+    batch rewrites only the buckets of its users. Each micro-batch computes its own
+    running values (hot users cut into slices, so no task holds a whole user), adds the
+    state before it, and emits the rows to a folder named by the batch id. A replayed
+    batch rewrites the same folders, and a restart goes on from the state, so nothing
+    is lost or counted twice.
     """
     ev = parse_event_payloads(_log_stream(spark, sf_dir)).filter(F.col("is_object") & F.col("user_id").isNotNull())
     rows = ev.select("user_id", "id", "partition", "offset", "timestamp", "value")
@@ -287,26 +328,23 @@ def per_user_running_total(spark: SparkSession, sf_dir: str) -> DataFrame:
     def step(batch: DataFrame, batch_id: int) -> None:
         # Parsed once; the running values and the new state both read it.
         batch = materialize_once(batch, "per_user_running_total")
-        prev_path = latest_version(spark, state, before=batch_id)
-        prior = (
-            spark.read.schema(RUNNING_STATE_SCHEMA).parquet(prev_path)
-            if prev_path
-            else spark.createDataFrame([], RUNNING_STATE_SCHEMA)
-        )
-        running = sliced_running_totals(batch, "user_id", ["timestamp", "partition", "offset"], "value", slices)
-        emitted = running.join(prior, "user_id", "left").select(
-            "user_id", "id", "partition", "offset", "timestamp", "value",
-            (F.col("running_count") + F.coalesce(F.col("count"), F.lit(0))).alias("running_count"),
-            (F.col("running_total") + F.coalesce(F.col("total"), F.lit(0.0))).alias("running_total"),
-        )
-        emitted.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
         added = batch.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("count"), F.sum(F.coalesce(F.col("value"), F.lit(0.0))).alias("total")
         )
-        merged = prior.unionByName(added).groupBy("user_id").agg(
-            F.sum("count").cast("long").alias("count"), F.sum("total").alias("total")
-        )
-        merged.write.mode("overwrite").parquet(version_path(state, batch_id))
+
+        def emit_and_add(prior: DataFrame, added: DataFrame) -> DataFrame:
+            running = sliced_running_totals(batch, "user_id", ["timestamp", "partition", "offset"], "value", slices)
+            emitted = running.join(prior, "user_id", "left").select(
+                "user_id", "id", "partition", "offset", "timestamp", "value",
+                (F.col("running_count") + F.coalesce(F.col("count"), F.lit(0))).alias("running_count"),
+                (F.col("running_total") + F.coalesce(F.col("total"), F.lit(0.0))).alias("running_total"),
+            )
+            emitted.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
+            return prior.unionByName(added).groupBy("user_id").agg(
+                F.sum("count").cast("long").alias("count"), F.sum("total").alias("total")
+            )
+
+        bucketed_merge(spark, state, RUNNING_STATE_SCHEMA, "user_id", emit_and_add)(added, batch_id)
 
     drain(start_foreach_batch(rows, step, os.path.join(run, "checkpoint")))
     schema = (
@@ -323,17 +361,12 @@ FROM ev WHERE is_object AND user_id IS NOT NULL
 WINDOW w AS (PARTITION BY user_id ORDER BY "timestamp", "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
-ORDER_SCHEMA = "order_id int, item string, price double"
-
 
 @sized_to_table("event_log")
 def running_order_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-item order count and average price, updated continuously; each
     micro-batch stores the complete aggregate under its batch id."""
-    log = _log_stream(spark, sf_dir).filter((F.col("topic") == "orders") & F.col("value").isNotNull())
-    text = F.col("value").cast("string")
-    orders = log.select(text.alias("t")).filter(F.json_object_keys("t").isNotNull())
-    parsed = orders.select(F.from_json("t", ORDER_SCHEMA).alias("o")).select("o.*")
+    parsed = parse_topic(_log_stream(spark, sf_dir), "orders", ORDER_SCHEMA)
     # Prices are summed as decimals so the mean does not depend on the order
     # in which partial sums meet.
     price = F.col("price").cast("decimal(38,10)")
@@ -356,13 +389,9 @@ SELECT item, count(*) AS order_count, avg(price) AS avg_price FROM (
 GROUP BY 1
 """
 
-VIEW_SCHEMA = "user_id string, product string, event string, timestamp string"
-
 
 def _views(log: DataFrame) -> DataFrame:
-    text = F.col("value").cast("string")
-    objs = log.filter(F.col("topic") == "product-views").select(text.alias("t")).filter(F.json_object_keys("t").isNotNull())
-    return objs.select(F.from_json("t", VIEW_SCHEMA).alias("v")).select("v.*").filter(F.col("event") == "view")
+    return parse_topic(log, "product-views", VIEW_SCHEMA).filter(F.col("event") == "view")
 
 
 @sized_to_table("event_log")
@@ -459,9 +488,9 @@ PROFILE_COLUMNS = ("username", "email", "age", "city")
 @sized_to_table("profile_changes")
 def stream_profile_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Captured profile changes merged micro-batch by micro-batch into a
-    keyed cell table. Each version folds the previous version's cells with
-    the batch's changes; the fold ignores arrival order and repeated change
-    ids, so replaying a batch changes nothing."""
+    keyed cell table. A batch folds its changes into the cells of the buckets that
+    its users are in and leaves the others alone; the fold ignores arrival order and
+    repeated change ids, so replaying a batch changes nothing."""
     changes = stream_table(spark, sf_dir, "profile_changes").select(
         "user_id", "op", "seq", "commit_ts", "written", *PROFILE_COLUMNS
     )
@@ -481,10 +510,10 @@ def stream_profile_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = os.path.join(run, "cells")
     drain(
         start_foreach_batch(
-            changes, versioned_merge(spark, table, cells_schema, merge, initial), os.path.join(run, "checkpoint")
+            changes, bucketed_merge(spark, table, cells_schema, "user_id", merge, initial), os.path.join(run, "checkpoint")
         )
     )
-    cells = read_latest(spark, table, cells_schema)
+    cells = read_buckets(spark, table, cells_schema)
     types = {"username": "string", "email": "string", "age": "int", "city": "string"}
     return materialize(cells, "user_id", PROFILE_COLUMNS, types).select("user_id", *PROFILE_COLUMNS, "last_seq")
 

@@ -15,6 +15,9 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewater.session import materialize
 
 
 def version_path(table: str, batch_id: int) -> str:
@@ -44,26 +47,61 @@ def read_latest(spark: SparkSession, table: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def versioned_merge(
+def _bucket_versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int] | None:
+    """Which batch wrote each bucket last, or None before the first batch."""
+    path = latest_version(spark, os.path.join(table, "current"), before)
+    return None if path is None else dict(map(tuple, spark.read.schema("bucket int, batch long").parquet(path).collect()))
+
+
+def _read_versions(spark: SparkSession, table: str, schema, versions: dict[int, int]) -> DataFrame:
+    paths = [os.path.join(version_path(os.path.join(table, "data"), batch), f"bucket={bucket}") for bucket, batch in versions.items()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_buckets(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The current rows of a table that ``bucketed_merge`` keeps."""
+    return _read_versions(spark, table, schema, _bucket_versions(spark, table) or {})
+
+
+def bucketed_merge(
     spark: SparkSession,
     table: str,
     schema,
+    key: str,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     initial: DataFrame | None = None,
+    buckets: int = 64,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: version ``n`` = ``merge(version before n,
-    batch n)``, the first version starting from ``initial``."""
+    """A ``foreachBatch`` function that keeps a table in which every ``key`` has its rows
+    in one of ``buckets`` buckets. ``merge(rows, batch)`` gives the new rows for the keys
+    of a batch; only buckets that the batch touches are read and written.
+
+    A short list names the batch that wrote each bucket last. It is written after the
+    data, so readers see a batch whole or not at all, and a batch that runs again
+    starts from the list before it. ``initial`` is what the table holds at first.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+    def write(rows: DataFrame, versions: dict[int, int], touched: set[int], batch_id: int) -> None:
+        path = version_path(os.path.join(table, "data"), batch_id)
+        rows = rows.withColumn("bucket", bucket)
+        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        files = spark.read.schema(rows.schema).parquet(path).inputFiles()
+        written = {int(re.search(r"/bucket=(\d+)/[^/]*$", file)[1]) for file in files}
+        current = {b: v for b, v in versions.items() if b not in touched} | dict.fromkeys(written, batch_id)
+        listed = spark.createDataFrame(sorted(current.items()), "bucket int, batch long").coalesce(1)
+        listed.write.mode("overwrite").parquet(version_path(os.path.join(table, "current"), batch_id))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, table, before=batch_id)
-        if prev is not None:
-            base = spark.read.schema(schema).parquet(prev)
-        elif initial is not None:
-            base = initial
-        else:
-            base = spark.createDataFrame([], schema)
-        merged = merge(base, batch)
-        merged.write.mode("overwrite").parquet(version_path(table, batch_id))
+        versions = _bucket_versions(spark, table, before=batch_id)
+        if versions is None:
+            base = spark.createDataFrame([], schema) if initial is None else initial
+            return write(merge(base, batch), {}, set(), batch_id)
+        batch = materialize(batch, "bucketed_merge")
+        touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+        if touched:
+            base = _read_versions(spark, table, schema, {b: v for b, v in versions.items() if b in touched})
+            write(merge(base, batch), versions, touched, batch_id)
 
     return run
 
@@ -78,6 +116,19 @@ def append_batch(path: str) -> Callable[[DataFrame, int], None]:
     return run
 
 
+def appended_before(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
+    """What ``append_batch`` wrote at ``path`` in earlier batches."""
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return rows.withColumn("batch", F.col("_metadata.file_path")).filter(
+        F.regexp_extract("batch", r"/batch=(\d+)/[^/]*$", 1).cast("long") < batch_id
+    ).drop("batch")
+
+
 def complete_snapshot(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function for complete-mode aggregates: each batch's
     full result is stored under its batch id; the newest is the current one."""
