@@ -45,7 +45,7 @@ def test_user_functions(spark):
 
 
 def test_zorder_interleaves_bits(spark):
-    row = spark.createDataFrame([(3, 0), (0, 3), (1, 1)], "a int, b int").select(zorder_key(["a", "b"], bits=2).alias("z"))
+    row = spark.createDataFrame([(3, 0), (0, 3), (1, 1)], "a int, b int").select(zorder_key([F.col("a"), F.col("b")], bits=2).alias("z"))
     assert [r[0] for r in row.collect()] == [5, 10, 3]
 
 

@@ -51,18 +51,45 @@ def cluster_by(df: DataFrame, cols: Sequence[Column], files: int) -> DataFrame:
     return df.repartitionByRange(files, *cols).sortWithinPartitions(*cols)
 
 
-def zorder_key(cols: Sequence[str], bits: int = 16) -> Column:
-    """Interleaved-bit (Z-order) key of several non-negative integer columns,
-    for clustering on more than one column at once."""
-    parts = [F.coalesce(F.col(c).cast("bigint"), F.lit(0)) for c in cols]
+def zorder_key(cols: Sequence[Column], bits: int) -> Column:
+    """The lowest ``bits`` bits of several non-negative whole numbers, interleaved: rows
+    that are near in this order are near in every column."""
     key = F.lit(0).cast("bigint")
     for b in range(bits):
-        for i, p in enumerate(parts):
-            bit = F.shiftright(p, b).bitwiseAND(F.lit(1))
-            key = key.bitwiseOR(F.shiftleft(bit, b * len(parts) + i))
+        for i, col in enumerate(cols):
+            bit = F.shiftright(col.cast("bigint"), b).bitwiseAND(F.lit(1))
+            key = key.bitwiseOR(F.shiftleft(bit, b * len(cols) + i))
     return key
 
 
+#: Rows from which the borders of evenly filled ranges are taken, and bits of a range's
+#: number. The sample only shapes the files, never the rows.
+RANK_SAMPLE, RANK_BITS = 50_000, 6
+
+
+def cluster_by_all(df: DataFrame, cols: Sequence[str], files: int) -> DataFrame:
+    """``df`` in ``files`` partitions, each of which covers a narrow range of every one of
+    ``cols``, so that a filter on any of them skips most files.
+
+    Values are replaced by which of 64 ranges with equal numbers of rows they fall in,
+    whatever their type and spread, and the numbers are interleaved. The columns also
+    break ties, so equal numbers don't end in one file.
+    """
+    total = df.count()
+    sample = df.select(*cols).sample(min(1.0, RANK_SAMPLE / max(1, total)), seed=1).collect()
+
+    def rank(name: str) -> Column:
+        values = sorted(row[name] for row in sample if row[name] is not None)
+        borders = sorted({values[len(values) * i >> RANK_BITS] for i in range(1, 1 << RANK_BITS)}) if values else []
+        if not borders:
+            return F.lit(0)
+        return F.size(F.filter(F.array(*map(F.lit, borders)), lambda b: b <= F.col(name)))
+
+    keyed = df.withColumn("_z", zorder_key([rank(c) for c in cols], RANK_BITS))
+    rest = [c for c in df.columns if c not in cols]
+    return keyed.repartitionByRange(files, "_z", *cols, *rest).sortWithinPartitions("_z", *cols).drop("_z")
+
+
 def file_inventory(spark: SparkSession, path: str, small_bytes: int = TARGET_FILE_BYTES // 4) -> DataFrame:
     """Files, bytes and small files per folder of a dataset, listed with the
     ``binaryFile`` source without reading file contents."""

@@ -9,7 +9,7 @@ import math
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -150,10 +150,15 @@ def publish_profiles_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landed.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+def _surrogate(name: str) -> Column:
+    """A key that stands for a natural key, null included, wide enough never to be shared."""
+    return F.md5(F.coalesce(F.concat(F.lit("="), name), F.lit("")))
+
+
 def event_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw events to a fact table with user, event-type and date dimensions.
 
-    Surrogate keys are 64-bit hashes of the natural keys, so dimensions and
+    Surrogate keys are 128-bit hashes of the natural keys, so dimensions and
     facts are built independently without a global numbering pass. The
     parsed, de-duplicated events are staged once and every table is derived
     from the staged rows. The fact table is written partitioned by year,
@@ -173,9 +178,9 @@ def event_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     dim_user = (
         events.select("user_id").distinct().join(checked_broadcast(profiles), "user_id", "left")
-        .withColumn("user_key", F.xxhash64("user_id"))
+        .withColumn("user_key", _surrogate("user_id"))
     )
-    dim_type = events.select("event_type").distinct().withColumn("event_type_key", F.xxhash64("event_type"))
+    dim_type = events.select("event_type").distinct().withColumn("event_type_key", _surrogate("event_type"))
     dim_date = (
         events.select("dt").distinct()
         .withColumn("date_key", F.date_format("dt", "yyyyMMdd").cast("int"))
@@ -185,8 +190,8 @@ def event_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     fact = events.select(
         "id",
-        F.xxhash64("user_id").alias("user_key"),
-        F.xxhash64("event_type").alias("event_type_key"),
+        _surrogate("user_id").alias("user_key"),
+        _surrogate("event_type").alias("event_type_key"),
         F.date_format("dt", "yyyyMMdd").cast("int").alias("date_key"),
         "value",
         F.year("dt").alias("year"),
