@@ -11,7 +11,7 @@ def test_blocks_of_untidy_markup():
     page = """<html><head><title>T</title></head><body class="no-sidebar"><header>Site</header>
       <nav><p>Menu</nav><!-- <p>no</p> --><script>var t="</p><p>x";</script>
       <article><header><h1 title="a>b">Fish &amp; chips</h1></header><p>One <b>two<br>three<p>Four&nbsp; five
-      <div class="ad-box">Buy</div><ul><li>a<li>b</ul><form>Mail</form><section id="comments"><p>First!</p></section>
+      <div class="box ad">Buy</div><ul><li>a<li>b</ul><form>Mail</form><section id="comments"><p>First!</p></section>
       <table><tr><td>x<td>y<tr><td>1 < 2</table>tail</article><footer>(c)</footer>end &am"""
     assert [b.text for b in blocks(page)] == [
         "Fish & chips", "One two three", "Four five", "a", "b", "x", "y", "1 < 2", "tail", "end &am",
@@ -60,3 +60,24 @@ def test_empty_drawings_and_forms_around_the_page():
     assert [b.text for b in blocks('<p>a</p><svg class="x"/><p>b</p><math/><p>c</p><svg><text>no</text></svg>')] == ["a", "b", "c"]
     page = "<body><form><nav>Menu</nav><article><h1>Title</h1><p>Text</p></article></form><form>Go</form></body>"
     assert [b.text for b in blocks(page)] == ["Title", "Text"]
+
+
+def test_only_whole_names_tell_furniture():
+    for name in ("content with-sidebar", "no-comments", "job-search-guide", "search-results"):
+        assert [b.text for b in blocks(f'<div class="{name}"><p>Text</p></div>')] == ["Text"]
+    page = 'One <span class="ad">Buy <b>now</b><br></span>two <em id="share">Tell</em> <i>three</i><p>x<span class=ad>y<p>z'
+    assert [b.text for b in blocks(page)] == ["One two three", "x", "z"]
+
+
+def test_deep_nodes_are_told_apart():
+    found = blocks("<div>" * 100 + "<p>a</p><h2>b</h2><p>c</p>")
+    assert found[0].path == found[2].path != found[1].path and len(found[0].path) < 400
+
+
+def test_wrapper_takes_away_what_no_name_tells(spark):
+    # Furniture of these made-up pages has names that say nothing.
+    def page(i):
+        return f"<div class=x1><p>Weather and trains</p></div><div class=x2><h1>Title {i}</h1><p>Story {i * i}</p></div><div class=x3>We keep your data</div>"
+
+    pages = spark.createDataFrame([(i, f"http://d.example/{i}", page(i)) for i in range(20)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {i: f"Title {i}\nStory {i * i}" for i in range(20)}

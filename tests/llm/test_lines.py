@@ -39,6 +39,14 @@ def test_rows_without_id_and_empty_table(spark):
     assert drop_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id(spark):
+    rows = [(1, "only in the first text\nshared by both texts"), (1, "shared by both texts\nonly in the second text"), (2, "twice the same row")]
+    docs = spark.createDataFrame([*rows, rows[2]], "doc_id long, text string")
+    texts = sorted(r.text for r in drop_shared_lines(docs).collect())
+    assert texts[2:] == ["twice the same row"] * 2
+    assert sorted("\n".join(texts[:2]).split("\n")) == ["only in the first text", "only in the second text", "shared by both texts"]
+
+
 def test_report_over_tables(spark, sf_dir, odd_dir):
     for folder in (sf_dir, odd_dir):
         rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]

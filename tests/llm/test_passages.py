@@ -49,9 +49,10 @@ def test_report_over_tables(spark, sf_dir, odd_dir):
 
 def test_two_texts_under_one_id(spark):
     long = " ".join(f"w{i}" for i in range(200))
-    docs = spark.createDataFrame([(1, long), (1, "short text"), (2, long)], "doc_id long, text string")
+    other = " ".join(f"v{i}" for i in range(90))
+    docs = spark.createDataFrame([(1, long), (1, other), (2, long)], "doc_id long, text string")
     got = sorted((r.doc_id, r.n_words, r.n_removed) for r in passages.drop_repeated_passages(docs).collect())
-    assert [(i, n) for i, n, _ in got] == [(1, 2), (1, 200), (2, 200)] and got[1][2] == got[2][2] == 200
+    assert got == [(1, 90, 0), (1, 200, 200), (2, 200, 200)]
 
 
 def test_windows_are_stored_before_they_are_shuffled(spark):

@@ -1,3 +1,6 @@
+import pytest
+from pyspark.sql import functions as F
+
 
 import corpus_pipeline
 from tidewater.session import materialize
@@ -22,14 +25,18 @@ def test_run_on_one_document_table(spark, sf_dir, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
 
 
-def test_missing_and_repeated_ids(spark, sf_dir):
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").limit(60)
-    rows = [r.asDict() for r in docs.collect()]
-    rows = [*rows, *rows[:5], *({**r, "doc_id": None, "text": f"{r['text'][::-1]} {i}"} for i, r in enumerate(rows[5:10]))]
-    docs = spark.createDataFrame([tuple(r.values()) for r in rows], docs.schema)
-    named = corpus_pipeline._identified(docs)
-    assert named.filter("doc_id is null").count() == 0 and named.select("doc_id").distinct().count() == 65
-    kept = materialize(corpus_pipeline.keep_one_of_near_copies(spark, named, sf_dir), "test")
+@pytest.mark.parametrize("kind", ["bigint", "int", "string"])
+def test_every_text_gets_an_id_of_its_own(kind, spark, sf_dir):
+    rows = spark.read.parquet(f"{sf_dir}/documents.parquet").limit(60).collect()
+    texts = [r.text for r in rows]
+    # Repeated rows, other texts under a known id, and texts without an id.
+    more = [*rows[:5], *((r.doc_id, f"{r.text[::-1]} again", *r[2:]) for r in rows[5:10]), *((None, f"{r.text[::-1]} {r.doc_id}", *r[2:]) for r in rows[10:15])]
+    docs = spark.createDataFrame([*map(tuple, rows), *map(tuple, more)], spark.read.parquet(f"{sf_dir}/documents.parquet").schema)
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast(kind))
+    named = materialize(corpus_pipeline._identified(docs), "test")
+    assert named.schema == docs.schema and named.count() == named.select("doc_id").distinct().count() == 70
+    assert {r.text for r in named.collect()} == {*texts, *(r[1] for r in more)}
+    kept = materialize(corpus_pipeline.keep_one_of_near_copies(spark, docs, sf_dir), "test")
     assert kept.count() == kept.select("doc_id").distinct().count() > 50
     mixed = corpus_pipeline.mix_to_weights(spark, kept, sf_dir)
     assert mixed.count() == mixed.select("doc_id").distinct().count() > 0

@@ -44,7 +44,7 @@ def test_held_out_labels(spark, sf_dir):
     judged = judged.join(docs.select("doc_id", "lang"), "doc_id").collect()
     bad = [r.rejected for r in judged if r.quality == 0 or r.toxic == 1]
     good = [r.rejected for r in judged if r.quality == 1 and r.toxic == 0]
-    assert sum(bad) >= 0.8 * len(bad) and sum(good) <= 0.02 * len(good)
+    assert sum(bad) >= 0.9 * len(bad) and sum(good) <= 0.02 * len(good)
     for lang in {r.lang for r in judged}:
         toxic = [r.rejected for r in judged if r.toxic == 1 and r.lang == lang]
         assert sum(toxic) >= 0.8 * len(toxic), lang

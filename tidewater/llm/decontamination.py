@@ -114,8 +114,8 @@ def find_contamination(
     ``n_hit`` words lie in a phrase of a benchmark item, ``items`` are the ids of
     these items as sorted strings, and ``n_near`` counts places where the rarest
     words of a phrase are close together without the phrase. Null and empty
-    texts have no words. Rows that share an id are each compared with what was
-    found under it. Items without an id count for hits but are not listed.
+    texts have no words. Rows that share an id, or have none, are each compared with
+    what was found under it. Items without an id count for hits but are not listed.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     phrases = benchmark_phrases(benchmark, item_col, item_text_col)
@@ -124,17 +124,18 @@ def find_contamination(
         F.flatten(
             F.collect_list(
                 F.transform(
-                    "exact", lambda s: F.struct(s.alias("start"), F.size("words").alias("length"), F.col("words"), F.col("items"))
+                    "exact",
+                    lambda s: F.struct(s.alias("start"), F.size("words").alias("length"), F.xxhash64("words").alias("hash"), F.col("items")),
                 )
             )
         ).alias("places"),
         F.sum(F.size("near")).alias("n_near"),
     )
     places = checked_broadcast(materialize(places, "contamination"), max_bytes=32 * 1024 * 1024)
-    read = texts.join(places, "id", "left").select("id", words(F.col("text")).alias("w"), "places", "n_near")
+    read = texts.join(places.withColumnRenamed("id", "found_in"), F.col("id").eqNullSafe(F.col("found_in")), "left").select("id", words(F.col("text")).alias("w"), "places", "n_near")
 
     def confirmed(w: Column) -> Column:
-        same = F.filter("places", lambda p: (p["start"] >= 0) & (F.slice(w, p["start"] + 1, p["length"]) == p["words"]))
+        same = F.filter("places", lambda p: (p["start"] >= 0) & (F.xxhash64(F.slice(w, p["start"] + 1, p["length"])) == p["hash"]))
         return F.struct(F.size(w).cast("long").alias("n_words"), F.array_sort(same).alias("places"))
 
     found = read.select("id", "n_near", once(F.col("w"), confirmed).alias("found")).select("id", "n_near", "found.*")

@@ -31,6 +31,8 @@ from tidewater.sources.tables import read_table
 SHARED_PAIRS = 4
 #: Nodes that vary in a smaller share of pairs are template.
 MIN_VARYING = 0.5
+#: Pages that differ in no larger share of their text are copies.
+MIN_DIFFERENCE = 0.1
 
 #: Outline of a page: for each node with text of its own, its path, the length of
 #: its text and the hashes of its blocks. Siblings with equal names are one node.
@@ -83,13 +85,12 @@ def _match(a: dict[str, Any], b: dict[str, Any], path: str) -> tuple[int, list[t
 
 def template_votes(a: Outline, b: Outline) -> list[tuple[str, bool]]:
     """``(path, varies)`` for the nodes two pages have in common. Copies of one
-    article say nothing about the template: where most blocks of the longest node
-    are the same, there are no votes."""
-    if not a or not b:
-        return []
-    path, _, hashes = max(a, key=lambda node: node[1])
-    other = next((set(node[2]) for node in b if node[0] == path), set())
-    if 2 * sum(h in other for h in hashes) > len(hashes):
+    article say nothing about the template: where hardly any text of ``a`` differs,
+    there are no votes."""
+    others = {path: set(hashes) for path, _, hashes in b}
+    size = sum(length for _, length, _ in a)
+    varying = sum(length * sum(h not in others.get(path, ()) for h in hashes) / len(hashes) for path, length, hashes in a)
+    if not b or varying <= MIN_DIFFERENCE * size:
         return []
     return _match(_tree(a), _tree(b), "")[1]
 
@@ -128,8 +129,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """``(id, url, text)`` for every page: its content blocks in page order, one
     per line.
 
-    Furniture that the markup names (menus, forms, adverts, comments and the like)
-    is never content; of the rest, template nodes are left out. Null and empty
+    What pages of a host share is template and left out. Furniture whose text changes
+    from page to page, such as adverts and reader comments, is told by its markup. Null and empty
     pages have empty text, pages without a host share one, and repeated rows are
     each returned.
     """

@@ -6,6 +6,8 @@ import html
 import re
 from typing import NamedTuple
 
+import xxhash
+
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*+(?:>|\Z)""",
     re.S,
@@ -35,7 +37,7 @@ _NOISE_NAMES = frozenset(
     "contentinfo cookie cookies footer menu modal nav navbar navigation newsletter notice popup promo related search share "
     "sidebar social sponsor sponsored subscribe".split()
 )
-#: Elements deeper than this count as part of their ancestor at this depth.
+#: Below this depth a path ends in a hash of its remaining names, which keeps it short.
 MAX_DEPTH = 60
 
 
@@ -44,13 +46,24 @@ class Block(NamedTuple):
     text: str
 
 
+def _names(attrs: str) -> list[str]:
+    return [n.lower() for m in _NAMES.findall(attrs) for n in "".join(m).split()] if "=" in attrs else []
+
+
 def _label(tag: str, attrs: str) -> tuple[str, bool]:
-    """An element's name for comparing pages, and whether it is page furniture."""
-    names = [n.lower() for m in _NAMES.findall(attrs) for n in "".join(m).split()] if "=" in attrs else []
+    """An element's name for comparing pages, and whether it is page furniture. Only a
+    whole name counts: ``with-sidebar`` can hold an article."""
     if tag in ("html", "body", "main", "article"):
         return tag, False
-    words = {w for n in names for w in re.split("[^a-z]+", n)}
-    return ".".join([tag, *(re.sub("[0-9]+", "0", n) for n in names)]), tag in _NOISE_TAGS or not words.isdisjoint(_NOISE_NAMES)
+    names = _names(attrs)
+    return ".".join([tag, *(re.sub("[0-9]+", "0", n) for n in names)]), tag in _NOISE_TAGS or not _NOISE_NAMES.isdisjoint(names)
+
+
+def _below(path: str, label: str) -> str:
+    path = f"{path}/{label}"
+    if path.count("/") <= MAX_DEPTH:
+        return path
+    return f"{'/'.join(path.split('/', MAX_DEPTH)[:MAX_DEPTH])}/~{xxhash.xxh3_64_hexdigest(path)}"
 
 
 def blocks(page: str) -> list[Block]:
@@ -64,11 +77,14 @@ def blocks(page: str) -> list[Block]:
     # Open block elements: tag, path, furniture, form.
     stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]
     parts: list[str] = []
+    # Tags that are open since an advert or the like began within a block.
+    hidden: list[str] = []
     at = 0
 
     def flush() -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
+        hidden.clear()
         if text and not stack[-1][2]:
             found.append((Block(stack[-1][1], text), stack[-1][3]))
 
@@ -79,13 +95,18 @@ def blocks(page: str) -> list[Block]:
                 return
 
     while (m := _TOKEN.search(page, at)) is not None:
-        if m.start() > at:
+        if m.start() > at and not hidden:
             parts.append(html.unescape(page[at : m.start()]))
         at = m.end()
         tag = (m["tag"] or "").lower()
         if tag == "br":
             parts.append(" ")
         if not tag or tag in _INLINE:
+            if hidden and m["end"]:
+                if tag in hidden:
+                    del hidden[len(hidden) - 1 - hidden[::-1].index(tag) :]
+            elif tag and tag not in _VOID and not m["end"] and (hidden or not _NOISE_NAMES.isdisjoint(_names(m["attrs"]))):
+                hidden.append(tag)
             continue
         if tag in _RAW:
             # Of these only svg and math can be closed by their own tag.
@@ -111,8 +132,9 @@ def blocks(page: str) -> list[Block]:
             label, furniture = _label(tag, m["attrs"])
             # A header inside an article holds its title.
             furniture |= tag == "header" and "/article" not in path
-            stack.append((tag, f"{path}/{label}" if path.count("/") < MAX_DEPTH else path, noise or furniture, form))
-    parts.append(html.unescape(page[at:]))
+            stack.append((tag, _below(path, label), noise or furniture, form))
+    if not hidden:
+        parts.append(html.unescape(page[at:]))
     flush()
     sizes = [0] * (forms + 1)
     for block, form in found:

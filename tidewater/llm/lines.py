@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from tidewater.llm.columns import WHITESPACE
-from tidewater.llm.texts import rewrite_texts, utf8
+from tidewater.llm.texts import rewrite_texts, utf8, with_row_key
 from tidewater.operators.joins import checked_broadcast
 from tidewater.session import materialize
 from tidewater.sources.tables import read_table
@@ -37,6 +37,8 @@ def _shared_in_batch(batch: pa.RecordBatch, min_chars: int) -> Iterator[tuple]:
     for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
         if doc_id is None:
             continue
+        if isinstance(doc_id, dict):
+            doc_id = tuple(doc_id.values())
         for i, line in enumerate(text.split(b"\n")):
             key = line.strip(_SPACE)
             if len(key) < min_chars or len(key) < 4 * min_chars and len(key.decode()) < min_chars:
@@ -62,8 +64,8 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``keep`` is a zlib-compressed bitmap with one bit per line, 1 for kept; lines
     after its end are kept. A line's key is the line without white space at its
     ends, A-Z lower-cased. Keys of at least ``min_chars`` code points stay only in
-    the smallest id that has them. Null texts have one empty line. Rows sharing an
-    id are one document, and rows without an id keep everything.
+    the smallest id that has them; ids can be structs. Null texts have one empty line.
+    Rows sharing an id are one document, and rows without an id keep everything.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_field = rows.schema["id"]
@@ -116,10 +118,12 @@ def _kept(text: bytes, keep: bytes | None, n_dropped: int | None) -> tuple[bytes
 
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without the repeated lines, plus ``n_lines`` (before) and
-    ``n_dropped``. A null text becomes empty."""
-    bitmaps = materialize(shared_lines(docs, id_col, text_col, min_chars), "line_dedup")
+    ``n_dropped``. A null text becomes empty. Different texts that share an id are
+    different documents, and repeated rows are one."""
+    keyed, key = with_row_key(docs, id_col, text_col)
+    bitmaps = materialize(shared_lines(keyed, key, text_col, min_chars), "line_dedup")
     side = checked_broadcast(bitmaps, max_bytes=32 * 1024 * 1024)
-    return rewrite_texts(docs, side, id_col, text_col, _kept, ("n_lines", "n_dropped"))
+    return rewrite_texts(keyed, side, key, text_col, _kept, ("n_lines", "n_dropped")).drop(key)
 
 
 def line_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
 
-from tidewater.llm.texts import rewrite_texts, split_words, utf8
+from tidewater.llm.texts import rewrite_texts, split_words, utf8, with_row_key
 from tidewater.operators.joins import estimated_bytes
 from tidewater.session import materialize
 from tidewater.sources.tables import read_table
@@ -217,8 +217,8 @@ def drop_repeated_passages(
 
     A word goes when a window of ``window`` words that covers it starts anywhere
     else, in the same text or another. Windows are judged on the input, so all
-    copies of a passage go. Null texts have no words. Rows sharing an id lose what
-    was found under it; rows without an id are compared but keep their words.
+    copies of a passage go. Null texts have no words. Different texts that share an id
+    are different documents; rows without an id are compared but keep their words.
     """
 
     def remaining(text: bytes, runs: list[int] | None, starts: list[int] | None) -> tuple[bytes, int, int]:
@@ -229,14 +229,14 @@ def drop_repeated_passages(
         edges = np.zeros(len(words) + 1, np.int64)
         first = np.array([*runs[::2], *starts], np.int64)
         last = np.array([*runs[1::2], *starts], np.int64) + window
-        # Places found in a longer text of the same id can lie beyond the end.
-        np.add.at(edges, np.minimum(first, len(words)), 1)
-        np.add.at(edges, np.minimum(last, len(words)), -1)
+        np.add.at(edges, first, 1)
+        np.add.at(edges, last, -1)
         kept = np.flatnonzero(np.cumsum(edges)[:-1] == 0)
         return b" ".join([words[i] for i in kept]), len(words), len(words) - len(kept)
 
-    found = repeated_windows(docs, id_col, text_col, window)
-    return rewrite_texts(docs, found, id_col, text_col, remaining, ("n_words", "n_removed"))
+    keyed, key = with_row_key(docs, id_col, text_col)
+    found = repeated_windows(keyed, key, text_col, window)
+    return rewrite_texts(keyed, found, key, text_col, remaining, ("n_words", "n_removed")).drop(key)
 
 
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,8 +31,9 @@ from tidewater.operators.joins import checked_broadcast
 from tidewater.session import materialize
 from tidewater.sources.tables import read_table
 
-#: Markers kept in the model, strongest first. This bounds what is broadcast.
-MAX_MARKERS = 20_000
+#: Labelled documents that markers are learned from, about; chosen by a hash of their id
+#: where there are more. This also bounds how many markers there can be.
+MAX_LABELLED = 200_000
 #: The chance that a marker occurs in so many documents of a kind without being
 #: tied to it is below exp(-MIN_SURPRISE).
 MIN_SURPRISE = 10.0
@@ -54,10 +55,11 @@ def _words(text: str) -> set[str]:
     return set(_WORD.findall(text.lower()))
 
 
-@lru_cache(1 << 17)
-def _forms(word: str) -> frozenset[str]:
-    """A word and its beginnings, which pool rare words of one stem."""
-    return frozenset([word, *(f"^{word[:n]}" for n in range(4, 9))])
+@lru_cache(1 << 15)
+def _forms(word: str) -> tuple[str, ...]:
+    """A word and its beginnings, which pool rare words of one stem. Tasks empty the
+    cache when they end, because Spark keeps their Python workers for other stages."""
+    return word, *{f"^{word[:n]}" for n in range(4, 9)}
 
 
 def _traits(text: str) -> set[str]:
@@ -131,6 +133,7 @@ def fit_markers(labelled: DataFrame) -> dict[tuple, dict[str, float]]:
                 sections = pa.array([section] * len(names), batch.schema.types[1])
                 columns = [sections, pa.array(names, pa.string()), *(pa.array([c[n] for n in names], pa.int64()) for c in counters)]
                 yield pa.RecordBatch.from_arrays(columns, names=["section", "marker", "n", "poor", "toxic", "rejects"])
+        _forms.cache_clear()
 
     texts = labelled.join(checked_broadcast(chosen.select("id")), "id", "left_semi").select("text", "section", "poor", "toxic")
     counts = texts.mapInArrow(counted, f"section {section_type}, marker string, n long, poor long, toxic long, rejects long")
@@ -150,7 +153,7 @@ def fit_markers(labelled: DataFrame) -> dict[tuple, dict[str, float]]:
     )
     strong = compared.filter(F.greatest(*surprises) >= MIN_SURPRISE).select("everywhere", "section", "marker", ratio.alias("ratio"))
     model = defaultdict(dict)
-    for r in strong.filter("ratio > 0").orderBy(F.desc("ratio"), "marker").limit(MAX_MARKERS).collect():
+    for r in strong.filter("ratio > 0").collect():
         model[r.everywhere, r.section][r.marker] = r.ratio
     return dict(model)
 
@@ -159,10 +162,9 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _shrunk(rates: DataFrame, prior: Column, name: str) -> DataFrame:
-    """``rates (..., n, rejects)`` with the posterior share ``name``. How many
-    documents the prior counts for follows from how far the groups' shares lie
-    apart, beyond what chance explains."""
+def _prior_weight(rates: DataFrame) -> float:
+    """For how many documents the level above counts in a group of ``rates (n, rejects)``.
+    It follows from how far the groups' shares lie apart, beyond what chance explains."""
     total = rates.agg(
         F.sum("n").alias("n"),
         F.sum("rejects").alias("rejects"),
@@ -171,8 +173,7 @@ def _shrunk(rates: DataFrame, prior: Column, name: str) -> DataFrame:
     ).first()
     share = min(max((total.rejects or 0.0) / (total.n or 1), 1e-6), 1 - 1e-6)
     spread = (total.squares or 0.0) / (total.n or 1) - share**2 - share * (1 - share) * total.groups / (total.n or 1)
-    weight = min(max(share * (1 - share) / max(spread, 1e-9) - 1, 1.0), 1e4)
-    return rates.withColumn(name, (F.col("rejects") + weight * prior) / (F.col("n") + weight))
+    return min(max(share * (1 - share) / max(spread, 1e-9) - 1, 1.0), 1e4)
 
 
 def classify_quality(
@@ -197,8 +198,10 @@ def classify_quality(
     poor, toxic = F.coalesce("quality", F.lit(1)) == 0, F.coalesce("toxic", F.lit(0)) == 1
     known = F.coalesce("quality", "toxic").isNotNull()
     marks = labels.filter(known).groupBy(F.col(id_col).alias("id")).agg(F.max(poor).alias("poor"), F.max(toxic).alias("toxic"))
-    marks = checked_broadcast(materialize(marks, "quality"))
-    model = fit_markers(rows.join(marks, "id").select("id", "text", "section", "poor", "toxic"))
+    marks = materialize(marks, "quality")
+    n = marks.count()
+    sample = marks.filter(F.pmod(F.xxhash64("id"), F.lit(max(n, 1))) < MAX_LABELLED)
+    model = fit_markers(rows.join(checked_broadcast(sample), "id").select("id", "text", "section", "poor", "toxic"))
     ratios = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,6 +225,7 @@ def classify_quality(
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *batch.columns[2:], evidence], names=["id", "site", "section", "evidence"]
             )
+        _forms.cache_clear()
 
     types = {name: rows.schema[name].dataType.simpleString() for name in ("id", "site", "section")}
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
@@ -235,7 +239,7 @@ def classify_quality(
     # What evidence of this size means, measured on the labelled rows.
     scores = scores.withColumn("level", F.floor("evidence").cast("int"))
     reject = F.col("poor") | F.col("toxic")
-    levels = scores.join(marks, "id").groupBy("level").agg(
+    levels = scores.join(checked_broadcast(marks), "id").groupBy("level").agg(
         F.sum(reject.cast("int")).alias("rejects"), F.sum((~reject).cast("int")).alias("others")
     )
     by_level = {r.level: (r.rejects, r.others) for r in levels.collect()}
@@ -254,13 +258,21 @@ def classify_quality(
     sections = materialize(
         scores.groupBy("site", "section").agg(F.count(F.lit(1)).alias("n"), F.sum(likely).alias("rejects")), "quality"
     )
-    sites = sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("rejects").alias("rejects"))
-    sites = _shrunk(sites, F.lit(share), "site_share").select(F.col("site").alias("s"), "site_share")
-    priors = _shrunk(sections.join(sites, F.col("site").eqNullSafe(F.col("s"))), F.col("site_share"), "prior")
-    priors = checked_broadcast(
-        materialize(priors.select(F.col("site").alias("s"), F.col("section").alias("t"), "prior"), "quality")
+    sites = sections.groupBy(F.col("site").alias("s")).agg(F.sum("n").alias("site_n"), F.sum("rejects").alias("site_rejects"))
+    site_weight = _prior_weight(sites.select(F.col("site_n").alias("n"), F.col("site_rejects").alias("rejects")))
+    section_weight = _prior_weight(sections)
+    groups = sections.join(sites, F.col("site").eqNullSafe(F.col("s"))).select(
+        "s", F.col("section").alias("t"), "n", "rejects", "site_n", "site_rejects"
     )
-    placed = scores.join(priors, F.col("site").eqNullSafe(F.col("s")) & F.col("section").eqNullSafe(F.col("t")))
+    groups = checked_broadcast(materialize(groups, "quality"))
+    placed = scores.join(groups, F.col("site").eqNullSafe(F.col("s")) & F.col("section").eqNullSafe(F.col("t")))
+
+    def posterior(rejects: str, n: str, above: Column, weight: float) -> Column:
+        """The share of rejects among the other documents of a group."""
+        return (F.greatest(F.col(rejects) - likely, F.lit(0.0)) + weight * above) / (F.col(n) - 1 + weight)
+
+    site_share = posterior("site_rejects", "site_n", F.lit(share), site_weight)
+    placed = placed.withColumn("prior", posterior("rejects", "n", site_share, section_weight))
     p_reject = 1 / (1 + F.exp(-(F.col("ratio") + _logit(F.col("prior")))))
     return placed.select(F.col("id").alias(id_col), "evidence", "prior", p_reject.alias("p_reject")).withColumn(
         "rejected", F.col("p_reject") > REJECT_ABOVE

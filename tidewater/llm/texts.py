@@ -26,6 +26,14 @@ def split_words(text: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
     return b" ".join(words), ends - lengths, ends
 
 
+def with_row_key(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    """``docs`` with a key of id and text hash, and the key's name, which no column of
+    ``docs`` has. It orders like the id and is null where the id is."""
+    name = max(docs.columns, key=len) + "_"
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    return docs.withColumn(name, F.when(F.col(id_col).isNotNull(), key)), name
+
+
 def rewrite_texts(
     docs: DataFrame,
     edits: DataFrame,
