@@ -6,7 +6,7 @@ session's shared folder, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.decontamination import find_contamination, is_contaminated
@@ -26,23 +26,27 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    """``docs`` with a hash of the text as id where there is none, so that every
-    stage can tell these documents apart."""
-    made = F.xxhash64("text").cast(docs.schema["doc_id"].dataType)
-    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
-
-
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """``docs`` with the smallest of the rows that share an id. Only these rows are
-    shuffled."""
-    repeated = materialize(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "pipeline")
-    rows = docs.join(checked_broadcast(repeated), "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"))
-    return _without(docs, repeated).unionByName(rows.groupBy("row.doc_id").agg(F.min("row").alias("row")).select("row.*"))
+    """``docs`` with an id of its own for every text. Repeated rows become one. Documents
+    without an id, and all but one of different texts under one id, get a hash of id
+    and text. Only these rows are shuffled."""
+    counts = docs.groupBy(F.col("doc_id").alias("shared")).count()
+    shared = materialize(counts.filter("count > 1 or shared is null").select("shared"), "pipeline")
+    same = F.col("doc_id").eqNullSafe(F.col("shared"))
+    if shared.isEmpty():
+        return docs
+    shared = checked_broadcast(shared)
+    rows = docs.join(shared, same, "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) == 1
+    small = docs.schema["doc_id"].dataType.simpleString() == "int"
+    made = (F.hash if small else F.xxhash64)("doc_id", "text").cast(docs.schema["doc_id"].dataType)
+    own = F.when(first & F.col("doc_id").isNotNull(), F.col("doc_id")).otherwise(made)
+    rows = rows.select(F.col("row").withField("doc_id", own).alias("row")).select("row.*")
+    return docs.join(shared, same, "left_anti").unionByName(rows)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject. Those without an id get
-    one."""
+    """Documents that the quality classifier doesn't reject, each under an id of its
+    own."""
     docs = _identified(docs)
     judged = classify_quality(docs, read_table(spark, sf_dir, "labels"))
     return _without(docs, judged.filter("rejected").select("doc_id"))
@@ -56,8 +60,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, in one row."""
-    docs = _one_row_per_id(docs)
+    """The document with the smallest id of each near-duplicate group."""
+    docs = _identified(docs)
     groups = near_duplicates(docs)
     return _without(docs, groups.filter("doc_id != component_id").select("doc_id"))
 
