@@ -77,7 +77,7 @@ def test_deep_nodes_are_told_apart():
 def test_wrapper_takes_away_what_no_name_tells(spark):
     # Furniture of these made-up pages has names that say nothing.
     def page(i):
-        return f"<div class=x1><p>Weather and trains</p></div><div class=x2><h1>Title {i}</h1><p>Story {i * i}</p></div><div class=x3>We keep your data</div>"
+        return f"<div class=xa><p>Weather and trains</p></div><div class=xb><h1>Title {i}</h1><p>Story {i * i}</p></div><div class=xc>We keep your data</div>"
 
     pages = spark.createDataFrame([(i, f"http://d.example/{i}", page(i)) for i in range(20)], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {i: f"Title {i}\nStory {i * i}" for i in range(20)}
