@@ -2,10 +2,12 @@
 from fitting."""
 
 import random
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tidewater.llm.quality import _copy_keys, classify_quality
+from tidewater.llm.quality import _copy_keys, _forms, _marker_counts, _traits, _words, classify_quality
 
 
 def test_markers_and_origin(spark):
@@ -48,3 +50,14 @@ def test_held_out_labels(spark, sf_dir):
     for lang in {r.lang for r in judged}:
         toxic = [r.rejected for r in judged if r.toxic == 1 and r.lang == lang]
         assert sum(toxic) >= 0.8 * len(toxic), lang
+
+
+def test_marker_counts_equal_a_plain_count():
+    texts = ["", "abcd abcde abcdefghij ABCD x", "abcdef!!! abcdzz abcd", "so so so so", "x"]
+    poor = [False, True, False, True, False]
+    names, counts = _marker_counts(texts, np.stack([np.ones(5, bool), np.array(poor)], axis=1))
+    found = [_traits(text).union(*map(_forms, _words(text))) for text in texts]
+    everywhere = Counter(name for names in found for name in names)
+    in_poor = Counter(name for names, is_poor in zip(found, poor, strict=True) if is_poor for name in names)
+    assert dict(zip(names, counts.tolist(), strict=True)) == {name: [n, in_poor[name]] for name, n in everywhere.items()}
+    assert _marker_counts([""], np.ones((1, 2), bool))[0] == []

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import nlargest
-from itertools import accumulate
+from itertools import accumulate, count
 from operator import eq
 
 import numpy as np
@@ -39,6 +39,8 @@ MAX_LABELLED = 200_000
 MIN_SURPRISE = 10.0
 #: Markers of a text that are added up.
 STRONGEST = 3
+#: Lengths of the beginnings of words that can be markers.
+BEGINNINGS = range(4, 9)
 #: Labelled texts are copies if all smallest hashes of a band agree.
 BANDS, BAND_HASHES = 5, 5
 #: Documents are rejected above this probability.
@@ -59,7 +61,7 @@ def _words(text: str) -> set[str]:
 def _forms(word: str) -> tuple[str, ...]:
     """A word and its beginnings, which pool rare words of one stem. Tasks empty the
     cache when they end, because Spark keeps their Python workers for other stages."""
-    return word, *{f"^{word[:n]}" for n in range(4, 9)}
+    return word, *{f"^{word[:n]}" for n in BEGINNINGS}
 
 
 def _traits(text: str) -> set[str]:
@@ -78,6 +80,34 @@ def _traits(text: str) -> set[str]:
     }
 
 
+def _marker_counts(texts: list[str], kinds: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Markers of ``texts`` and, for each column of ``kinds (text, kind)``, how many texts
+    of that kind have them."""
+    number, words, traits = defaultdict(count().__next__), [], defaultdict(lambda: np.zeros(kinds.shape[1], np.int64))
+    for text, kind in zip(texts, kinds, strict=True):
+        found = _words(text)
+        words.append(np.fromiter(map(number.__getitem__, found), np.int64, len(found)))
+        for trait in _traits(text):
+            traits[trait] += kind
+    names, counts = [*traits], [np.array([*traits.values()], np.int64).reshape(-1, kinds.shape[1])]
+    text_of = np.repeat(np.arange(len(texts)), [len(found) for found in words])
+    word_of = np.concatenate([*words, np.zeros(0, np.int64)])
+    lengths = np.fromiter(map(len, number), np.int64, len(number))
+    for size in (0, *BEGINNINGS):
+        # A word too short for a longer beginning has had its own already.
+        fresh = lengths >= (size if size > BEGINNINGS[0] else 0)
+        forms = defaultdict(count().__next__)
+        form = np.full(len(number), -1)
+        form[fresh] = [forms[f"^{word[:size]}" if size else word] for word, new in zip(number, fresh, strict=True) if new]
+        known = form[word_of] >= 0
+        # A text has a beginning once, however many of its words share it.
+        pairs = np.sort(text_of[known] * len(forms) + form[word_of[known]])
+        text, found = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(1, len(forms)))
+        names += forms
+        counts.append(np.stack([np.bincount(found, kind[text], len(forms)) for kind in kinds.T], axis=1).astype(np.int64))
+    return names, np.concatenate(counts)
+
+
 def _copy_keys(text: bytes) -> list[int]:
     """One key per band of smallest hashes over five words in a row. Copies with a
     few changed words share a key; texts that only share a passage hardly ever do."""
@@ -122,18 +152,16 @@ def fit_markers(labelled: DataFrame) -> dict[tuple, dict[str, float]]:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = defaultdict(lambda: tuple(Counter() for _ in range(4)))
-            for text, section, poor, toxic in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                found = _traits(text or "").union(*map(_forms, _words(text or "")))
-                for counter, counts_here in zip(counts[section], (True, poor, toxic, poor or toxic), strict=True):
-                    if counts_here:
-                        counter.update(found)
-            for section, counters in counts.items():
-                names = list(counters[0])
-                sections = pa.array([section] * len(names), batch.schema.types[1])
-                columns = [sections, pa.array(names, pa.string()), *(pa.array([c[n] for n in names], pa.int64()) for c in counters)]
+            texts, sections = (batch.column(i).to_pylist() for i in (0, 1))
+            poor, toxic = (batch.column(i).to_numpy(zero_copy_only=False).astype(bool) for i in (2, 3))
+            kinds = np.stack([np.ones(len(texts), bool), poor, toxic, poor | toxic], axis=1)
+            rows = defaultdict(list)
+            for i, section in enumerate(sections):
+                rows[section].append(i)
+            for section, at in rows.items():
+                names, counts = _marker_counts([texts[i] or "" for i in at], kinds[at])
+                columns = [pa.array([section] * len(names), batch.schema.types[1]), pa.array(names, pa.string()), *map(pa.array, counts.T)]
                 yield pa.RecordBatch.from_arrays(columns, names=["section", "marker", "n", "poor", "toxic", "rejects"])
-        _forms.cache_clear()
 
     texts = labelled.join(checked_broadcast(chosen.select("id")), "id", "left_semi").select("text", "section", "poor", "toxic")
     counts = texts.mapInArrow(counted, f"section {section_type}, marker string, n long, poor long, toxic long, rejects long")
