@@ -64,6 +64,17 @@ def test_windows_keep_budget_system_turn_and_targets(spark):
     assert got == expected(rows)
 
 
+def test_windows_of_short_turns_are_nearly_full(spark):
+    rows = [(conv, i, "system" if i == 0 else "user", "w" * (40 + 97 * i * conv % 400)) for conv in range(1, 4) for i in range(500)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = format_conversations(turns).collect()
+    last = {conv: max(w.window for w in windows if w.conv_id == conv) for conv in range(1, 4)}
+    sizes = [w.n_tokens for w in windows if w.window < last[w.conv_id]]
+    assert len(sizes) > 30
+    assert min(sizes) >= 0.85 * 2048
+    assert max(sizes) <= 2048
+
+
 def test_empty_table(spark):
     assert format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 

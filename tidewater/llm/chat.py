@@ -83,11 +83,15 @@ def format_conversations(
         }
     ).withColumn("start", F.col("end") - F.col("tokens"))
 
-    # A span is the turns that start in one half of the room for new turns. Each
-    # is no longer than that half, so together they fit; a longer one is alone.
-    half = F.greatest(F.floor((max_tokens - history_tokens - F.col("system_tokens")) / 2), F.lit(1))
+    # Turns longer than half the room for new turns are alone. A span is the others that
+    # start in one stretch of the prefix sums, which leaves room for the longest of them.
+    room = F.greatest(max_tokens - history_tokens - F.col("system_tokens"), F.lit(1))
+    alone = F.col("tokens") > room / 2
+    stretch = F.greatest(room - F.coalesce(F.max(F.when(~alone, F.col("tokens"))).over(conv), F.lit(0)), F.lit(1))
+    # The first one is longer, as nothing is repeated before it.
+    later_start = F.greatest(F.col("start") - history_tokens - F.col("system_tokens"), F.lit(0))
     by_start = conv.orderBy("start")
-    rows = rows.withColumn("span", F.struct(F.floor(F.col("start") / half).alias("i"), (F.col("tokens") > half).alias("alone")))
+    rows = rows.withColumn("span", F.struct(F.floor(later_start / stretch).alias("i"), alone.alias("alone")))
     rows = rows.withColumn("opens", ~F.col("span").eqNullSafe(F.lag("span").over(by_start)))
     rows = rows.withColumn("window", F.sum(F.col("opens").cast("int")).over(by_start.rowsBetween(Window.unboundedPreceding, 0)) - 1)
     # Later windows that start within the history limit repeat this turn.
