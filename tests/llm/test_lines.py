@@ -1,6 +1,7 @@
 import hashlib
 from collections import defaultdict
 
+from tidewater.llm import lines
 from tidewater.llm.lines import drop_shared_lines, line_duplicate_report
 
 SPACE = " \t\n\x0b\f\r"
@@ -47,6 +48,15 @@ def test_different_texts_under_one_id(spark):
     assert sorted("\n".join(texts[:2]).split("\n")) == ["only in the first text", "only in the second text", "shared by both texts"]
 
 
+def test_large_texts_are_not_sorted(spark, monkeypatch):
+    monkeypatch.setattr(lines, "checked_broadcast", lambda df, **_: df)
+    rows = [(i, f"own line number {i}\na line that all documents share") for i in range(30)]
+    got = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in got.collect()} == expected(rows)
+
+
 def test_report_over_tables(spark, sf_dir, odd_dir):
     for folder in (sf_dir, odd_dir):
         rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]

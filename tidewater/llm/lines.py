@@ -13,9 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from tidewater.llm.columns import WHITESPACE
 from tidewater.llm.texts import rewrite_texts, utf8, with_row_key
@@ -26,36 +26,34 @@ from tidewater.sources.tables import read_table
 #: Shorter lines, in code points, may repeat.
 MIN_CHARS = 10
 _SPACE = WHITESPACE.encode()
-_LINES = ArrayType(IntegerType())
 
 
-def _shared_in_batch(batch: pa.RecordBatch, min_chars: int) -> Iterator[tuple]:
-    """``(hash high, hash low, id, lines)`` for the smallest document of each line
-    in the batch, and the same without a hash for lines of the others, which are
-    repeated whatever the rest of the corpus holds."""
-    first: dict[bytes, tuple] = {}
-    for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-        if doc_id is None:
+def _hashed_lines(batch: pa.RecordBatch, min_chars: int) -> list[pa.Array]:
+    """Two halves of a hash, id and place of every line that is long enough. A line that
+    a smaller document of the batch has too is repeated whatever the rest of the corpus
+    holds: it gets no hash."""
+    ids = [tuple(i.values()) if isinstance(i, dict) else i for i in batch.column(0).to_pylist()]
+    ranks = {doc_id: rank for rank, doc_id in enumerate(sorted({i for i in ids if i is not None}))}
+    digests, rows, places = [], [], []
+    for row, text in enumerate(utf8(batch.column(1))):
+        if ids[row] is None:
             continue
-        if isinstance(doc_id, dict):
-            doc_id = tuple(doc_id.values())
-        for i, line in enumerate(text.split(b"\n")):
+        for place, line in enumerate(text.lower().split(b"\n")):
             key = line.strip(_SPACE)
             if len(key) < min_chars or len(key) < 4 * min_chars and len(key.decode()) < min_chars:
                 continue
-            digest = xxhash.xxh3_128_digest(key.lower())
-            known = first.get(digest)
-            if known is None:
-                first[digest] = (doc_id, [i])
-            elif known[0] == doc_id:
-                known[1].append(i)
-            elif known[0] < doc_id:
-                yield None, None, doc_id, [i]
-            else:
-                yield None, None, *known
-                first[digest] = (doc_id, [i])
-    for digest, (doc_id, lines) in first.items():
-        yield int.from_bytes(digest[:8], signed=True), int.from_bytes(digest[8:], signed=True), doc_id, lines
+            digests.append(xxhash.xxh3_128_digest(key))
+            rows.append(row)
+            places.append(place)
+    high, low = np.frombuffer(b"".join(digests), ">i8").astype(np.int64).reshape(-1, 2).T
+    rank = np.array([ranks.get(i, -1) for i in ids], np.int64)[np.array(rows, np.int64)]
+    order = np.lexsort((rank, low, high))
+    high, low, rank = high[order], low[order], rank[order]
+    starts = np.ones(len(order), bool)
+    starts[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
+    again = rank != rank[starts][np.cumsum(starts) - 1]
+    found = batch.column(0).take(pa.array(np.array(rows, np.int64)[order]))
+    return [pa.array(high, mask=again), pa.array(low, mask=again), found, pa.array(np.array(places, np.int32)[order])]
 
 
 def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
@@ -69,29 +67,18 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_field = rows.schema["id"]
-    keyed = StructType([StructField("high", LongType()), StructField("low", LongType()), id_field, StructField("lines", _LINES)])
+    keyed = StructType([StructField("high", LongType()), StructField("low", LongType()), id_field, StructField("line", IntegerType())])
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = list(zip(*_shared_in_batch(batch, min_chars), strict=True)) or [()] * 4
-            types = [pa.int64(), pa.int64(), batch.schema.types[0], pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=keyed.names)
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = first = None
-        for batch in batches:
-            keep = []
-            for high, low, doc_id in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                if (high, low) != key:
-                    key, first = (high, low), doc_id
-                keep.append(doc_id != first)
-            yield batch.filter(pa.array(keep, pa.bool_())).select(["id", "lines"])
+            yield pa.RecordBatch.from_arrays(_hashed_lines(batch, min_chars), names=keyed.names)
 
     # Stored, because range partitioning reads its input twice.
     lines = materialize(rows.mapInArrow(hashed, keyed), "line_dedup")
-    ordered = lines.filter("high is not null").repartitionByRange("high", "low").sortWithinPartitions("high", "low", "id")
-    later = ordered.mapInArrow(repeated, StructType([id_field, StructField("lines", _LINES)]))
-    dropped = lines.filter("high is null").select("id", "lines").unionByName(later)
+    ordered = lines.filter("high is not null").repartitionByRange("high", "low")
+    first = F.first("id").over(Window.partitionBy("high", "low").orderBy("id"))
+    later = ordered.withColumn("first", first).filter(~F.col("id").eqNullSafe(F.col("first")))
+    dropped = lines.filter("high is null").select("id", "line").unionByName(later.select("id", "line"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,15 +90,15 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 counts.append(int(len(bits) - bits.sum()))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bitmaps), pa.array(counts)], names=["id", "keep", "n"])
 
-    per_document = dropped.groupBy("id").agg(F.flatten(F.collect_list("lines")).alias("lines"))
+    per_document = dropped.groupBy("id").agg(F.collect_list("line").alias("lines"))
     schema = StructType([id_field, StructField("keep", BinaryType()), StructField("n", LongType())])
     return per_document.mapInArrow(packed, schema).toDF(id_col, "keep", "n_dropped")
 
 
 def _kept(text: bytes, keep: bytes | None, n_dropped: int | None) -> tuple[bytes, int, int]:
-    lines = text.split(b"\n")
     if keep is None:
-        return text, len(lines), 0
+        return text, text.count(b"\n") + 1, 0
+    lines = text.split(b"\n")
     dropped = set(np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(keep), np.uint8)) == 0).tolist())
     return b"\n".join(line for i, line in enumerate(lines) if i not in dropped), len(lines), n_dropped
 
@@ -123,6 +110,9 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keyed, key = with_row_key(docs, id_col, text_col)
     bitmaps = materialize(shared_lines(keyed, key, text_col, min_chars), "line_dedup")
     side = checked_broadcast(bitmaps, max_bytes=32 * 1024 * 1024)
+    if side is bitmaps:
+        # The texts stream past the bitmaps; a merge join would sort them first.
+        side = bitmaps.hint("shuffle_hash")
     return rewrite_texts(keyed, side, key, text_col, _kept, ("n_lines", "n_dropped")).drop(key)
 
 
