@@ -353,3 +353,14 @@ def test_equal_vectors_are_equally_near_in_every_block(spark):
     for i, v in rows:
         same = [j for j, other in rows if other is v and j != i][:4]
         assert [r.neighbor_id for r in got[4 * i : 4 * i + 4]] == same
+
+
+def test_inverted_index_groups_only_repeated_documents(spark):
+    from tidewater.operators.text import inverted_index
+
+    df = spark.createDataFrame([(1, "b a  b\n"), (2, " "), (3, None), (4, "b"), (4, "B b")], "id int, body string")
+    want = {("a", 1, 1), ("b", 1, 2), ("b", 4, 2), ("B", 4, 1)}
+    assert {tuple(r) for r in inverted_index(df, "id", "body").collect()} == want
+    once = inverted_index(df.filter("id < 4"), "id", "body", unique=True)
+    assert {tuple(r) for r in once.collect()} == {w for w in want if w[1] < 4}
+    assert "Aggregate" not in once._jdf.queryExecution().executedPlan().toString()

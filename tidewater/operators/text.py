@@ -23,13 +23,28 @@ def word_count(df: DataFrame, col: str, lower: bool = False) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def inverted_index(df: DataFrame, doc_id: str, col: str) -> DataFrame:
+def _runs(words: Column) -> Column:
+    """Array of ``(word, occurrences)`` for a sorted array of words."""
+    places = F.transform(words, lambda _, i: i)
+    first = F.filter(places, lambda i: ~F.get(words, i).eqNullSafe(F.get(words, i - 1)))
+    last = F.filter(places, lambda i: ~F.get(words, i).eqNullSafe(F.get(words, i + 1)))
+    return F.zip_with(
+        first, last, lambda a, b: F.struct(F.get(words, a).alias("word"), (b - a + 1).cast("long").alias("occurrences"))
+    )
+
+
+def inverted_index(df: DataFrame, doc_id: str, col: str, unique: bool = False) -> DataFrame:
     """Postings ``(word, doc_id, occurrences)``: one row per word and
     document. A word's full id list is the group of its postings; building
     it as one string would put an unbounded list in one row for common words,
-    so ``posting_lists`` is offered separately for bounded vocabularies."""
-    words = df.filter(F.col(col).isNotNull()).select(doc_id, F.explode(tokens(F.col(col))).alias("word"))
-    return words.groupBy("word", doc_id).agg(F.count(F.lit(1)).alias("occurrences"))
+    so ``posting_lists`` is offered separately for bounded vocabularies.
+
+    Words are counted inside each row. Rows that share an id are one document, whose
+    counts are then added up; with ``unique``, the caller knows that there are none, and
+    the postings, many times the texts in number, are not grouped again."""
+    rows = df.filter(F.col(col).isNotNull()).select(doc_id, F.sort_array(tokens(F.col(col))).alias("_words"))
+    postings = rows.select(doc_id, F.inline(_runs(F.col("_words")))).select("word", doc_id, "occurrences")
+    return postings if unique else postings.groupBy("word", doc_id).agg(F.sum("occurrences").alias("occurrences"))
 
 
 def posting_lists(postings: DataFrame, doc_id: str, sep: str = ",") -> DataFrame:
