@@ -11,6 +11,7 @@ import shutil
 import tempfile
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from tidewater.sources.files import write_partitioned
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming.carts import advance_carts
 from tidewater.streaming.first_events import SCHEMA, land_first_events
+from tidewater.streaming.routing import LOWEST, _with_prev_high
 from tidewater.streaming.sinks import drain
 from tidewater.streaming.tables import bucketed_merge, read_buckets
 from tidewater.streaming.windows import windowed_counts
@@ -237,3 +239,17 @@ def test_large_partition_is_written_by_several_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
     assert len(spark.read.parquet(out).inputFiles()) > 1
+
+
+def test_high_mark_is_carried_from_batch_to_batch():
+    times, order, read = [5, 9, 7, 20, 8, 30], [1, 2, 2, 2, 3, 4], []
+
+    def batches():
+        for start in range(0, 6, 2):
+            read.append(start)
+            yield pa.RecordBatch.from_pydict({"o": order[start : start + 2], "t": times[start : start + 2]})
+
+    found = _with_prev_high(["o"], "t")(batches())
+    high = next(found)["_prev_high"].to_pylist()
+    assert read == [0]
+    assert high + [h for batch in found for h in batch["_prev_high"].to_pylist()] == [LOWEST, 5, 5, 5, 20, 20]

@@ -157,7 +157,7 @@ def late_event_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     log = read_table(spark, sf_dir, LOG, "topic", "partition", "offset", "timestamp", "key", "value")
     ev = parse_event_payloads(log).filter(F.col("is_object") & F.col("event_time").isNotNull())
     rows = ev.select("id", "user_id", "event_type", "event_time", "value", "partition", "offset", "timestamp")
-    # One slice is sorted inside one Python worker: about 64 MB of input each.
+    # One slice is sorted in one task: about 64 MB of input each.
     slices = max(spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(rows) / (64 * 1024 * 1024)))
     flagged = flag_late(rows, ["timestamp", "partition", "offset"], "event_time", 600, slices)
     out = os.path.join(new_run_dir(spark, "late_event_split"), "routed")
