@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 import unicodedata
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import search, vector_index
-from tidewater.operators.vectors import all_pairs_top_k
+from tidewater.operators.vectors import all_pairs_top_k, block_top_k
 from tidewater.plans import posts, vectors
 
 
@@ -98,3 +100,15 @@ def test_grouped_vectors_take_few_comparisons(spark, tmp_path, monkeypatch):
     assert _recall(exact, found, 5) >= 0.9 and found.keys() == exact.keys() and found[2002] == exact[2002]
     model = spark.read.parquet(f"{path}/centres").first()
     assert model.searched <= 15 and model.length == 12
+
+
+def test_search_holds_few_scores_at_a_time():
+    rng = np.random.default_rng(1)
+    rows = pd.DataFrame({"vec_id": np.arange(4096), "vec": list(rng.normal(size=(4096, 8)))})
+    centres = rng.normal(size=(2048, 8))
+    tracemalloc.start()
+    found = block_top_k(3)(rows, rows)
+    near = vector_index._nearest_groups(rows["vec"], centres, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3 * 4096 and near.shape == (4096, 5) and peak < 64 * 1024 * 1024
